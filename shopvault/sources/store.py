@@ -163,8 +163,15 @@ class TableStore:
 
     def init_tables(self, tables: dict[str, T.StructType]) -> None:
         """Create the given empty typed tables where they are absent."""
-        for name, schema in tables.items():
-            if not self.exists(name):
+        missing = {n: s for n, s in tables.items() if not self.exists(n)}
+        if not missing:
+            return
+        if self._pending is not None:
+            for name, schema in missing.items():
+                self.create(name, self.spark.createDataFrame([], schema))
+            return
+        with self.transaction():
+            for name, schema in missing.items():
                 self.create(name, self.spark.createDataFrame([], schema))
 
 
