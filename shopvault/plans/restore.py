@@ -520,3 +520,37 @@ def restore_branch_repeatable(spark: SparkSession, extracts_dir: str, branch=RES
     restore_by_name(wh, registry, db, branch, target_branch, start, end, run_at=RUN_AT, repeatable=True)
     second = sizes()
     return spark.createDataFrame([(t, before[t], first[t], second[t]) for t in TABLES], REPEAT_SCHEMA)
+
+
+def _clean_branch(spark: SparkSession, extracts_dir: str, table: str, branch: str) -> DataFrame:
+    registry = BranchRegistry.read(spark, extracts_dir)
+    return clean_rows(spark, extracts_dir, registry, staged=False)[table].where(F.col("branch_code") == branch)
+
+
+def remap_ids(spark: SparkSession, extracts_dir: str, branch=RESTORE_BRANCH, target_branch=TARGET_BRANCH) -> DataFrame:
+    """Map a branch's clean customer ids into another branch's id space without collisions."""
+    incoming = _clean_branch(spark, extracts_dir, "customer", branch)
+    target = _clean_branch(spark, extracts_dir, "customer", target_branch)
+    return R.remap_ids(incoming, target, "customer_id")
+
+
+def merge_by_natural_key(spark: SparkSession, extracts_dir: str, branch=RESTORE_BRANCH, target_branch=TARGET_BRANCH) -> DataFrame:
+    """Match a branch's product dimension rows to another branch's products by exact name and price."""
+    registry = BranchRegistry.read(spark, extracts_dir)
+    clean = clean_rows(spark, extracts_dir, registry, staged=False)
+    dim = W.build_dimension("dim_product", clean["product"], registry).where(F.col("branch_key") == registry.keys[branch])
+    target = clean["product"].where(F.col("branch_code") == target_branch)
+    return R.match_by_natural_key(dim, target, ["product_name", "list_price"], "product_id")
+
+
+def restore_categories(spark: SparkSession, extracts_dir: str, branch=RESTORE_BRANCH, target_branch=TARGET_BRANCH) -> DataFrame:
+    """Categories linked to any product of a branch, reusing a target category of the same exact name."""
+    wh, registry = build_warehouse(spark, extracts_dir)
+    cats = R.linked_categories(wh.read("dim_category"), wh.read("bridge_product_category"), [registry.keys[branch]])
+    target = _clean_branch(spark, extracts_dir, "category", target_branch)
+    reuse = target.groupBy("category_name").agg(F.min("category_id").alias("_reuse"))
+    flagged = cats.join(reuse, "category_name", "left")
+    moved = R.remap_ids(flagged.where(F.col("_reuse").isNull()).select("category_id"), target, "category_id")
+    return flagged.join(moved.withColumnRenamed("old_id", "category_id"), "category_id", "left").select(
+        "category_id", "category_name", F.col("_reuse").isNotNull().alias("reused"), F.coalesce(F.col("_reuse"), F.col("new_id")).alias("target_id")
+    )
