@@ -120,3 +120,17 @@ def delete_rows_with_cascade(spark: SparkSession, extracts_dir: str, price_at_le
         wh.replace("dim_product", dim)
     return snapshot.read("outcome")
 
+
+
+# Checks in plain SQL (DuckDB) over the raw extracts.
+CHECK_DOMAIN_SQL = """
+SELECT * FROM (
+    SELECT 'shop_product' AS table_name, 'list_price' AS rule, count(*) FILTER (WHERE list_price < 0) AS bad_rows FROM shop_product
+    UNION ALL SELECT 'shop_sale', 'total_amount', count(*) FILTER (WHERE total_amount < 0) FROM shop_sale
+    UNION ALL SELECT 'shop_sale_item', 'quantity', count(*) FILTER (WHERE quantity <= 0) FROM shop_sale_item
+    UNION ALL SELECT 'shop_sale_item', 'unit_price', count(*) FILTER (WHERE unit_price < 0) FROM shop_sale_item
+    UNION ALL SELECT 'shop_sale_item', 'line_amount', count(*) FILTER (WHERE line_amount < 0) FROM shop_sale_item
+) WHERE bad_rows > 0
+"""
+
+LATEST_RESTORES_SQL = "SELECT * FROM restore_log ORDER BY id DESC LIMIT 5"

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from shopvault import schemas
 from shopvault.operators import warehouse as W
 from shopvault.operators.cleaning import clean_tables, latest_versions
-from shopvault.plans.ingest import clean_tables_from, ingest
+from shopvault.plans.ingest import CLEAN_ROWS_SQL, clean_tables_from, ingest
 from shopvault.session import new_work_dir
 from shopvault.sources.extracts import BranchRegistry, read_extract, read_extracts
 from shopvault.sources.store import TableStore
@@ -166,3 +166,43 @@ def fact_sale_item_build(spark: SparkSession, extracts_dir: str) -> DataFrame:
     return keyed.select(
         "fact_key", "branch_code", "sale_id", "sale_item_id", "sale_date", "customer_id", "product_id", "quantity", "unit_price", "list_price", "line_amount"
     )
+
+
+def _dimension_sql(table: str, id_col: str, attrs: str, key: str) -> str:
+    return CLEAN_ROWS_SQL + f"""
+SELECT CAST(row_number() OVER (ORDER BY r.branch_key, c.{id_col}) AS BIGINT) AS {key}, r.branch_key, c.{id_col}, {attrs}
+FROM c_{table} c JOIN reg r USING (branch_code)
+"""
+
+
+# Dimensions in plain SQL (DuckDB): one row per clean (branch, id), keyed in (branch_key, id) order.
+DIM_CUSTOMER_BUILD_SQL = _dimension_sql("customer", "customer_id", "c.customer_name", "customer_key")
+DIM_PRODUCT_BUILD_SQL = _dimension_sql("product", "product_id", "c.product_name, c.list_price", "product_key")
+DIM_CATEGORY_BUILD_SQL = _dimension_sql("category", "category_id", "c.category_name", "category_key")
+
+SALE_DATE_BOUNDS_SQL = CLEAN_ROWS_SQL + "SELECT min(sale_date) AS min_date, max(sale_date) AS max_date FROM c_sale"
+
+DIM_DATE_BUILD_SQL = CLEAN_ROWS_SQL + """,
+b AS (SELECT min(sale_date) AS lo, max(sale_date) AS hi FROM c_sale),
+d AS (SELECT CAST(g AS DATE) AS full_date FROM b, generate_series(b.lo, b.hi, INTERVAL 1 DAY) AS t(g))
+SELECT CAST(d.full_date - b.lo + 1 AS BIGINT) AS date_key, d.full_date, CAST(year(d.full_date) AS INTEGER) AS year,
+    CAST(month(d.full_date) AS INTEGER) AS month, CAST(day(d.full_date) AS INTEGER) AS day FROM d, b
+"""
+
+INITIAL_WAREHOUSE_LOAD_SQL = CLEAN_ROWS_SQL + """,
+dc AS (SELECT row_number() OVER (ORDER BY r.branch_key, c.customer_id) AS customer_key, c.branch_code, c.customer_id FROM c_customer c JOIN reg r USING (branch_code)),
+dp AS (SELECT row_number() OVER (ORDER BY r.branch_key, p.product_id) AS product_key, p.branch_code, p.product_id, p.list_price FROM c_product p JOIN reg r USING (branch_code)),
+b AS (SELECT min(sale_date) AS lo FROM c_sale)
+SELECT CAST(row_number() OVER (ORDER BY r.branch_key, i.sale_id, i.sale_item_id) AS BIGINT) AS fact_key, r.branch_key,
+    CAST(s.sale_date - b.lo + 1 AS BIGINT) AS date_key, CAST(dc.customer_key AS BIGINT) AS customer_key, CAST(dp.product_key AS BIGINT) AS product_key,
+    i.branch_code, i.sale_id, i.sale_item_id, s.sale_date, s.customer_id, i.product_id, i.quantity, i.unit_price, dp.list_price, i.line_amount
+FROM c_sale_item i JOIN c_sale s ON s.branch_code = i.branch_code AND s.sale_id = i.sale_id
+JOIN reg r ON r.branch_code = i.branch_code
+JOIN dc ON dc.branch_code = i.branch_code AND dc.customer_id = s.customer_id
+JOIN dp ON dp.branch_code = i.branch_code AND dp.product_id = i.product_id, b
+"""
+
+LATEST_ROW_VERSIONS_SQL = """
+SELECT branch_code, product_id, product_name, list_price, rowguid, modifieddate FROM (
+    SELECT t.*, row_number() OVER (PARTITION BY branch_code, product_id ORDER BY modifieddate DESC, rowguid DESC) AS rn FROM shop_product t) WHERE rn = 1
+"""

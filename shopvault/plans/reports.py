@@ -14,6 +14,7 @@ from shopvault.operators import warehouse as W
 from shopvault.operators.changes import upsert_dimension
 from shopvault.operators.cleaning import clean_tables
 from shopvault.plans.incremental import SNAPSHOT_BEFORE
+from shopvault.plans.ingest import CLEAN_ROWS_SQL
 from shopvault.plans.load import build_warehouse, clean_rows, read_fact_view
 from shopvault.sources.extracts import BranchRegistry, read_extracts
 
@@ -208,3 +209,26 @@ def upsert_dimension_scd1(spark: SparkSession, extracts_dir: str, snapshot_befor
     incoming = W.dimension_rows("product", new["product"], registry)
     return upsert_dimension(dim, incoming, ["branch_key", "product_id"], ["product_name", "list_price"], "product_key")
 
+
+
+# Reconciliations in plain SQL (DuckDB) over clean rows.
+SALE_TOTALS_SQL = CLEAN_ROWS_SQL + """,
+sums AS (SELECT branch_code, sale_id, sum(line_amount) AS s FROM c_sale_item GROUP BY ALL),
+t AS (SELECT h.branch_code, h.sale_id, h.total_amount AS old_total, CAST(coalesce(sums.s, 0) AS DECIMAL(14,2)) AS total_amount, sums.s IS NULL AS no_lines
+    FROM c_sale h LEFT JOIN sums USING (branch_code, sale_id))
+"""
+
+RECOMPUTE_SALE_TOTALS_SQL = SALE_TOTALS_SQL + "SELECT branch_code, sale_id, old_total, total_amount, old_total <> total_amount AS changed FROM t"
+
+HEADER_LINE_RECONCILIATION_SQL = SALE_TOTALS_SQL + """
+SELECT branch_code, count(*) AS sales, count(*) FILTER (WHERE old_total <> total_amount) AS mismatched,
+    count(*) FILTER (WHERE no_lines) AS without_lines, CAST(sum(abs(old_total - total_amount)) AS DECIMAL(18,2)) AS abs_difference
+FROM t GROUP BY branch_code
+"""
+
+PRICE_SALE_ITEMS_SQL = CLEAN_ROWS_SQL + """,
+firsts AS (SELECT * FROM (SELECT i.*, row_number() OVER (PARTITION BY branch_code, sale_id, product_id ORDER BY sale_item_id) AS rn FROM c_sale_item i) WHERE rn = 1)
+SELECT f.branch_code, f.sale_item_id, f.sale_id, f.product_id, f.quantity, p.list_price AS unit_price,
+    CAST(round(f.quantity * p.list_price, 2) AS DECIMAL(14,2)) AS line_amount
+FROM firsts f JOIN c_product p ON p.branch_code = f.branch_code AND p.product_id = f.product_id
+"""
