@@ -87,27 +87,34 @@ def remap_ids(incoming: DataFrame, target: DataFrame, id_col: str, by: list[str]
     A conflicting id becomes ``M + rank`` among the conflicting ids in ascending order,
     where ``M`` is the larger of the largest target id and the largest incoming id, so
     a new id can take neither a target id nor an id another incoming row keeps.
-    ``by`` partitions the mapping (for example per branch).
+    ``by`` partitions the mapping (for example per branch). Ranks come from bucketed
+    surrogate keys minus each partition's first key, so even a partition holding most
+    rows is ranked by many tasks.
     """
     by = by or []
-    old = incoming.select(*by, F.col(id_col).alias("old_id")).distinct()
+    old = incoming.select(*by, F.col(id_col).alias("old_id")).where(F.col("old_id").isNotNull()).distinct()
     taken = target.select(*by, F.col(id_col).alias("old_id"), F.lit(True).alias("_taken")).distinct()
     flagged = old.join(taken, [*by, "old_id"], "left")
-    tops = old.groupBy(*by).agg(F.max("old_id").alias("_mi")).join(
-        target.groupBy(*by).agg(F.max(id_col).alias("_mt")), by, "left"
-    ) if by else None
-    if by:
-        flagged = flagged.join(tops, by, "left")
-        m = F.greatest(F.col("_mi"), F.coalesce(F.col("_mt"), F.lit(0)))
-    else:
-        m = F.greatest(old.agg(F.max("old_id")).scalar(), F.coalesce(target.agg(F.max(id_col)).scalar(), F.lit(0)))
-    rank = F.row_number().over(Window.partitionBy(*by, "_taken").orderBy("old_id")) if by else None
     free = flagged.where(F.col("_taken").isNull()).select(*by, "old_id", F.col("old_id").alias("new_id"))
-    conflicting = flagged.where(F.col("_taken").isNotNull())
+    conflicting = flagged.where(F.col("_taken").isNotNull()).select(*by, "old_id")
     if by:
-        moved = conflicting.select(*by, "old_id", (m + rank).cast("bigint").alias("new_id"))
+        tops = (
+            old.groupBy(*by).agg(F.max("old_id").alias("_mi"))
+            .join(target.groupBy(*by).agg(F.max(id_col).alias("_mt")), by, "left")
+            .select(*by, F.greatest(F.col("_mi"), F.coalesce(F.col("_mt"), F.lit(0))).alias("_m"))
+        )
+        tag = F.concat_ws("\u0001", *[F.col(c).cast("string") for c in by])
+        ranked = assign_surrogate_keys(
+            conflicting.withColumn("_part", tag), ["_part", "old_id"], "_g",
+            buckets=[F.col("_part"), F.shiftright(F.col("old_id"), 16)],
+        )
+        starts = ranked.groupBy("_part").agg(F.min("_g").alias("_g0"))
+        moved = ranked.join(starts, "_part").join(tops, by).select(
+            *by, "old_id", (F.col("_m") + F.col("_g") - F.col("_g0") + 1).cast("bigint").alias("new_id")
+        )
     else:
-        ranked = assign_surrogate_keys(conflicting.select("old_id"), ["old_id"], "_rank")
+        m = F.greatest(old.agg(F.max("old_id")).scalar(), F.coalesce(target.agg(F.max(id_col)).scalar(), F.lit(0)))
+        ranked = assign_surrogate_keys(conflicting, ["old_id"], "_rank")
         moved = ranked.select("old_id", (m + F.col("_rank")).cast("bigint").alias("new_id"))
     return free.unionByName(moved)
 
@@ -150,3 +157,31 @@ def fail_if_null(df: DataFrame, cols: list[str], message: str) -> DataFrame:
 def occurrence(df: DataFrame, keys: list[str], order: list[str], name: str = "_occ") -> DataFrame:
     """Number rows with equal ``keys`` 1, 2, ... in ``order``, so equal rows pair one to one."""
     return df.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+
+
+def merge_sales(heads: DataFrame, lines: DataFrame, sale_top, item_top) -> tuple[DataFrame, DataFrame]:
+    """Issue new ids to mapped sales and lines that found no match.
+
+    ``heads`` carry ``target_customer_id`` and ``_matched`` (a matched target sale or
+    null); ``lines`` carry ``target_product_id`` and ``_matched``. New sale ids follow
+    ``sale_top`` in ``(sale_date, sale_id)`` order; new line ids follow ``item_top`` in
+    ``(sale_id, sale_item_id)`` order. A line whose customer or product is unmapped gets
+    no id. Returns headers with ``new_sale_id`` and lines with ``new_sale_id`` and
+    ``new_sale_item_id`` (null where unmapped).
+    """
+    fresh_heads = heads.where(F.col("_matched").isNull() & F.col("target_customer_id").isNotNull())
+    keyed_heads = assign_surrogate_keys(fresh_heads, ["sale_date", "sale_id"], "new_sale_id", after=sale_top, buckets=[F.year("sale_date")])
+    sale_ids = keyed_heads.select("sale_id", "new_sale_id").unionByName(
+        heads.where(F.col("_matched").isNotNull()).select("sale_id", F.col("_matched").alias("new_sale_id"))
+    )
+    heads_out = heads.join(sale_ids, "sale_id", "left")
+    with_sale = lines.join(sale_ids.withColumnRenamed("new_sale_id", "_sale_new"), "sale_id", "left")
+    mapped = F.col("target_product_id").isNotNull() & F.col("_sale_new").isNotNull()
+    fresh_lines = with_sale.where(F.col("_matched").isNull() & mapped)
+    keyed_lines = assign_surrogate_keys(fresh_lines, ["sale_id", "sale_item_id"], "new_sale_item_id", after=item_top).select("sale_item_id", "new_sale_item_id")
+    lines_out = with_sale.join(keyed_lines, "sale_item_id", "left").select(
+        *[c for c in lines.columns],
+        F.when(mapped, F.col("_sale_new")).alias("new_sale_id"),
+        F.when(mapped, F.coalesce(F.col("new_sale_item_id"), F.col("_matched"))).alias("new_sale_item_id"),
+    )
+    return heads_out, lines_out

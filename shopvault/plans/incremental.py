@@ -27,6 +27,7 @@ from shopvault.operators import warehouse as W
 from shopvault.operators.cleaning import clean_tables
 from shopvault.plans.load import build_warehouse, clean_rows, fixed_bounds
 from shopvault.sources.extracts import BranchRegistry, read_extracts
+from shopvault.session import new_work_dir
 from shopvault.sources.store import TableStore
 
 # Default moment that splits the extracts into an already-loaded snapshot and later arrivals.
@@ -207,3 +208,27 @@ def branch_onboarding_load(spark: SparkSession, extracts_dir: str, loaded_up_to:
         "branch_key",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ["new_customers", "new_products", "new_categories", "new_facts"]],
     )
+
+
+def daily_increment_replay(spark: SparkSession, extracts_dir: str, snapshot_before=SNAPSHOT_BEFORE) -> DataFrame:
+    """New and total facts per UTC day when arrivals after a snapshot are loaded day by day (by line).
+
+    Computed in one pass from row-version validity spans instead of one load per day:
+    a line is appended on the first day it is clean and never removed.
+    """
+    import datetime as dt
+
+    from shopvault.operators import replay
+
+    registry = BranchRegistry.read(spark, extracts_dir)
+    extracts = read_extracts(spark, extracts_dir)
+    cut = dt.datetime.fromisoformat(str(snapshot_before).replace("Z", "+00:00"))
+    snapshot_day = (cut - dt.timedelta(microseconds=1)).date()
+    last = None
+    for df in extracts.values():
+        top = df.agg(F.max("modifieddate")).first()[0]
+        last = top if last is None or (top is not None and top > last) else last
+    spans = replay.line_clean_spans(extracts, registry)
+    scratch = TableStore(spark, new_work_dir(spark, "replay"), new=True)
+    scratch.create("load_days", replay.load_days(spans, snapshot_day))
+    return replay.daily_counts(scratch.read("load_days"), snapshot_day, last.date() if last else snapshot_day)

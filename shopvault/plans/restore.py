@@ -435,29 +435,28 @@ def restore_by_name(
     else:
         heads = heads.withColumn("_matched", F.lit(None).cast("bigint"))
         lines = lines.withColumn("_matched", F.lit(None).cast("bigint"))
-    new_heads = R.assign_surrogate_keys(heads.where(F.col("_matched").isNull()), ["sale_date", "sale_id"], "new_sale_id", after=sale_top, buckets=[F.year("sale_date")])
-    sale_ids = new_heads.select("sale_id", "new_sale_id").unionByName(
-        heads.where(F.col("_matched").isNotNull()).select("sale_id", F.col("_matched").alias("new_sale_id"))
-    )
-    new_lines = R.assign_surrogate_keys(lines.where(F.col("_matched").isNull()), ["sale_id", "sale_item_id"], "new_sale_item_id", after=item_top)
-    new_lines = new_lines.join(sale_ids, "sale_id", "left")
-    out.append(heads.join(sale_ids, "sale_id", "left").select(
+    heads, lines = R.merge_sales(heads, lines, sale_top, item_top)
+    out.append(heads.select(
         F.lit("sale").alias("table_name"), F.col("sale_id").alias("source_id"), F.lit(None).cast("bigint").alias("source_ref"),
         F.col("new_sale_id").alias("target_id"),
         F.when(F.col("target_customer_id").isNull(), "skipped").when(F.col("_matched").isNotNull(), "existing").otherwise("inserted").alias("outcome"),
     ))
-    out.append(lines.join(new_lines.select("sale_item_id", "new_sale_item_id"), "sale_item_id", "left").select(
+    out.append(lines.select(
         F.lit("sale_item").alias("table_name"), F.col("sale_item_id").alias("source_id"), F.lit(None).cast("bigint").alias("source_ref"),
-        F.coalesce(F.col("new_sale_item_id"), F.col("_matched")).alias("target_id"),
-        F.when(F.col("target_product_id").isNull(), "skipped").when(F.col("_matched").isNotNull(), "existing").otherwise("inserted").alias("outcome"),
+        F.col("new_sale_item_id").alias("target_id"),
+        F.when(F.col("new_sale_item_id").isNull(), "skipped").when(F.col("_matched").isNotNull(), "existing").otherwise("inserted").alias("outcome"),
     ))
     outcomes = out[0]
     for o in out[1:]:
         outcomes = outcomes.unionByName(o)
 
     scratch = TableStore(spark, new_work_dir(spark, "restore-outcomes"), new=True)
-    scratch.create("outcomes", outcomes)
-    scratch.create("links", link_rows.where(F.col("outcome") == "inserted"))
+    with scratch.transaction():
+        scratch.create("outcomes", outcomes)
+        scratch.create("links", link_rows.where(F.col("outcome") == "inserted"))
+        scratch.create("heads", heads)
+        scratch.create("lines", lines)
+    heads, lines = scratch.read("heads"), scratch.read("lines")
     outcomes = scratch.read("outcomes")
     tag = F.lit(target_branch).alias("branch_code")
 
@@ -469,8 +468,10 @@ def restore_by_name(
         "product": inserted("product").join(matches["product"].select("source_id", "product_name", "list_price"), "source_id").select(tag, F.col("target_id").alias("product_id"), "product_name", "list_price"),
         "category": inserted("category").join(matches["category"].select("source_id", "category_name"), "source_id").select(tag, F.col("target_id").alias("category_id"), "category_name"),
         "product_category": scratch.read("links").select(tag, F.col("target_product_id").alias("product_id"), F.col("target_category_id").alias("category_id")),
-        "sale": new_heads.where(F.col("target_customer_id").isNotNull()).select(tag, F.col("new_sale_id").alias("sale_id"), F.col("target_customer_id").alias("customer_id"), "sale_date", "total_amount"),
-        "sale_item": new_lines.where(F.col("target_product_id").isNotNull() & F.col("new_sale_id").isNotNull()).select(
+        "sale": heads.where(F.col("_matched").isNull() & F.col("new_sale_id").isNotNull()).select(
+            tag, F.col("new_sale_id").alias("sale_id"), F.col("target_customer_id").alias("customer_id"), "sale_date", "total_amount"
+        ),
+        "sale_item": lines.where(F.col("_matched").isNull() & F.col("new_sale_item_id").isNotNull()).select(
             tag, F.col("new_sale_item_id").alias("sale_item_id"), F.col("new_sale_id").alias("sale_id"), F.col("target_product_id").alias("product_id"), "quantity", "unit_price", "line_amount"
         ),
     }
@@ -554,3 +555,118 @@ def restore_categories(spark: SparkSession, extracts_dir: str, branch=RESTORE_BR
     return flagged.join(moved.withColumnRenamed("old_id", "category_id"), "category_id", "left").select(
         "category_id", "category_name", F.col("_reuse").isNotNull().alias("reused"), F.coalesce(F.col("_reuse"), F.col("new_id")).alias("target_id")
     )
+
+
+def _scope_maps(spark, extracts_dir, branch, target_branch, start, end):
+    wh, registry = build_warehouse(spark, extracts_dir)
+    db = TableStore(spark, new_work_dir(spark, "branchdb"), new=True)
+    target_from_clean(spark, extracts_dir, target_branch, db)
+    target = {t: db.read(t).where(F.col("branch_code") == target_branch).drop("branch_code") for t in TABLES}
+    return wh, registry, target
+
+
+def merge_sales_new_ids(spark: SparkSession, extracts_dir: str, branch=RESTORE_BRANCH, target_branch=TARGET_BRANCH, start=RESTORE_START, end=RESTORE_END) -> DataFrame:
+    """New target ids for every scope sale and line after customers and products were merged by natural key."""
+    wh, registry, target = _scope_maps(spark, extracts_dir, branch, target_branch, start, end)
+    scope, keys = _scope(wh, registry, [branch], start, end, require_facts=False)
+    dims, _incoming, matches = _merge_entities(wh, registry, scope, keys, target)
+    cust_map = (
+        R.restore_customers(scope, dims["dim_customer"]).alias("c")
+        .join(matches["customer"].alias("m"), F.col("c.customer_name").eqNullSafe(F.col("m.customer_name")))
+        .select(F.col("c.customer_key").alias("customer_key"), F.col("m.target_id").alias("target_customer_id"))
+    )
+    prod_map = (
+        R.restore_products(scope, dims["dim_product"]).alias("p")
+        .join(matches["product"].alias("m"), F.col("p.product_name").eqNullSafe(F.col("m.product_name")) & F.col("p.list_price").eqNullSafe(F.col("m.list_price")))
+        .select(F.col("p.product_key").alias("product_key"), F.col("m.target_id").alias("target_product_id"))
+    )
+    heads = R.sale_headers(scope).join(cust_map, "customer_key", "left").withColumn("_matched", F.lit(None).cast("bigint"))
+    lines = scope.join(prod_map, "product_key", "left").withColumn("_matched", F.lit(None).cast("bigint"))
+    heads, lines = R.merge_sales(heads, lines, target["sale"].agg(F.max("sale_id")).scalar(), target["sale_item"].agg(F.max("sale_item_id")).scalar())
+    per_line = lines.join(heads.select("sale_id", "target_customer_id"), "sale_id", "left")
+    mapped = F.col("new_sale_item_id").isNotNull()
+    return per_line.select(
+        "sale_id",
+        "sale_item_id",
+        "new_sale_id",
+        "new_sale_item_id",
+        F.when(mapped, F.col("target_customer_id")).alias("target_customer_id"),
+        F.when(mapped, F.col("target_product_id")).alias("target_product_id"),
+    )
+
+
+def merge_product_links_by_name(spark: SparkSession, extracts_dir: str, branch=RESTORE_BRANCH, target_branch=TARGET_BRANCH) -> DataFrame:
+    """Resolve all of a branch's bridge links to another branch's ids by natural key.
+
+    Products match on exact name and price and categories on exact name, after every
+    product and category of the branch has been merged into the target (matched or
+    given a new id). One row per distinct resolved pair, ``existing`` or ``inserted``,
+    plus one ``skipped`` row counting links with an unresolved end.
+    """
+    wh, registry, target = _scope_maps(spark, extracts_dir, branch, target_branch, None, None)
+    key = registry.keys[branch]
+    dims = wh.read_all(["dim_product", "dim_category", "bridge_product_category"])
+    prods = dims["dim_product"].where(F.col("branch_key") == key)
+    cats = dims["dim_category"].where(F.col("branch_key") == key)
+    matches = {
+        "product": R.match_by_natural_key(prods, target["product"], ["product_name", "list_price"], "product_id"),
+        "category": R.match_by_natural_key(cats, target["category"], ["category_name"], "category_id"),
+    }
+    links = _resolved_links(dims, [key], matches, target["product_category"])
+    resolved = links.where(F.col("target_product_id").isNotNull() & F.col("target_category_id").isNotNull())
+    pairs = resolved.groupBy("target_product_id", "target_category_id").agg(F.max("_have").alias("_have")).select(
+        "target_product_id",
+        "target_category_id",
+        F.when(F.col("_have"), "existing").otherwise("inserted").alias("outcome"),
+        F.lit(None).cast("bigint").alias("skipped_count"),
+    )
+    skipped = links.agg(F.count_if(F.col("target_product_id").isNull() | F.col("target_category_id").isNull()).alias("skipped_count")).select(
+        F.lit(None).cast("bigint").alias("target_product_id"),
+        F.lit(None).cast("bigint").alias("target_category_id"),
+        F.lit("skipped").alias("outcome"),
+        F.col("skipped_count").cast("bigint"),
+    )
+    return pairs.unionByName(skipped)
+
+
+DIFF_SCHEMA = "table_name string, source_rows bigint, restored_rows bigint, missing_rows bigint, changed_rows bigint"
+
+
+def round_trip_diff(source: dict[str, DataFrame], restored: dict[str, DataFrame]) -> DataFrame:
+    """Per table: source rows, restored rows, source keys missing after the restore, restored rows that differ."""
+    parts = []
+    for t in TABLES:
+        keys = schemas.BRANCH_KEYS[t]
+        values = [c for c in schemas.BRANCH_TABLES[t].fieldNames() if c not in keys and c not in ("rowguid", "modifieddate")]
+        s = source[t].select(*keys, *[F.col(c).alias(f"s_{c}") for c in values], F.lit(True).alias("_s"))
+        r = restored[t].select(*keys, *[F.col(c).alias(f"r_{c}") for c in values], F.lit(True).alias("_r"))
+        both = s.join(r, keys, "full")
+        differs = F.lit(False)
+        for c in values:
+            differs = differs | ~F.col(f"s_{c}").eqNullSafe(F.col(f"r_{c}"))
+        parts.append(both.agg(
+            F.count_if(F.col("_s").isNotNull()).alias("source_rows"),
+            F.count_if(F.col("_r").isNotNull()).alias("restored_rows"),
+            F.count_if(F.col("_s").isNotNull() & F.col("_r").isNull()).alias("missing_rows"),
+            F.count_if(F.col("_s").isNotNull() & F.col("_r").isNotNull() & differs).alias("changed_rows"),
+        ).select(F.lit(t).alias("table_name"), "*"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def restore_round_trip_diff(spark: SparkSession, extracts_dir: str, branch=RESTORE_BRANCH) -> DataFrame:
+    """Restore a branch over its whole clean sale span into an empty target and measure the losses per table."""
+    from shopvault.plans.load import load_initial
+
+    registry = BranchRegistry.read(spark, extracts_dir)
+    clean = clean_rows(spark, extracts_dir, registry)
+    wh = TableStore(spark, new_work_dir(spark, "warehouse"), new=True)
+    load_initial(wh, clean, registry)
+    source = {t: clean[t].where(F.col("branch_code") == branch).drop("branch_code") for t in TABLES}
+    span = source["sale"].agg(F.min("sale_date").alias("lo"), F.max("sale_date").alias("hi")).first()
+    db = TableStore(spark, new_work_dir(spark, "branchdb"), new=True)
+    restore_keep_ids(wh, registry, db, [branch], span["lo"], span["hi"], run_at=RUN_AT)
+    restored = {t: db.read(t).where(F.col("branch_code") == branch).drop("branch_code") for t in TABLES}
+    return round_trip_diff(source, restored).select(*[c.split()[0] for c in DIFF_SCHEMA.split(", ")])
