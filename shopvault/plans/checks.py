@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from shopvault import schemas
 from shopvault.operators import quality as Q
+from shopvault.plans.ingest import CLEAN_ROWS_SQL
 from shopvault.plans.load import build_warehouse
 from shopvault.session import new_work_dir
 from shopvault.sources.extracts import read_extract, read_extracts
@@ -134,3 +135,34 @@ SELECT * FROM (
 """
 
 LATEST_RESTORES_SQL = "SELECT * FROM restore_log ORDER BY id DESC LIMIT 5"
+
+CHECK_NOT_NULL_SQL = "SELECT * FROM (" + "\nUNION ALL ".join(
+    f"SELECT '{schemas.EXTRACT_NAMES[t]}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_rows FROM {schemas.EXTRACT_NAMES[t]}"
+    for t in schemas.BRANCH_TABLE_ORDER
+    for c in schemas.extract_schema(t).fieldNames()
+) + ") WHERE null_rows > 0"
+
+CHECK_UNIQUE_SQL = "\nUNION ALL ".join(
+    f"SELECT '{schemas.EXTRACT_NAMES[t]}' AS table_name, branch_code, {schemas.BRANCH_KEYS[t][0]} AS key_id, "
+    f"{schemas.BRANCH_KEYS[t][1] if len(schemas.BRANCH_KEYS[t]) > 1 else 'CAST(NULL AS BIGINT)'} AS key_id2, count(*) AS row_count "
+    f"FROM {schemas.EXTRACT_NAMES[t]} GROUP BY ALL HAVING count(*) > 1"
+    for t in schemas.BRANCH_TABLE_ORDER
+)
+
+CHECK_FOREIGN_KEY_SQL = "\nUNION ALL ".join(
+    f"SELECT '{child}.{col}' AS reference, count(*) AS orphan_rows, count(DISTINCT (c.branch_code, c.{col})) AS missing_ids "
+    f"FROM shop_{child} c WHERE c.{col} IS NOT NULL AND NOT EXISTS "
+    f"(SELECT 1 FROM shop_{parent} p WHERE p.branch_code = c.branch_code AND p.{pcol} = c.{col})"
+    for child, col, parent, pcol in schemas.BRANCH_REFERENCES
+)
+
+TABLE_ROW_COUNTS_SQL = CLEAN_ROWS_SQL + """,
+b AS (SELECT min(sale_date) AS lo, max(sale_date) AS hi FROM c_sale)
+SELECT 'dim_branch' AS table_name, (SELECT count(*) FROM branch_site) AS row_count
+UNION ALL SELECT 'dim_date', (SELECT hi - lo + 1 FROM b)
+UNION ALL SELECT 'dim_customer', (SELECT count(*) FROM c_customer)
+UNION ALL SELECT 'dim_product', (SELECT count(*) FROM c_product)
+UNION ALL SELECT 'dim_category', (SELECT count(*) FROM c_category)
+UNION ALL SELECT 'bridge_product_category', (SELECT count(*) FROM c_product_category)
+UNION ALL SELECT 'fact_sale_item', (SELECT count(*) FROM c_sale_item)
+"""

@@ -232,3 +232,96 @@ def daily_increment_replay(spark: SparkSession, extracts_dir: str, snapshot_befo
     scratch = TableStore(spark, new_work_dir(spark, "replay"), new=True)
     scratch.create("load_days", replay.load_days(spans, snapshot_day))
     return replay.daily_counts(scratch.read("load_days"), snapshot_day, last.date() if last else snapshot_day)
+
+
+# ---- reference SQL (DuckDB) ---------------------------------------------------------
+# "o_" names are the snapshot before the cut, unprefixed names the full extracts.
+
+
+def _snapshot_sql(before: str = SNAPSHOT_BEFORE, max_load_order: int | None = None) -> str:
+    from shopvault.plans.ingest import clean_rows_ctes
+
+    old = clean_rows_ctes("o_", as_of=None if max_load_order else before, max_load_order=max_load_order)
+    return "WITH " + old + ",\n" + clean_rows_ctes("") + ",\n"
+
+
+def _dim_sql(table: str, id_col: str, attrs: str, key: str) -> str:
+    return f"""
+o_dim_{table} AS (SELECT CAST(row_number() OVER (ORDER BY r.branch_key, c.{id_col}) AS BIGINT) AS {key}, r.branch_key, c.{id_col}, {attrs}
+    FROM o_c_{table} c JOIN o_reg r USING (branch_code)),
+new_{table} AS (SELECT CAST((SELECT coalesce(max({key}), 0) FROM o_dim_{table}) + row_number() OVER (ORDER BY r.branch_key, c.{id_col}) AS BIGINT) AS {key},
+    r.branch_key, c.{id_col}, {attrs}
+    FROM c_{table} c JOIN reg r USING (branch_code)
+    WHERE NOT EXISTS (SELECT 1 FROM o_dim_{table} d WHERE d.branch_key = r.branch_key AND d.{id_col} = c.{id_col})),
+dim_{table} AS (SELECT * FROM o_dim_{table} UNION ALL SELECT * FROM new_{table})"""
+
+
+_DIMS_SQL = ",".join(
+    [
+        _dim_sql("customer", "customer_id", "c.customer_name", "customer_key"),
+        _dim_sql("product", "product_id", "c.product_name, c.list_price", "product_key"),
+        _dim_sql("category", "category_id", "c.category_name", "category_key"),
+    ]
+)
+
+_DATES_SQL = """,
+o_b AS (SELECT min(sale_date) AS lo, max(sale_date) AS hi FROM o_c_sale),
+n_b AS (SELECT min(sale_date) AS lo, max(sale_date) AS hi FROM c_sale),
+new_days AS (SELECT CAST(g AS DATE) AS full_date FROM n_b, generate_series(n_b.lo, n_b.hi, INTERVAL 1 DAY) AS t(g)
+    WHERE CAST(g AS DATE) NOT BETWEEN (SELECT lo FROM o_b) AND (SELECT hi FROM o_b)),
+new_dates AS (SELECT CAST((SELECT hi - lo + 1 FROM o_b) + row_number() OVER (ORDER BY full_date) AS BIGINT) AS date_key, full_date,
+    CAST(year(full_date) AS INTEGER) AS year, CAST(month(full_date) AS INTEGER) AS month, CAST(day(full_date) AS INTEGER) AS day FROM new_days)"""
+
+_BRIDGE_SQL = """,
+o_bridge AS (SELECT DISTINCT p.product_key, k.category_key FROM o_c_product_category l JOIN o_reg r USING (branch_code)
+    JOIN o_dim_product p ON p.branch_key = r.branch_key AND p.product_id = l.product_id
+    JOIN o_dim_category k ON k.branch_key = r.branch_key AND k.category_id = l.category_id),
+new_bridge AS (SELECT p.product_key, k.category_key, min(l.branch_code) AS branch_code, min(l.product_id) AS product_id, min(l.category_id) AS category_id
+    FROM c_product_category l JOIN reg r USING (branch_code)
+    JOIN dim_product p ON p.branch_key = r.branch_key AND p.product_id = l.product_id
+    JOIN dim_category k ON k.branch_key = r.branch_key AND k.category_id = l.category_id
+    WHERE NOT EXISTS (SELECT 1 FROM o_bridge o WHERE o.product_key = p.product_key AND o.category_key = k.category_key)
+    GROUP BY p.product_key, k.category_key)"""
+
+
+def _facts_sql(match: str) -> str:
+    known = "f.product_key = x.product_key" if match == "sale_product" else "f.sale_item_id = x.sale_item_id"
+    return f""",
+o_facts AS (SELECT row_number() OVER (ORDER BY r.branch_key, i.sale_id, i.sale_item_id) AS fact_key, r.branch_key, i.sale_id, i.sale_item_id, p.product_key
+    FROM o_c_sale_item i JOIN o_c_sale s ON s.branch_code = i.branch_code AND s.sale_id = i.sale_id JOIN o_reg r ON r.branch_code = i.branch_code
+    JOIN o_dim_customer c ON c.branch_key = r.branch_key AND c.customer_id = s.customer_id
+    JOIN o_dim_product p ON p.branch_key = r.branch_key AND p.product_id = i.product_id),
+x AS (SELECT r.branch_key, i.branch_code, i.sale_id, i.sale_item_id, s.sale_date, s.customer_id, i.product_id, i.quantity, i.unit_price,
+        p.list_price, i.line_amount, p.product_key
+    FROM c_sale_item i JOIN c_sale s ON s.branch_code = i.branch_code AND s.sale_id = i.sale_id JOIN reg r ON r.branch_code = i.branch_code
+    JOIN dim_customer c ON c.branch_key = r.branch_key AND c.customer_id = s.customer_id
+    JOIN dim_product p ON p.branch_key = r.branch_key AND p.product_id = i.product_id),
+new_facts AS (SELECT CAST((SELECT coalesce(max(fact_key), 0) FROM o_facts) + row_number() OVER (ORDER BY branch_key, sale_id, sale_item_id) AS BIGINT) AS fact_key,
+        branch_code, sale_id, sale_item_id, sale_date, customer_id, product_id, quantity, unit_price, list_price, line_amount
+    FROM x WHERE NOT EXISTS (SELECT 1 FROM o_facts f WHERE f.branch_key = x.branch_key AND f.sale_id = x.sale_id AND {known}))"""
+
+
+NEW_CUSTOMERS_SQL = _snapshot_sql() + _DIMS_SQL + "\nSELECT * FROM new_customer"
+NEW_PRODUCTS_SQL = _snapshot_sql() + _DIMS_SQL + "\nSELECT * FROM new_product"
+NEW_CATEGORIES_SQL = _snapshot_sql(max_load_order=6) + _DIMS_SQL + "\nSELECT * FROM new_category"
+NEW_DATES_SQL = _snapshot_sql() + _DIMS_SQL + _DATES_SQL + "\nSELECT * FROM new_dates"
+NEW_BRIDGE_LINKS_SQL = _snapshot_sql() + _DIMS_SQL + _BRIDGE_SQL + "\nSELECT * FROM new_bridge"
+NEW_FACTS_BY_SALE_PRODUCT_SQL = _snapshot_sql() + _DIMS_SQL + _facts_sql("sale_product") + "\nSELECT * FROM new_facts"
+NEW_FACTS_BY_LINE_SQL = _snapshot_sql() + _DIMS_SQL + _facts_sql("line") + "\nSELECT * FROM new_facts"
+INCREMENTAL_WAREHOUSE_LOAD_SQL = (
+    _snapshot_sql() + _DIMS_SQL + _DATES_SQL + _BRIDGE_SQL + _facts_sql("sale_product")
+    + """
+SELECT (SELECT count(*) FROM new_dates) AS new_dates, (SELECT count(*) FROM new_customer) AS new_customers,
+    (SELECT count(*) FROM new_product) AS new_products, (SELECT count(*) FROM new_category) AS new_categories,
+    (SELECT count(*) FROM new_bridge) AS new_bridge, (SELECT count(*) FROM new_facts) AS new_facts"""
+)
+
+BRANCH_ONBOARDING_LOAD_SQL = _snapshot_sql(max_load_order=10) + """
+lines AS (SELECT i.branch_code FROM c_sale_item i JOIN c_sale s ON s.branch_code = i.branch_code AND s.sale_id = i.sale_id)
+SELECT r.branch_code, r.branch_key,
+    (SELECT count(*) FROM c_customer c WHERE c.branch_code = r.branch_code) AS new_customers,
+    (SELECT count(*) FROM c_product c WHERE c.branch_code = r.branch_code) AS new_products,
+    (SELECT count(*) FROM c_category c WHERE c.branch_code = r.branch_code) AS new_categories,
+    (SELECT count(*) FROM lines c WHERE c.branch_code = r.branch_code) AS new_facts
+FROM reg r WHERE r.branch_code NOT IN (SELECT branch_code FROM o_reg)
+"""

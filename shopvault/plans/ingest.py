@@ -96,38 +96,54 @@ def ingest_branch_extracts(spark: SparkSession, extracts_dir: str, as_of=None) -
     return spark.createDataFrame([(schemas.EXTRACT_NAMES[t], *rest) for t, *rest in report], INGEST_REPORT)
 
 
+def clean_rows_ctes(prefix: str = "", as_of: str | None = None, max_load_order: int | None = None) -> str:
+    """Common table expressions (DuckDB) for clean rows, named ``{prefix}c_<table>``.
+
+    ``as_of`` keeps row versions modified before that moment; ``max_load_order`` keeps
+    only branches registered up to that order. Also defines ``{prefix}reg`` and the
+    latest versions ``{prefix}l_<table>``.
+    """
+    p = prefix
+    seen = f" AND modifieddate < TIMESTAMPTZ '{as_of}'" if as_of else ""
+    reg_filter = f" WHERE load_order <= {max_load_order}" if max_load_order else ""
+
+    def latest(table: str, keys: str) -> str:
+        return (
+            f"{p}l_{table} AS (SELECT * EXCLUDE (rn) FROM (SELECT t.*, row_number() OVER (PARTITION BY branch_code, {keys} "
+            f"ORDER BY modifieddate DESC, rowguid DESC) AS rn FROM shop_{table} t WHERE branch_code IN (SELECT branch_code FROM {p}reg){seen}) WHERE rn = 1)"
+        )
+
+    def exists(parent: str, pairs: str) -> str:
+        cond = " AND ".join(f"x.{a} = l.{b}" for a, b in [("branch_code", "branch_code"), *[tuple(x.split("=")) for x in pairs.split(",")]])
+        return f"EXISTS (SELECT 1 FROM {p}c_{parent} x WHERE {cond})"
+
+    return ",\n".join(
+        [
+            f"{p}reg AS (SELECT branch_code, CAST(load_order AS BIGINT) AS branch_key FROM branch_site{reg_filter})",
+            latest("category", "category_id"),
+            f"{p}c_category AS (SELECT * FROM {p}l_category WHERE category_id IS NOT NULL AND category_name IS NOT NULL AND modifieddate IS NOT NULL)",
+            latest("customer", "customer_id"),
+            f"{p}c_customer AS (SELECT * FROM {p}l_customer WHERE customer_id IS NOT NULL AND customer_name IS NOT NULL AND modifieddate IS NOT NULL)",
+            latest("product", "product_id"),
+            f"{p}c_product AS (SELECT * FROM {p}l_product WHERE product_id IS NOT NULL AND product_name IS NOT NULL AND list_price IS NOT NULL"
+            " AND modifieddate IS NOT NULL AND list_price >= 0)",
+            latest("product_category", "product_id, category_id"),
+            f"{p}c_product_category AS (SELECT l.* FROM {p}l_product_category l WHERE l.product_id IS NOT NULL AND l.category_id IS NOT NULL"
+            f" AND l.modifieddate IS NOT NULL AND {exists('product', 'product_id=product_id')} AND {exists('category', 'category_id=category_id')})",
+            latest("sale", "sale_id"),
+            f"{p}c_sale AS (SELECT l.* FROM {p}l_sale l WHERE l.sale_id IS NOT NULL AND l.customer_id IS NOT NULL AND l.sale_date IS NOT NULL"
+            f" AND l.total_amount IS NOT NULL AND l.modifieddate IS NOT NULL AND l.total_amount >= 0 AND {exists('customer', 'customer_id=customer_id')})",
+            latest("sale_item", "sale_item_id"),
+            f"{p}c_sale_item AS (SELECT l.* FROM {p}l_sale_item l WHERE l.sale_item_id IS NOT NULL AND l.sale_id IS NOT NULL AND l.product_id IS NOT NULL"
+            " AND l.quantity IS NOT NULL AND l.unit_price IS NOT NULL AND l.line_amount IS NOT NULL AND l.modifieddate IS NOT NULL"
+            f" AND l.quantity > 0 AND l.unit_price >= 0 AND l.line_amount >= 0 AND {exists('sale', 'sale_id=sale_id')} AND {exists('product', 'product_id=product_id')})",
+        ]
+    )
+
+
 # Clean rows in plain SQL (DuckDB dialect) over the raw extracts registered as views
 # under their file names; the queries' reference SQL starts from these CTEs.
-CLEAN_ROWS_SQL = """
-WITH reg AS (SELECT branch_code, CAST(load_order AS BIGINT) AS branch_key FROM branch_site),
-l_category AS (SELECT * EXCLUDE (rn) FROM (SELECT t.*, row_number() OVER (PARTITION BY branch_code, category_id ORDER BY modifieddate DESC, rowguid DESC) AS rn
-    FROM shop_category t WHERE branch_code IN (SELECT branch_code FROM reg)) WHERE rn = 1),
-c_category AS (SELECT * FROM l_category WHERE category_id IS NOT NULL AND category_name IS NOT NULL AND modifieddate IS NOT NULL),
-l_customer AS (SELECT * EXCLUDE (rn) FROM (SELECT t.*, row_number() OVER (PARTITION BY branch_code, customer_id ORDER BY modifieddate DESC, rowguid DESC) AS rn
-    FROM shop_customer t WHERE branch_code IN (SELECT branch_code FROM reg)) WHERE rn = 1),
-c_customer AS (SELECT * FROM l_customer WHERE customer_id IS NOT NULL AND customer_name IS NOT NULL AND modifieddate IS NOT NULL),
-l_product AS (SELECT * EXCLUDE (rn) FROM (SELECT t.*, row_number() OVER (PARTITION BY branch_code, product_id ORDER BY modifieddate DESC, rowguid DESC) AS rn
-    FROM shop_product t WHERE branch_code IN (SELECT branch_code FROM reg)) WHERE rn = 1),
-c_product AS (SELECT * FROM l_product WHERE product_id IS NOT NULL AND product_name IS NOT NULL AND list_price IS NOT NULL
-    AND modifieddate IS NOT NULL AND list_price >= 0),
-l_product_category AS (SELECT * EXCLUDE (rn) FROM (SELECT t.*, row_number() OVER (PARTITION BY branch_code, product_id, category_id ORDER BY modifieddate DESC, rowguid DESC) AS rn
-    FROM shop_product_category t WHERE branch_code IN (SELECT branch_code FROM reg)) WHERE rn = 1),
-c_product_category AS (SELECT l.* FROM l_product_category l WHERE l.product_id IS NOT NULL AND l.category_id IS NOT NULL AND l.modifieddate IS NOT NULL
-    AND EXISTS (SELECT 1 FROM c_product p WHERE p.branch_code = l.branch_code AND p.product_id = l.product_id)
-    AND EXISTS (SELECT 1 FROM c_category c WHERE c.branch_code = l.branch_code AND c.category_id = l.category_id)),
-l_sale AS (SELECT * EXCLUDE (rn) FROM (SELECT t.*, row_number() OVER (PARTITION BY branch_code, sale_id ORDER BY modifieddate DESC, rowguid DESC) AS rn
-    FROM shop_sale t WHERE branch_code IN (SELECT branch_code FROM reg)) WHERE rn = 1),
-c_sale AS (SELECT l.* FROM l_sale l WHERE l.sale_id IS NOT NULL AND l.customer_id IS NOT NULL AND l.sale_date IS NOT NULL
-    AND l.total_amount IS NOT NULL AND l.modifieddate IS NOT NULL AND l.total_amount >= 0
-    AND EXISTS (SELECT 1 FROM c_customer c WHERE c.branch_code = l.branch_code AND c.customer_id = l.customer_id)),
-l_sale_item AS (SELECT * EXCLUDE (rn) FROM (SELECT t.*, row_number() OVER (PARTITION BY branch_code, sale_item_id ORDER BY modifieddate DESC, rowguid DESC) AS rn
-    FROM shop_sale_item t WHERE branch_code IN (SELECT branch_code FROM reg)) WHERE rn = 1),
-c_sale_item AS (SELECT l.* FROM l_sale_item l WHERE l.sale_item_id IS NOT NULL AND l.sale_id IS NOT NULL AND l.product_id IS NOT NULL
-    AND l.quantity IS NOT NULL AND l.unit_price IS NOT NULL AND l.line_amount IS NOT NULL AND l.modifieddate IS NOT NULL
-    AND l.quantity > 0 AND l.unit_price >= 0 AND l.line_amount >= 0
-    AND EXISTS (SELECT 1 FROM c_sale s WHERE s.branch_code = l.branch_code AND s.sale_id = l.sale_id)
-    AND EXISTS (SELECT 1 FROM c_product p WHERE p.branch_code = l.branch_code AND p.product_id = l.product_id))
-"""
+CLEAN_ROWS_SQL = "WITH " + clean_rows_ctes() + "\n"
 
 INGEST_COUNTS_SQL = CLEAN_ROWS_SQL + "".join(
     f"""{'SELECT' if i == 0 else 'UNION ALL SELECT'} 'shop_{t}' AS table_name,

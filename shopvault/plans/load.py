@@ -206,3 +206,21 @@ LATEST_ROW_VERSIONS_SQL = """
 SELECT branch_code, product_id, product_name, list_price, rowguid, modifieddate FROM (
     SELECT t.*, row_number() OVER (PARTITION BY branch_code, product_id ORDER BY modifieddate DESC, rowguid DESC) AS rn FROM shop_product t) WHERE rn = 1
 """
+
+BRIDGE_PRODUCT_CATEGORY_BUILD_SQL = CLEAN_ROWS_SQL + """,
+dp AS (SELECT row_number() OVER (ORDER BY r.branch_key, p.product_id) AS product_key, p.branch_code, p.product_id FROM c_product p JOIN reg r USING (branch_code)),
+dk AS (SELECT row_number() OVER (ORDER BY r.branch_key, k.category_id) AS category_key, k.branch_code, k.category_id FROM c_category k JOIN reg r USING (branch_code))
+SELECT DISTINCT CAST(dp.product_key AS BIGINT) AS product_key, CAST(dk.category_key AS BIGINT) AS category_key, l.branch_code, l.product_id, l.category_id
+FROM c_product_category l JOIN dp ON dp.branch_code = l.branch_code AND dp.product_id = l.product_id
+JOIN dk ON dk.branch_code = l.branch_code AND dk.category_id = l.category_id
+"""
+
+# Join semantics only: latest versions of registered branches, no value checks.
+FACT_SALE_ITEM_BUILD_SQL = CLEAN_ROWS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY r.branch_key, i.sale_id, i.sale_item_id) AS BIGINT) AS fact_key, i.branch_code, i.sale_id, i.sale_item_id,
+    s.sale_date, s.customer_id, i.product_id, i.quantity, i.unit_price, p.list_price, i.line_amount
+FROM l_sale_item i JOIN l_sale s ON s.branch_code = i.branch_code AND s.sale_id = i.sale_id
+JOIN reg r ON r.branch_code = i.branch_code
+JOIN l_customer c ON c.branch_code = i.branch_code AND c.customer_id = s.customer_id
+JOIN l_product p ON p.branch_code = i.branch_code AND p.product_id = i.product_id
+"""

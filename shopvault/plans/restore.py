@@ -670,3 +670,58 @@ def restore_round_trip_diff(spark: SparkSession, extracts_dir: str, branch=RESTO
     restore_keep_ids(wh, registry, db, [branch], span["lo"], span["hi"], run_at=RUN_AT)
     restored = {t: db.read(t).where(F.col("branch_code") == branch).drop("branch_code") for t in TABLES}
     return round_trip_diff(source, restored).select(*[c.split()[0] for c in DIFF_SCHEMA.split(", ")])
+
+
+# ---- reference SQL (DuckDB) for the example restore of west, 2024-01-01..2024-03-31 ----
+
+def _restore_sql(select: str) -> str:
+    from shopvault.plans.ingest import CLEAN_ROWS_SQL
+
+    return CLEAN_ROWS_SQL + """,
+dc AS (SELECT row_number() OVER (ORDER BY r.branch_key, c.customer_id) AS customer_key, c.branch_code, c.customer_id FROM c_customer c JOIN reg r USING (branch_code)),
+dp AS (SELECT row_number() OVER (ORDER BY r.branch_key, p.product_id) AS product_key, p.branch_code, p.product_id FROM c_product p JOIN reg r USING (branch_code)),
+b AS (SELECT min(sale_date) AS lo FROM c_sale),
+facts AS (SELECT CAST(row_number() OVER (ORDER BY r.branch_key, i.sale_id, i.sale_item_id) AS BIGINT) AS fact_key, r.branch_key,
+        CAST(s.sale_date - b.lo + 1 AS BIGINT) AS date_key, CAST(dc.customer_key AS BIGINT) AS customer_key, CAST(dp.product_key AS BIGINT) AS product_key,
+        i.branch_code, i.sale_id, i.sale_item_id, s.sale_date, s.customer_id, i.product_id, i.quantity, i.unit_price, p.list_price, i.line_amount
+    FROM c_sale_item i JOIN c_sale s ON s.branch_code = i.branch_code AND s.sale_id = i.sale_id JOIN reg r ON r.branch_code = i.branch_code
+    JOIN dc ON dc.branch_code = i.branch_code AND dc.customer_id = s.customer_id
+    JOIN dp ON dp.branch_code = i.branch_code AND dp.product_id = i.product_id
+    JOIN c_product p ON p.branch_code = i.branch_code AND p.product_id = i.product_id, b),
+scope AS (SELECT * FROM facts WHERE branch_code = 'west' AND sale_date BETWEEN DATE '2024-01-01' AND DATE '2024-03-31')
+""" + select
+
+
+RESTORE_SCOPE_SQL = _restore_sql("SELECT * FROM scope")
+RESTORE_CUSTOMERS_SQL = _restore_sql(
+    "SELECT c.customer_id, c.customer_name FROM c_customer c WHERE c.branch_code = 'west' AND c.customer_id IN (SELECT customer_id FROM scope)"
+)
+RESTORE_PRODUCTS_SQL = _restore_sql(
+    "SELECT p.product_id, p.product_name, p.list_price FROM c_product p WHERE p.branch_code = 'west' AND p.product_id IN (SELECT product_id FROM scope)"
+)
+RESTORE_PRODUCT_LINKS_SQL = _restore_sql(
+    "SELECT DISTINCT l.product_id, l.category_id FROM c_product_category l WHERE l.branch_code = 'west' AND l.product_id IN (SELECT product_id FROM scope)"
+)
+RESTORE_SALE_HEADERS_SQL = _restore_sql(
+    "SELECT sale_id, customer_id, sale_date, CAST(sum(line_amount) AS DECIMAL(14,2)) AS total_amount FROM scope GROUP BY sale_id, customer_id, sale_date"
+)
+RESTORE_SALE_LINES_SQL = _restore_sql("SELECT sale_item_id, sale_id, product_id, quantity, unit_price, line_amount FROM scope")
+
+REMAP_IDS_SQL = _restore_sql(""",
+inc AS (SELECT DISTINCT customer_id AS old_id FROM c_customer WHERE branch_code = 'west'),
+tgt AS (SELECT DISTINCT customer_id FROM c_customer WHERE branch_code = 'north'),
+m AS (SELECT greatest((SELECT max(old_id) FROM inc), coalesce((SELECT max(customer_id) FROM tgt), 0)) AS m)
+SELECT old_id, CAST(CASE WHEN old_id IN (SELECT customer_id FROM tgt)
+    THEN (SELECT m FROM m) + row_number() OVER (PARTITION BY old_id IN (SELECT customer_id FROM tgt) ORDER BY old_id)
+    ELSE old_id END AS BIGINT) AS new_id FROM inc
+""")
+
+MERGE_BY_NATURAL_KEY_SQL = _restore_sql(""",
+inc AS (SELECT product_name, list_price, min(product_id) AS source_id FROM c_product WHERE branch_code = 'west' GROUP BY ALL),
+tgt AS (SELECT product_name, list_price, min(product_id) AS tid FROM c_product WHERE branch_code = 'north' GROUP BY ALL),
+j AS (SELECT inc.*, tgt.tid FROM inc LEFT JOIN tgt ON inc.product_name IS NOT DISTINCT FROM tgt.product_name AND inc.list_price IS NOT DISTINCT FROM tgt.list_price)
+SELECT product_name, list_price, source_id, tid IS NOT NULL AS matched,
+    CAST(coalesce(tid, (SELECT coalesce(max(product_id), 0) FROM c_product WHERE branch_code = 'north')
+        + row_number() OVER (PARTITION BY tid IS NULL ORDER BY source_id)) AS BIGINT) AS target_id
+FROM j
+""")
