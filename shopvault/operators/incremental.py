@@ -33,7 +33,13 @@ def new_dates(bounds: DataFrame, dim_date: DataFrame) -> DataFrame:
     Back-filled days before the old start get higher keys than existing days, so
     ``date_key`` order is not date order: always filter on ``full_date``.
     """
-    days = W.calendar_rows(bounds).join(F.broadcast(dim_date.select("full_date")), "full_date", "left_anti")
+    # Bounds cover the existing calendar too, so the calendar never gets a gap even when
+    # the incoming sales are a narrow slice far from it.
+    spanned = bounds.select(
+        F.least(F.col("min_date"), dim_date.agg(F.min("full_date")).scalar()).alias("min_date"),
+        F.greatest(F.col("max_date"), dim_date.agg(F.max("full_date")).scalar()).alias("max_date"),
+    )
+    days = W.calendar_rows(spanned).join(F.broadcast(dim_date.select("full_date")), "full_date", "left_anti")
     after = dim_date.agg(F.max("date_key")).scalar()
     keyed = assign_surrogate_keys(days, ["full_date"], "date_key", after=after, buckets=[F.year("full_date")])
     return keyed.select(*schemas.WAREHOUSE["dim_date"].fieldNames())

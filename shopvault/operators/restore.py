@@ -170,7 +170,10 @@ def merge_sales(heads: DataFrame, lines: DataFrame, sale_top, item_top) -> tuple
     ``new_sale_item_id`` (null where unmapped).
     """
     fresh_heads = heads.where(F.col("_matched").isNull() & F.col("target_customer_id").isNotNull())
-    keyed_heads = assign_surrogate_keys(fresh_heads, ["sale_date", "sale_id"], "new_sale_id", after=sale_top, buckets=[F.year("sale_date")])
+    # Buckets (sale_date, sale_id >> 16) follow the id order, so no bucket holds more than one day's 65,536 ids.
+    keyed_heads = assign_surrogate_keys(
+        fresh_heads, ["sale_date", "sale_id"], "new_sale_id", after=sale_top, buckets=[F.col("sale_date"), F.shiftright(F.col("sale_id"), 16)]
+    )
     sale_ids = keyed_heads.select("sale_id", "new_sale_id").unionByName(
         heads.where(F.col("_matched").isNotNull()).select("sale_id", F.col("_matched").alias("new_sale_id"))
     )

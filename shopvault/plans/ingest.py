@@ -78,11 +78,17 @@ def _ingest_tables(extracts, registry, store, verify_keys, report, clean) -> Non
         read, kept = int(read_obs.get["n"]), int(kept_obs.get["kept"])
         rejected = int(kept_obs.get["rejected"] or 0)
         clean[table] = clean_table(store, table)
-        if verify_keys:
-            keys = ["branch_code", *schemas.BRANCH_KEYS[table]]
-            if not check_unique(clean[table], keys).isEmpty():
-                raise ValueError(f"clean {table} repeats a key {keys}")
         report.append((table, read, read - kept, rejected, kept - rejected))
+    if verify_keys:
+        # One job checks every clean table's key: repeated keys of all tables, unioned.
+        repeats = None
+        for table, df in clean.items():
+            keys = ["branch_code", *schemas.BRANCH_KEYS[table]]
+            found = check_unique(df, keys).select(F.lit(table).alias("table_name"))
+            repeats = found if repeats is None else repeats.unionByName(found)
+        bad = repeats.limit(1).collect()
+        if bad:
+            raise ValueError(f"clean {bad[0]['table_name']} repeats a key")
 
 
 def ingest_branch_extracts(spark: SparkSession, extracts_dir: str, as_of=None) -> DataFrame:
@@ -154,3 +160,55 @@ INGEST_COUNTS_SQL = CLEAN_ROWS_SQL + "".join(
 """
     for i, t in enumerate(schemas.BRANCH_TABLE_ORDER)
 )
+
+
+def surrogate_keys(spark: SparkSession, extracts_dir: str, after: int = 1000) -> DataFrame:
+    """Keys for clean customers after ``after``, in branch registration order then id."""
+    from shopvault.functions.keys import assign_surrogate_keys
+    from shopvault.operators.cleaning import clean_tables
+
+    registry = BranchRegistry.read(spark, extracts_dir)
+    extracts = read_extracts(spark, extracts_dir)
+    customers = clean_tables({"customer": extracts["customer"]}, registry)["customer"]
+    ordered = customers.select("branch_code", "customer_id", registry.key_of("branch_code").alias("_order"))
+    keyed = assign_surrogate_keys(ordered, ["_order", "customer_id"], "customer_key", after=after)
+    return keyed.select("branch_code", "customer_id", "customer_key")
+
+
+def audit_column_stamp(spark: SparkSession, extracts_dir: str, run_at: str = "2026-01-15T00:00:00Z") -> DataFrame:
+    """Every category row with a new random ``rowguid`` and ``modifieddate`` = the run time.
+
+    The stamped rows are written once, so reading the result again returns the same ids.
+    """
+    from shopvault.functions.audit import stamp_audit_columns
+
+    rows = read_extracts(spark, extracts_dir)["category"]
+    store = TableStore(spark, new_work_dir(spark, "stamped"), new=True)
+    store.create("category", stamp_audit_columns(rows, run_at).select("branch_code", "category_id", "category_name", "rowguid", "modifieddate"))
+    return store.read("category")
+
+
+def insert_missing_keys(spark: SparkSession, extracts_dir: str, existing_before: str = "2025-07-01T00:00:00Z") -> DataFrame:
+    """Customers of registered branches absent from the table as it stood before a moment; first version of each."""
+    from shopvault.operators.keys import insert_missing
+
+    registry = BranchRegistry.read(spark, extracts_dir)
+    incoming = read_extracts(spark, extracts_dir)["customer"].where(registry.is_registered())
+    existing = read_extracts(spark, extracts_dir, existing_before)["customer"].where(registry.is_registered())
+    return insert_missing(incoming, existing, ["branch_code", "customer_id"])
+
+
+SURROGATE_KEYS_SQL = CLEAN_ROWS_SQL + """
+SELECT c.branch_code, c.customer_id, CAST(1000 + row_number() OVER (ORDER BY r.branch_key, c.customer_id) AS BIGINT) AS customer_key
+FROM c_customer c JOIN reg r USING (branch_code)
+"""
+
+INSERT_MISSING_KEYS_SQL = """
+WITH reg AS (SELECT branch_code FROM branch_site),
+inc AS (SELECT * FROM shop_customer WHERE branch_code IN (SELECT branch_code FROM reg)),
+firsts AS (SELECT * EXCLUDE (rn) FROM (SELECT i.*, row_number() OVER (PARTITION BY branch_code, customer_id
+    ORDER BY modifieddate, customer_name NULLS FIRST, rowguid) AS rn FROM inc i) WHERE rn = 1)
+SELECT branch_code, customer_id, customer_name, rowguid, modifieddate FROM firsts f
+WHERE NOT EXISTS (SELECT 1 FROM inc e WHERE e.modifieddate < TIMESTAMPTZ '2025-07-01 00:00:00+00'
+    AND e.branch_code = f.branch_code AND e.customer_id = f.customer_id)
+"""

@@ -14,7 +14,7 @@ from shopvault.operators import warehouse as W
 from shopvault.operators.changes import upsert_dimension
 from shopvault.operators.cleaning import clean_tables
 from shopvault.plans.incremental import SNAPSHOT_BEFORE
-from shopvault.plans.ingest import CLEAN_ROWS_SQL
+from shopvault.plans.ingest import CLEAN_ROWS_SQL, clean_rows_ctes
 from shopvault.plans.load import build_warehouse, clean_rows, read_fact_view
 from shopvault.sources.extracts import BranchRegistry, read_extracts
 
@@ -232,3 +232,30 @@ SELECT f.branch_code, f.sale_item_id, f.sale_id, f.product_id, f.quantity, p.lis
     CAST(round(f.quantity * p.list_price, 2) AS DECIMAL(14,2)) AS line_amount
 FROM firsts f JOIN c_product p ON p.branch_code = f.branch_code AND p.product_id = f.product_id
 """
+
+UPSERT_DIMENSION_SCD1_SQL = "WITH " + clean_rows_ctes("o_", as_of=SNAPSHOT_BEFORE) + ",\n" + clean_rows_ctes("") + """,
+dim AS (SELECT row_number() OVER (ORDER BY r.branch_key, p.product_id) AS product_key, r.branch_key, p.product_id, p.product_name, p.list_price
+    FROM o_c_product p JOIN o_reg r USING (branch_code)),
+inc AS (SELECT r.branch_key, p.product_id, p.product_name, p.list_price FROM c_product p JOIN reg r USING (branch_code)),
+j AS (SELECT d.product_key, coalesce(d.branch_key, i.branch_key) AS branch_key, coalesce(d.product_id, i.product_id) AS product_id,
+        CASE WHEN i.product_id IS NOT NULL THEN i.product_name ELSE d.product_name END AS product_name,
+        CASE WHEN i.product_id IS NOT NULL THEN i.list_price ELSE d.list_price END AS list_price,
+        CASE WHEN d.product_key IS NULL THEN 'inserted'
+             WHEN i.product_id IS NOT NULL AND (d.product_name IS DISTINCT FROM i.product_name OR d.list_price IS DISTINCT FROM i.list_price) THEN 'updated'
+             ELSE 'unchanged' END AS action
+    FROM dim d FULL JOIN inc i ON d.branch_key = i.branch_key AND d.product_id = i.product_id)
+SELECT CAST(coalesce(product_key, (SELECT max(product_key) FROM dim) + row_number() OVER (PARTITION BY product_key IS NULL ORDER BY branch_key, product_id)) AS BIGINT)
+    AS product_key, branch_key, product_id, product_name, list_price, action FROM j
+"""
+
+CATEGORY_WEEKLY_REVENUE_SQL = CLEAN_ROWS_SQL + """,
+facts AS (SELECT i.branch_code, i.sale_id, i.product_id, i.quantity, i.line_amount, s.sale_date
+    FROM c_sale_item i JOIN c_sale s ON s.branch_code = i.branch_code AND s.sale_id = i.sale_id),
+linked AS (SELECT f.*, l.category_id, k.category_name FROM facts f
+    LEFT JOIN c_product_category l ON l.branch_code = f.branch_code AND l.product_id = f.product_id
+    LEFT JOIN c_category k ON k.branch_code = l.branch_code AND k.category_id = l.category_id)
+SELECT branch_code, category_id, CAST(isoyear(sale_date) AS INTEGER) AS iso_year, CAST(week(sale_date) AS INTEGER) AS iso_week,
+    min(category_name) AS category_name, CAST(sum(line_amount) AS DECIMAL(18,2)) AS revenue, CAST(sum(quantity) AS DECIMAL(18,3)) AS qty,
+    count(DISTINCT sale_id) AS orders
+FROM linked GROUP BY branch_code, category_id, isoyear(sale_date), week(sale_date)
+"""

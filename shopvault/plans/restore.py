@@ -725,3 +725,17 @@ SELECT product_name, list_price, source_id, tid IS NOT NULL AS matched,
         + row_number() OVER (PARTITION BY tid IS NULL ORDER BY source_id)) AS BIGINT) AS target_id
 FROM j
 """)
+
+RESTORE_CATEGORIES_SQL = _restore_sql(""",
+cats AS (SELECT k.category_id, k.category_name FROM c_category k WHERE k.branch_code = 'west'
+    AND k.category_id IN (SELECT category_id FROM c_product_category WHERE branch_code = 'west')),
+tgt AS (SELECT category_id, category_name FROM c_category WHERE branch_code = 'north'),
+flagged AS (SELECT c.*, (SELECT min(t.category_id) FROM tgt t WHERE t.category_name = c.category_name) AS reuse FROM cats c),
+fresh AS (SELECT category_id FROM flagged WHERE reuse IS NULL),
+m AS (SELECT greatest((SELECT max(category_id) FROM fresh), coalesce((SELECT max(category_id) FROM tgt), 0)) AS m),
+moved AS (SELECT category_id, (SELECT m FROM m) + row_number() OVER (ORDER BY category_id) AS new_id FROM fresh
+    WHERE category_id IN (SELECT category_id FROM tgt))
+SELECT f.category_id, f.category_name, f.reuse IS NOT NULL AS reused,
+    CAST(coalesce(f.reuse, mv.new_id, f.category_id) AS BIGINT) AS target_id
+FROM flagged f LEFT JOIN moved mv ON mv.category_id = f.category_id AND f.reuse IS NULL
+""")

@@ -26,6 +26,7 @@ from shopvault.operators.cleaning import clean_tables
 from shopvault.plans.incremental import load_incremental
 from shopvault.plans.load import load_initial
 from shopvault.sources.extracts import BranchRegistry, extract_path, read_extract
+from shopvault.session import new_work_dir
 from shopvault.sources.store import TableStore
 
 STREAMED = ["sale", "sale_item"]
@@ -79,13 +80,28 @@ class FactStreamLoader:
     def __init__(self, wh: TableStore, landing: TableStore, static: dict[str, DataFrame], registry: BranchRegistry):
         self.wh, self.landing, self.static, self.registry = wh, landing, static, registry
 
-    def clean(self) -> dict[str, DataFrame]:
-        tables = {**self.static, **{t: landed(self.landing, t) for t in STREAMED}}
-        return clean_tables(tables, self.registry)
+    def clean(self, batch: DataFrame | None = None) -> dict[str, DataFrame]:
+        """Clean rows of the landed tables; with ``batch`` only the sales and lines it can affect.
+
+        A line can only become clean when its own row or its header arrives, so a
+        batch restricts the work to every version of the sales it touches and of
+        the lines of those sales (and of the lines it delivers).
+        """
+        sales, lines = landed(self.landing, "sale"), landed(self.landing, "sale_item")
+        if batch is not None:
+            touched = batch.select("branch_code", "sale_id").distinct()
+            sales = sales.join(touched, ["branch_code", "sale_id"], "left_semi")
+            line_keys = lines.join(touched, ["branch_code", "sale_id"], "left_semi").select("branch_code", "sale_item_id").unionByName(
+                batch.where(F.col("kind") == "sale_item").select("branch_code", "sale_item_id")
+            ).distinct()
+            lines = lines.join(line_keys, ["branch_code", "sale_item_id"], "left_semi")
+        return clean_tables({**self.static, "sale": sales, "sale_item": lines}, self.registry)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         land_batch(self.landing, batch, batch_id)
-        load_incremental(self.wh, self.clean(), self.registry, match="line", steps=["dim_date", "fact_sale_item"])
+        scratch = TableStore(self.wh.spark, new_work_dir(self.wh.spark, f"stream-batch-{batch_id}"), new=True)
+        scratch.create("batch", batch)
+        load_incremental(self.wh, self.clean(scratch.read("batch")), self.registry, match="line", steps=["dim_date", "fact_sale_item"])
 
 
 def prepare_warehouse(spark: SparkSession, extracts_dir: str, wh: TableStore) -> tuple[dict[str, DataFrame], BranchRegistry]:
