@@ -40,18 +40,21 @@ def _wide_columns() -> list[tuple[str, str]]:
     return list(cols.items())
 
 
-def sale_stream(spark: SparkSession, extracts_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Headers and lines as one stream of wide rows with a ``kind`` column."""
+def sale_stream(spark: SparkSession, extracts_dir: str, max_files_per_trigger: int = 1, table_dirs: dict[str, str] | None = None) -> DataFrame:
+    """Headers and lines as one stream of wide rows with a ``kind`` column.
+
+    By default each table streams the ``shop_<table>.parquet`` files of ``extracts_dir``;
+    ``table_dirs`` instead names one folder per table whose new files arrive over time.
+    """
     wide = _wide_columns()
     parts = []
     for t in STREAMED:
         schema = schemas.extract_schema(t)
-        src = (
-            spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .option("pathGlobFilter", extract_path(extracts_dir, t).rsplit("/", 1)[1])
-            .parquet(extracts_dir)
-        )
+        reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+        if table_dirs and t in table_dirs:
+            src = reader.parquet(table_dirs[t])
+        else:
+            src = reader.option("pathGlobFilter", extract_path(extracts_dir, t).rsplit("/", 1)[1]).parquet(extracts_dir)
         names = set(schema.fieldNames())
         parts.append(src.select(F.lit(t).alias("kind"), *[(F.col(c) if c in names else F.lit(None).cast(d)).alias(c) for c, d in wide]))
     return parts[0].unionByName(parts[1])
@@ -113,7 +116,7 @@ def prepare_warehouse(spark: SparkSession, extracts_dir: str, wh: TableStore) ->
     return static, registry
 
 
-def run_fact_stream(spark: SparkSession, extracts_dir: str, wh: TableStore, landing: TableStore, checkpoint: str) -> None:
+def run_fact_stream(spark: SparkSession, extracts_dir: str, wh: TableStore, landing: TableStore, checkpoint: str, table_dirs: dict[str, str] | None = None) -> None:
     """Consume all available header and line files into ``wh`` and stop (resumable from ``checkpoint``)."""
     if not wh.exists("fact_sale_item"):
         static, registry = prepare_warehouse(spark, extracts_dir, wh)
@@ -121,7 +124,7 @@ def run_fact_stream(spark: SparkSession, extracts_dir: str, wh: TableStore, land
         registry = BranchRegistry.read(spark, extracts_dir)
         static = {t: read_extract(spark, extracts_dir, t) for t in ["category", "customer", "product", "product_category"]}
     loader = FactStreamLoader(wh, landing, static, registry)
-    query = sale_stream(spark, extracts_dir).writeStream.foreachBatch(loader).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query = sale_stream(spark, extracts_dir, table_dirs=table_dirs).writeStream.foreachBatch(loader).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 
 
@@ -180,9 +183,11 @@ def weekly_stream_measures(lines: DataFrame, approx: bool) -> DataFrame:
     return per_sale.groupBy("branch_code", "iso_year", "iso_week").agg(*aggs)
 
 
-def run_weekly_stream(spark: SparkSession, extracts_dir: str, weekly: TableStore, landing: TableStore, checkpoint: str, approx: bool = False) -> None:
+def run_weekly_stream(
+    spark: SparkSession, extracts_dir: str, weekly: TableStore, landing: TableStore, checkpoint: str, approx: bool = False, table_dirs: dict[str, str] | None = None
+) -> None:
     registry = BranchRegistry.read(spark, extracts_dir)
     static = {t: read_extract(spark, extracts_dir, t) for t in ["category", "customer", "product", "product_category"]}
     loader = WeeklyStreamLoader(weekly, landing, static, registry, approx)
-    query = sale_stream(spark, extracts_dir).writeStream.foreachBatch(loader).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query = sale_stream(spark, extracts_dir, table_dirs=table_dirs).writeStream.foreachBatch(loader).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
