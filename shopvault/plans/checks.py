@@ -97,16 +97,6 @@ def reset_branch(db: TableStore, branch_code: str) -> dict[str, tuple[int, int]]
     return out
 
 
-def reset_branch_tables(spark: SparkSession, extracts_dir: str, branch_code: str = "west") -> DataFrame:
-    """Copy the six extracts into a new branch-table folder, then empty one branch's rows in all six."""
-    db = TableStore(spark, new_work_dir(spark, "branchdb"), new=True)
-    with db.transaction():
-        for t, df in read_extracts(spark, extracts_dir).items():
-            db.create(schemas.EXTRACT_NAMES[t], df)
-    res = reset_branch(db, branch_code)
-    return spark.createDataFrame([(n, b, a) for n, (b, a) in res.items()], RESET_SCHEMA)
-
-
 def delete_rows_with_cascade(spark: SparkSession, extracts_dir: str, price_at_least: str = DELETE_PRICE_AT_LEAST) -> DataFrame:
     """Delete products priced at or above a threshold: blocked while facts use them, cascading to the bridge."""
     wh, _ = build_warehouse(spark, extracts_dir)
