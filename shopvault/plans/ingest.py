@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopvault import schemas
-from shopvault.operators.cleaning import classify, registered_latest
+from shopvault.functions.audit import stamp_audit_columns
+from shopvault.functions.keys import assign_surrogate_keys
+from shopvault.operators.cleaning import classify, clean_tables, registered_latest
+from shopvault.operators.keys import insert_missing
 from shopvault.operators.quality import check_unique
 from shopvault.session import new_work_dir
 from shopvault.sources.extracts import BranchRegistry, read_extracts
@@ -164,9 +167,6 @@ INGEST_COUNTS_SQL = CLEAN_ROWS_SQL + "".join(
 
 def surrogate_keys(spark: SparkSession, extracts_dir: str, after: int = 1000) -> DataFrame:
     """Keys for clean customers after ``after``, in branch registration order then id."""
-    from shopvault.functions.keys import assign_surrogate_keys
-    from shopvault.operators.cleaning import clean_tables
-
     registry = BranchRegistry.read(spark, extracts_dir)
     extracts = read_extracts(spark, extracts_dir)
     customers = clean_tables({"customer": extracts["customer"]}, registry)["customer"]
@@ -180,8 +180,6 @@ def audit_column_stamp(spark: SparkSession, extracts_dir: str, run_at: str = "20
 
     The stamped rows are written once, so reading the result again returns the same ids.
     """
-    from shopvault.functions.audit import stamp_audit_columns
-
     rows = read_extracts(spark, extracts_dir)["category"]
     store = TableStore(spark, new_work_dir(spark, "stamped"), new=True)
     store.create("category", stamp_audit_columns(rows, run_at).select("branch_code", "category_id", "category_name", "rowguid", "modifieddate"))
@@ -190,8 +188,6 @@ def audit_column_stamp(spark: SparkSession, extracts_dir: str, run_at: str = "20
 
 def insert_missing_keys(spark: SparkSession, extracts_dir: str, existing_before: str = "2025-07-01T00:00:00Z") -> DataFrame:
     """Customers of registered branches absent from the table as it stood before a moment; first version of each."""
-    from shopvault.operators.keys import insert_missing
-
     registry = BranchRegistry.read(spark, extracts_dir)
     incoming = read_extracts(spark, extracts_dir)["customer"].where(registry.is_registered())
     existing = read_extracts(spark, extracts_dir, existing_before)["customer"].where(registry.is_registered())

@@ -101,6 +101,11 @@ def _lazy_clean(spark: SparkSession, extracts_dir: str, tables: list[str], as_of
     return registry, clean_tables(extracts, registry)
 
 
+def clean_sales(spark: SparkSession, extracts_dir: str, as_of=None) -> DataFrame:
+    """Clean sale headers of all registered branches (a lazy plan)."""
+    return _lazy_clean(spark, extracts_dir, ["customer", "sale"], as_of)[1]["sale"]
+
+
 def sale_date_bounds(spark: SparkSession, extracts_dir: str, as_of=None) -> DataFrame:
     """Earliest and latest clean sale date over all registered branches."""
     _, clean = _lazy_clean(spark, extracts_dir, ["customer", "sale"], as_of)

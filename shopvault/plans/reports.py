@@ -15,7 +15,9 @@ from shopvault.operators.changes import upsert_dimension
 from shopvault.operators.cleaning import clean_tables
 from shopvault.plans.incremental import SNAPSHOT_BEFORE
 from shopvault.plans.ingest import CLEAN_ROWS_SQL, clean_rows_ctes
-from shopvault.plans.load import build_warehouse, clean_rows, read_fact_view
+from shopvault.plans.load import build_warehouse, clean_rows, load_initial, read_fact_view
+from shopvault.session import new_work_dir
+from shopvault.sources.store import TableStore
 from shopvault.sources.extracts import BranchRegistry, read_extracts
 
 # Accuracy asked of approximate distinct counts (relative standard deviation of HyperLogLog++).
@@ -131,10 +133,6 @@ def weekly_report_by_header(spark: SparkSession, extracts_dir: str) -> DataFrame
     """
     registry = BranchRegistry.read(spark, extracts_dir)
     clean = clean_rows(spark, extracts_dir, registry)
-    from shopvault.plans.load import load_initial
-    from shopvault.session import new_work_dir
-    from shopvault.sources.store import TableStore
-
     wh = TableStore(spark, new_work_dir(spark, "warehouse"), new=True)
     load_initial(wh, clean, registry)
     facts = read_fact_view(wh, registry).join(clean["sale"].select("branch_code", "sale_id", "total_amount"), ["branch_code", "sale_id"])

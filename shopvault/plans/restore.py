@@ -30,7 +30,9 @@ from shopvault.functions.audit import stamp_audit_columns
 from shopvault.functions.calendar import as_date
 from shopvault.operators import restore as R
 from shopvault.operators import warehouse as W
-from shopvault.plans.load import build_warehouse, clean_rows, read_fact_view
+from shopvault.operators.quality import table_row_counts
+from shopvault.plans.ingest import CLEAN_ROWS_SQL
+from shopvault.plans.load import build_warehouse, clean_rows, load_initial
 from shopvault.session import new_work_dir
 from shopvault.sources.extracts import BranchRegistry
 from shopvault.sources.store import TableStore
@@ -396,7 +398,15 @@ def restore_by_name(
     scope, keys = _scope(wh, registry, [source_branch], start, end, require_facts=False)
     init_branch_db(db)
     target = {t: db.read(t).where(F.col("branch_code") == target_branch).drop("branch_code") for t in TABLES}
+    # Materialise the scope and the natural-key matches once: every output below reads them.
+    scratch = TableStore(spark, new_work_dir(spark, "restore-by-name"), new=True)
+    scratch.create("scope", scope.select("branch_key", "sale_id", "sale_item_id", "sale_date", "customer_key", "product_key", "quantity", "unit_price", "line_amount"))
+    scope = scratch.read("scope")
     dims, incoming, matches = _merge_entities(wh, registry, scope, keys, target)
+    with scratch.transaction():
+        for t, m in matches.items():
+            scratch.create(f"match_{t}", m)
+    matches = {t: scratch.read(f"match_{t}") for t in matches}
     out = []
     for t in ["customer", "product", "category"]:
         m = matches[t]
@@ -450,7 +460,6 @@ def restore_by_name(
     for o in out[1:]:
         outcomes = outcomes.unionByName(o)
 
-    scratch = TableStore(spark, new_work_dir(spark, "restore-outcomes"), new=True)
     with scratch.transaction():
         scratch.create("outcomes", outcomes)
         scratch.create("links", link_rows.where(F.col("outcome") == "inserted"))
@@ -511,8 +520,6 @@ def restore_branch_repeatable(spark: SparkSession, extracts_dir: str, branch=RES
     target_from_clean(spark, extracts_dir, target_branch, db)
 
     def sizes():
-        from shopvault.operators.quality import table_row_counts
-
         return {r["table_name"]: int(r["row_count"]) for r in table_row_counts({t: db.read(t).where(F.col("branch_code") == target_branch) for t in TABLES}).collect()}
 
     before = sizes()
@@ -658,8 +665,6 @@ def round_trip_diff(source: dict[str, DataFrame], restored: dict[str, DataFrame]
 
 def restore_round_trip_diff(spark: SparkSession, extracts_dir: str, branch=RESTORE_BRANCH) -> DataFrame:
     """Restore a branch over its whole clean sale span into an empty target and measure the losses per table."""
-    from shopvault.plans.load import load_initial
-
     registry = BranchRegistry.read(spark, extracts_dir)
     clean = clean_rows(spark, extracts_dir, registry)
     wh = TableStore(spark, new_work_dir(spark, "warehouse"), new=True)
@@ -675,8 +680,6 @@ def restore_round_trip_diff(spark: SparkSession, extracts_dir: str, branch=RESTO
 # ---- reference SQL (DuckDB) for the example restore of west, 2024-01-01..2024-03-31 ----
 
 def _restore_sql(select: str) -> str:
-    from shopvault.plans.ingest import CLEAN_ROWS_SQL
-
     return CLEAN_ROWS_SQL + """,
 dc AS (SELECT row_number() OVER (ORDER BY r.branch_key, c.customer_id) AS customer_key, c.branch_code, c.customer_id FROM c_customer c JOIN reg r USING (branch_code)),
 dp AS (SELECT row_number() OVER (ORDER BY r.branch_key, p.product_id) AS product_key, p.branch_code, p.product_id FROM c_product p JOIN reg r USING (branch_code)),
