@@ -424,6 +424,8 @@ def restore_by_name(
         "target_product_id",
         "target_category_id",
     )
+    scratch.create("link_rows", link_rows)
+    link_rows = scratch.read("link_rows")
     out.append(link_rows.drop("target_product_id", "target_category_id"))
 
     cust_map = (
@@ -446,6 +448,10 @@ def restore_by_name(
         heads = heads.withColumn("_matched", F.lit(None).cast("bigint"))
         lines = lines.withColumn("_matched", F.lit(None).cast("bigint"))
     heads, lines = R.merge_sales(heads, lines, sale_top, item_top)
+    with scratch.transaction():
+        scratch.create("heads", heads)
+        scratch.create("lines", lines)
+    heads, lines = scratch.read("heads"), scratch.read("lines")
     out.append(heads.select(
         F.lit("sale").alias("table_name"), F.col("sale_id").alias("source_id"), F.lit(None).cast("bigint").alias("source_ref"),
         F.col("new_sale_id").alias("target_id"),
@@ -460,12 +466,7 @@ def restore_by_name(
     for o in out[1:]:
         outcomes = outcomes.unionByName(o)
 
-    with scratch.transaction():
-        scratch.create("outcomes", outcomes)
-        scratch.create("links", link_rows.where(F.col("outcome") == "inserted"))
-        scratch.create("heads", heads)
-        scratch.create("lines", lines)
-    heads, lines = scratch.read("heads"), scratch.read("lines")
+    scratch.create("outcomes", outcomes)
     outcomes = scratch.read("outcomes")
     tag = F.lit(target_branch).alias("branch_code")
 
@@ -476,7 +477,9 @@ def restore_by_name(
         "customer": inserted("customer").join(matches["customer"].select("source_id", "customer_name"), "source_id").select(tag, F.col("target_id").alias("customer_id"), "customer_name"),
         "product": inserted("product").join(matches["product"].select("source_id", "product_name", "list_price"), "source_id").select(tag, F.col("target_id").alias("product_id"), "product_name", "list_price"),
         "category": inserted("category").join(matches["category"].select("source_id", "category_name"), "source_id").select(tag, F.col("target_id").alias("category_id"), "category_name"),
-        "product_category": scratch.read("links").select(tag, F.col("target_product_id").alias("product_id"), F.col("target_category_id").alias("category_id")),
+        "product_category": link_rows.where(F.col("outcome") == "inserted").select(
+            tag, F.col("target_product_id").alias("product_id"), F.col("target_category_id").alias("category_id")
+        ),
         "sale": heads.where(F.col("_matched").isNull() & F.col("new_sale_id").isNotNull()).select(
             tag, F.col("new_sale_id").alias("sale_id"), F.col("target_customer_id").alias("customer_id"), "sale_date", "total_amount"
         ),
