@@ -42,6 +42,16 @@ def week_end(d: str | Column) -> Column:
     return F.date_add(week_start(d), 6)
 
 
+def utc_date(ts: str | Column, session_time_zone: str) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone is.
+
+    ``to_date`` on a timestamp uses the session zone; the wall-clock time in that zone
+    is converted back to UTC before taking the date.
+    """
+    wall = _col(ts).cast("timestamp_ntz")
+    return F.to_date(F.convert_timezone(F.lit(session_time_zone), F.lit("UTC"), wall))
+
+
 def as_date(value) -> dt.date | None:
     if value is None or isinstance(value, dt.date):
         return value

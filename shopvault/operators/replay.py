@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopvault import schemas
+from shopvault.functions.calendar import utc_date
 from shopvault.operators.cleaning import latest_versions
 from shopvault.sources.extracts import BranchRegistry
 
@@ -44,7 +45,8 @@ def _valid(table: str, df: DataFrame) -> Column:
 def clean_intervals(table: str, extract: DataFrame, registry: BranchRegistry) -> DataFrame:
     """Spans ``[from_day, to_day)`` (``to_day`` null = still current) in which a key's row passes the value rules."""
     keys = ["branch_code", *schemas.BRANCH_KEYS[table]]
-    rows = extract.where(registry.is_registered()).withColumn("_day", F.to_date("modifieddate"))
+    zone = extract.sparkSession.conf.get("spark.sql.session.timeZone")
+    rows = extract.where(registry.is_registered()).withColumn("_day", utc_date("modifieddate", zone))
     per_day = latest_versions(rows, [*keys, "_day"])
     nxt = Window.partitionBy(*keys).orderBy("_day")
     spans = per_day.withColumns({"_valid": _valid(table, per_day.drop("_day")), "to_day": F.lead("_day").over(nxt)})
