@@ -203,9 +203,16 @@ def upsert_dimension_scd1(spark: SparkSession, extracts_dir: str, snapshot_befor
     """Type 1 merge of current clean products into a snapshot's product dimension."""
     registry, old = _clean(spark, extracts_dir, ["product"], snapshot_before)
     _, new = _clean(spark, extracts_dir, ["product"])
-    dim = W.build_dimension("dim_product", old["product"], registry)
+    store = TableStore(spark, new_work_dir(spark, "warehouse"), new=True)
+    store.create("dim_product", W.build_dimension("dim_product", old["product"], registry))
     incoming = W.dimension_rows("product", new["product"], registry)
-    return upsert_dimension(dim, incoming, ["branch_key", "product_id"], ["product_name", "list_price"], "product_key")
+    merged = upsert_dimension(store.read("dim_product"), incoming, ["branch_key", "product_id"], ["product_name", "list_price"], "product_key")
+    # The merge result is written once; the dimension's next version is the merge without
+    # its action column, so every existing surrogate key survives unchanged.
+    store.create("dim_product_merge", merged)
+    merged = store.read("dim_product_merge")
+    store.replace("dim_product", merged.drop("action"))
+    return merged
 
 
 
