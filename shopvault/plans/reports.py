@@ -264,3 +264,24 @@ SELECT branch_code, category_id, CAST(isoyear(sale_date) AS INTEGER) AS iso_year
     count(DISTINCT sale_id) AS orders
 FROM linked GROUP BY branch_code, category_id, isoyear(sale_date), week(sale_date)
 """
+
+
+def _weekly_ctes(p: str) -> str:
+    return f""",
+{p}facts AS (SELECT i.branch_code, i.sale_id, i.quantity, i.line_amount, s.sale_date, s.customer_id
+    FROM {p}c_sale_item i JOIN {p}c_sale s ON s.branch_code = i.branch_code AND s.sale_id = i.sale_id),
+{p}w AS (SELECT branch_code, CAST(isoyear(sale_date) AS INTEGER) AS iso_year, CAST(week(sale_date) AS INTEGER) AS iso_week,
+    CAST(sum(line_amount * 100) AS HUGEINT) AS cents, CAST(sum(quantity * 1000) AS HUGEINT) AS millis,
+    count(DISTINCT sale_id) AS n, count(DISTINCT customer_id) AS customers FROM {p}facts GROUP BY ALL),
+{p}weekly AS (SELECT branch_code, iso_year, iso_week, CAST(cents / 100 AS DECIMAL(16,2)) AS revenue_total,
+    CAST(millis / 1000 AS DECIMAL(16,3)) AS items_qty_total, n, customers,
+    (2 * cents + n) // (2 * n) AS avg_check_cents, (2 * millis + n) // (2 * n) AS avg_items_millis FROM {p}w)"""
+
+
+LATE_ROWS_AFFECTED_WEEKS_SQL = "WITH " + clean_rows_ctes("o_", as_of=SNAPSHOT_BEFORE) + ",\n" + clean_rows_ctes("") + _weekly_ctes("o_") + _weekly_ctes("") + """
+SELECT coalesce(a.branch_code, b.branch_code) AS branch_code, coalesce(a.iso_year, b.iso_year) AS iso_year, coalesce(a.iso_week, b.iso_week) AS iso_week,
+    b.revenue_total AS revenue_before, a.revenue_total AS revenue_after
+FROM o_weekly b FULL JOIN weekly a ON a.branch_code = b.branch_code AND a.iso_year = b.iso_year AND a.iso_week = b.iso_week
+WHERE a.branch_code IS NULL OR b.branch_code IS NULL OR a.revenue_total <> b.revenue_total OR a.items_qty_total <> b.items_qty_total
+    OR a.n <> b.n OR a.customers <> b.customers OR a.avg_check_cents <> b.avg_check_cents OR a.avg_items_millis <> b.avg_items_millis
+"""

@@ -745,3 +745,43 @@ SELECT f.category_id, f.category_name, f.reuse IS NOT NULL AS reused,
     CAST(coalesce(f.reuse, mv.new_id, f.category_id) AS BIGINT) AS target_id
 FROM flagged f LEFT JOIN moved mv ON mv.category_id = f.category_id AND f.reuse IS NULL
 """)
+
+_LONG_SQL = """,
+r_customer AS (SELECT customer_id, customer_name FROM c_customer WHERE branch_code = '{b}' AND customer_id IN (SELECT customer_id FROM scope)),
+r_product AS (SELECT product_id, product_name, list_price FROM c_product WHERE branch_code = '{b}' AND product_id IN (SELECT product_id FROM scope)),
+r_category AS (SELECT category_id, category_name FROM c_category WHERE branch_code = '{b}'
+    AND category_id IN (SELECT category_id FROM c_product_category WHERE branch_code = '{b}')),
+r_link AS (SELECT DISTINCT product_id, category_id FROM c_product_category WHERE branch_code = '{b}' AND product_id IN (SELECT product_id FROM r_product)),
+r_sale AS (SELECT sale_id, customer_id, sale_date, CAST(sum(line_amount) AS DECIMAL(14,2)) AS total_amount FROM scope GROUP BY ALL)
+"""
+
+RESTORE_BRANCH_KEEP_IDS_SQL = _restore_sql(_LONG_SQL.format(b="west") + """
+SELECT 'customer' AS table_name, customer_id AS row_id, CAST(NULL AS BIGINT) AS ref_id, CAST(NULL AS BIGINT) AS ref2_id, customer_name AS name,
+    CAST(NULL AS DATE) AS day, CAST(NULL AS DECIMAL(14,2)) AS amount, CAST(NULL AS DECIMAL(12,3)) AS quantity, CAST(NULL AS DECIMAL(12,2)) AS price FROM r_customer
+UNION ALL SELECT 'product', product_id, NULL, NULL, product_name, NULL, NULL, NULL, list_price FROM r_product
+UNION ALL SELECT 'category', category_id, NULL, NULL, category_name, NULL, NULL, NULL, NULL FROM r_category
+UNION ALL SELECT 'product_category', product_id, category_id, NULL, NULL, NULL, NULL, NULL, NULL FROM r_link
+UNION ALL SELECT 'sale', sale_id, customer_id, NULL, NULL, sale_date, total_amount, NULL, NULL FROM r_sale
+UNION ALL SELECT 'sale_item', sale_item_id, sale_id, product_id, NULL, NULL, line_amount, quantity, unit_price FROM scope
+""")
+
+RESTORE_LOG_ENTRY_SQL = _restore_sql(_LONG_SQL.format(b="west") + """
+SELECT CAST((SELECT max(id) FROM restore_log) + 1 AS BIGINT) AS id, 'west' AS branch_code, DATE '2024-01-01' AS start_date, DATE '2024-03-31' AS end_date,
+    CAST((SELECT count(*) FROM r_customer) AS INTEGER) AS customers_inserted, CAST((SELECT count(*) FROM r_product) AS INTEGER) AS products_inserted,
+    CAST((SELECT count(*) FROM r_category) AS INTEGER) AS categories_inserted, CAST((SELECT count(*) FROM r_sale) AS INTEGER) AS sales_inserted,
+    CAST((SELECT count(*) FROM scope) AS INTEGER) AS sale_items_inserted, TIMESTAMPTZ '2026-01-15 00:00:00+00' AS run_at
+""")
+
+RESTORE_ALL_BRANCHES_SQL = _restore_sql(""",
+s AS (SELECT * FROM facts WHERE sale_date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'),
+rb AS (SELECT DISTINCT branch_code FROM s),
+rp AS (SELECT DISTINCT branch_code, product_id FROM s)
+SELECT branch_code, 'customer' AS table_name, count(DISTINCT customer_id) AS rows_restored FROM s GROUP BY branch_code
+UNION ALL SELECT branch_code, 'product', count(*) FROM rp GROUP BY branch_code
+UNION ALL SELECT k.branch_code, 'category', count(*) FROM c_category k WHERE k.branch_code IN (SELECT branch_code FROM rb)
+    AND EXISTS (SELECT 1 FROM c_product_category l WHERE l.branch_code = k.branch_code AND l.category_id = k.category_id) GROUP BY k.branch_code
+UNION ALL SELECT rb.branch_code, 'product_category', (SELECT count(*) FROM c_product_category l JOIN rp ON rp.branch_code = l.branch_code AND rp.product_id = l.product_id
+    WHERE l.branch_code = rb.branch_code) FROM rb
+UNION ALL SELECT branch_code, 'sale', count(DISTINCT sale_id) FROM s GROUP BY branch_code
+UNION ALL SELECT branch_code, 'sale_item', count(*) FROM s GROUP BY branch_code
+""")
