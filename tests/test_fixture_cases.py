@@ -146,3 +146,35 @@ def test_duplicate_natural_key_fails_the_job(spark):
     df = spark.createDataFrame([(1, 1), (1, 1), (1, 2)], "b long, x long")
     with pytest.raises(Exception):
         assign_surrogate_keys(df, ["b", "x"], "k").collect()
+
+
+def test_ingest_quarantines_with_reasons_and_cascades(spark, workdir):
+    """Dirty rows made up for the test: a negative price, a zero quantity, an orphan and an unregistered branch."""
+    from shopvault.plans.ingest import clean_table, ingest, quarantine_table
+    from shopvault.sources.extracts import BranchRegistry
+
+    registry = BranchRegistry({"west": 1})
+    t1, t2 = T0, dt.datetime(2025, 2, 1)
+    data = {
+        "category": [("west", 1, "Books", "k1", t1)],
+        "customer": [("west", 1, "Ann", "c1", t1), ("west", 1, "Ann", "c1", t1), ("west", 2, None, "c2", t1), ("lab", 1, "Test", "c9", t1)],
+        "product": [("west", 1, "Pen", D("1.00"), "p1", t1), ("west", 2, "Cup", D("2.00"), "p2", t1), ("west", 2, "Cup", D("-2.00"), "p2", t2)],
+        "product_category": [("west", 1, 1, "l1", t1), ("west", 2, 1, "l2", t1)],
+        "sale": [("west", 1, 1, dt.date(2025, 1, 2), D("3.00"), "s1", t1), ("west", 2, 2, dt.date(2025, 1, 3), D("1.00"), "s2", t1)],
+        "sale_item": [("west", 1, 1, 1, D("1.000"), D("1.00"), D("1.00"), "i1", t1), ("west", 2, 1, 2, D("1.000"), D("2.00"), D("2.00"), "i2", t1),
+                      ("west", 3, 1, 1, D("0.000"), D("1.00"), D("0.00"), "i3", t1), ("west", 4, 2, 1, D("1.000"), D("1.00"), D("1.00"), "i4", t1)],
+    }
+    extracts = {t: spark.createDataFrame(rows, schemas.extract_schema(t)) for t, rows in data.items()}
+    store = TableStore(spark, f"{workdir}/ingest", new=True)
+    report = {r[0]: r[1:] for r in ingest(extracts, registry, store)}
+    for read, dropped, rejected, clean in report.values():
+        assert read == dropped + rejected + clean
+    assert report["customer"] == (4, 2, 1, 1)
+    assert report["product"] == (3, 1, 1, 1)
+    reasons = {t: sorted(r.reject_reason for r in quarantine_table(store, t).collect()) for t in data}
+    assert reasons["customer"] == ["null customer_name"]
+    assert reasons["product"] == ["negative list_price"]
+    assert reasons["product_category"] == ["missing product"]
+    assert reasons["sale"] == ["missing customer"]
+    assert reasons["sale_item"] == ["missing product", "missing sale", "non-positive quantity"]
+    assert [r.sale_item_id for r in clean_table(store, "sale_item").collect()] == [1]
