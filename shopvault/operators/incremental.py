@@ -20,6 +20,26 @@ from shopvault.operators import warehouse as W
 from shopvault.sources.extracts import BranchRegistry
 
 
+# Largest set of incoming keys that is broadcast to filter an existing table map-side.
+BROADCAST_KEYS_LIMIT = 2_000_000
+
+
+def absent_from(incoming: DataFrame, existing: DataFrame, keys: list[str], limit: int = BROADCAST_KEYS_LIMIT) -> DataFrame:
+    """Incoming rows whose ``keys`` do not occur in ``existing``.
+
+    A daily delta or a micro-batch is far smaller than the table it is checked
+    against. When the incoming key set is small (counted, at most ``limit`` keys), it
+    is broadcast to filter ``existing`` where it is stored, so the large table is
+    scanned but never shuffled, and only the few matching keys meet the incoming rows.
+    A larger key set falls back to a shuffled anti-join.
+    """
+    candidates = incoming.select(*keys).distinct()
+    if candidates.limit(limit + 1).count() <= limit:
+        hits = existing.select(*keys).join(F.broadcast(candidates), keys, "left_semi")
+        return incoming.join(hits, keys, "left_anti")
+    return incoming.join(existing.select(*keys), keys, "left_anti")
+
+
 def new_branches(registry: BranchRegistry, spark: SparkSession, dim_branch: DataFrame) -> DataFrame:
     """Registered branches absent from the branch dimension, keyed by their registration order."""
     return registry.dim_branch(spark).join(F.broadcast(dim_branch.select("branch_code")), "branch_code", "left_anti").select(
@@ -92,6 +112,6 @@ def new_facts(
     keys = MATCH_KEYS[match]
     lines = W.sale_lines(items, sales, registry)
     resolved = W.resolve_fact_keys(lines, dims["dim_customer"], dims["dim_product"], dims["dim_date"])
-    fresh = resolved.join(fact.select(*keys), keys, "left_anti")
+    fresh = absent_from(resolved, fact, keys)
     return W.key_facts(fresh, after=fact.agg(F.max("fact_key")).scalar())
 
