@@ -22,19 +22,34 @@ from shopvault.sources.extracts import BranchRegistry
 
 # Largest set of incoming keys that is broadcast to filter an existing table map-side.
 BROADCAST_KEYS_LIMIT = 2_000_000
+# A delta counts as small when the existing table has at least this many times its rows.
+DELTA_FRACTION = 10
 
 
-def absent_from(incoming: DataFrame, existing: DataFrame, keys: list[str], limit: int = BROADCAST_KEYS_LIMIT) -> DataFrame:
+def absent_from(
+    incoming: DataFrame,
+    existing: DataFrame,
+    keys: list[str],
+    limit: int = BROADCAST_KEYS_LIMIT,
+    bound: DataFrame | None = None,
+    fraction: int = DELTA_FRACTION,
+) -> DataFrame:
     """Incoming rows whose ``keys`` do not occur in ``existing``.
 
     A daily delta or a micro-batch is far smaller than the table it is checked
-    against. When the incoming key set is small (counted, at most ``limit`` keys), it
-    is broadcast to filter ``existing`` where it is stored, so the large table is
+    against. When the incoming key set is small (counted: at most ``limit`` keys and at
+    most a ``fraction``-th of the existing rows), it is broadcast to filter ``existing`` where it is stored, so the large table is
     scanned but never shuffled, and only the few matching keys meet the incoming rows.
-    A larger key set falls back to a shuffled anti-join.
+    A larger key set falls back to a shuffled anti-join. ``bound`` is a cheaper frame
+    with at least as many rows as ``incoming`` has keys (for example the stored rows
+    ``incoming`` was derived from); counting it avoids evaluating ``incoming`` twice.
     """
     candidates = incoming.select(*keys).distinct()
-    if candidates.limit(limit + 1).count() <= limit:
+    sized = bound if bound is not None else candidates
+    n = sized.limit(limit + 1).count()
+    # Broadcasting pays off for a delta that is small in itself and next to the table;
+    # a full rescan of the extracts is about as large as the table and is shuffled.
+    if n <= limit and n * fraction <= existing.count():
         hits = existing.select(*keys).join(F.broadcast(candidates), keys, "left_semi")
         return incoming.join(hits, keys, "left_anti")
     return incoming.join(existing.select(*keys), keys, "left_anti")
@@ -112,6 +127,7 @@ def new_facts(
     keys = MATCH_KEYS[match]
     lines = W.sale_lines(items, sales, registry)
     resolved = W.resolve_fact_keys(lines, dims["dim_customer"], dims["dim_product"], dims["dim_date"])
-    fresh = absent_from(resolved, fact, keys)
+    # Each resolved line comes from one clean line, so the lines bound the key count.
+    fresh = absent_from(resolved, fact, keys, bound=items)
     return W.key_facts(fresh, after=fact.agg(F.max("fact_key")).scalar())
 

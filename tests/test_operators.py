@@ -163,3 +163,15 @@ def test_surrogate_keys_brute_force_over_many_layouts(spark):
     for parts in (1, 3, 7):
         got = {(r.b, r.id): r.k for r in assign_surrogate_keys(df.repartition(parts), ["b", "id"], "k").collect()}
         assert got == brute
+
+
+def test_absent_from_gives_the_same_rows_on_both_paths(spark):
+    from shopvault.operators.incremental import absent_from
+
+    existing = spark.range(0, 5000).select((F.col("id") % 7).alias("b"), F.col("id").alias("k"))
+    incoming = spark.createDataFrame([(i % 7, i, f"x{i}") for i in list(range(4990, 5030)) + [4995, 4995]], "b long, k long, v string")
+    brute = sorted((i % 7, i, f"x{i}") for i in list(range(5000, 5030)))
+    small = absent_from(incoming, existing, ["b", "k"])
+    assert sorted(tuple(r) for r in small.collect()) == brute
+    shuffled = absent_from(incoming, existing, ["b", "k"], limit=0)
+    assert sorted(tuple(r) for r in shuffled.collect()) == brute
