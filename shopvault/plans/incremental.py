@@ -233,7 +233,7 @@ def daily_increment_replay(spark: SparkSession, extracts_dir: str, snapshot_befo
     return replay.daily_counts(scratch.read("load_days"), snapshot_day, last.date() if last else snapshot_day)
 
 
-# ---- reference SQL (DuckDB) ---------------------------------------------------------
+# ---- result SQL (DuckDB) ------------------------------------------------------------
 # "o_" names are the snapshot before the cut, unprefixed names the full extracts.
 
 

@@ -151,7 +151,7 @@ def clean_rows_ctes(prefix: str = "", as_of: str | None = None, max_load_order:
 
 
 # Clean rows in plain SQL (DuckDB dialect) over the raw extracts registered as views
-# under their file names; the queries' reference SQL starts from these CTEs.
+# under their file names; the SQL stating each query's result starts from these CTEs.
 CLEAN_ROWS_SQL = "WITH " + clean_rows_ctes() + "\n"
 
 INGEST_COUNTS_SQL = CLEAN_ROWS_SQL + "".join(

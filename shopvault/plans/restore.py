@@ -680,7 +680,7 @@ def restore_round_trip_diff(spark: SparkSession, extracts_dir: str, branch=RESTO
     return round_trip_diff(source, restored).select(*[c.split()[0] for c in DIFF_SCHEMA.split(", ")])
 
 
-# ---- reference SQL (DuckDB) for the example restore of west, 2024-01-01..2024-03-31 ----
+# ---- result SQL (DuckDB) for the example restore of west, 2024-01-01..2024-03-31 ----
 
 def _restore_sql(select: str) -> str:
     return CLEAN_ROWS_SQL + """,
