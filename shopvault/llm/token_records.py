@@ -31,7 +31,7 @@ from shopvault.session import new_work_dir
 
 END_ID = 2
 #: Files are planned to hold the ids of about so many bytes of text, because a task reads a file at once.
-FILE_TEXT_BYTES = 32 << 20
+FILE_TEXT_BYTES = 16 << 20
 NO_ID = -(1 << 63)
 _MASK = 0xA282EAD8
 _HEAD, _PAYLOAD, _SUM = struct.Struct("<II"), struct.Struct("<qB"), struct.Struct("<I")

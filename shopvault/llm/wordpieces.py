@@ -12,6 +12,7 @@ import json
 import os
 import re
 import unicodedata
+from array import array
 from functools import cache
 
 import numpy as np
@@ -44,6 +45,7 @@ class WordEncoder:
         else:
             raise ValueError("this kind of tokenizer can't be applied word by word")
         self._special = {t["content"]: np.array([t["id"]], np.uint32).tobytes() for t in told["added_tokens"]}
+        self._opening = os.path.commonprefix(list(self._special))
         self._cut = regex.compile("(" + "|".join(map(regex.escape, self._special)) + ")")
         self.size = self._tokenizer.get_vocab_size(with_added_tokens=True)
         self._parts = regex.compile(parts)
@@ -55,7 +57,7 @@ class WordEncoder:
     def encode_word(self, word: str | bytes) -> bytes:
         """The ids of a word, as little-endian unsigned 32-bit integers."""
         text, merged, found = word if isinstance(word, str) else word.decode(), self._merged, []
-        for run in self._cut.split(text) if any(s in text for s in self._special) else (text,):
+        for run in self._cut.split(text) if self._opening in text else (text,):
             if run in self._special:
                 found.append(self._special[run])
                 continue
@@ -63,7 +65,7 @@ class WordEncoder:
                 ids = merged.get(part)
                 if ids is None:
                     tokens = self._tokenizer.model.tokenize(part.encode().decode("latin-1").translate(self._letters))
-                    ids = merged[part] = np.array([t.id for t in tokens], np.uint32).tobytes()
+                    ids = merged[part] = array("I", [t.id for t in tokens]).tobytes()
                 found.append(ids)
         if len(merged) > 2 * MEMORY_WORDS:
             merged.clear()
@@ -103,8 +105,12 @@ def _spaced_words(text: str) -> list[str]:
 
 
 def _bare_words(text: str) -> list[bytes]:
-    """What lies between ASCII white space, in UTF-8. For tokenizers that drop white space."""
-    return text.encode().split()
+    """What lies between ASCII white space, in UTF-8. For tokenizers that drop white space and case.
+
+    A-Z are put in lower case here, unless that could turn something into a special token.
+    """
+    data = text.encode()
+    return (data if b"<|" in data else data.lower()).split()
 
 
 @cache
