@@ -20,44 +20,20 @@ from shopvault.operators import warehouse as W
 from shopvault.sources.extracts import BranchRegistry
 
 
-# Largest set of incoming keys that is broadcast to filter an existing table map-side.
-BROADCAST_KEYS_LIMIT = 2_000_000
-# A delta counts as small when the existing table has at least this many times its rows.
-DELTA_FRACTION = 10
-
-
-def absent_from(
-    incoming: DataFrame,
-    existing: DataFrame,
-    keys: list[str],
-    limit: int = BROADCAST_KEYS_LIMIT,
-    bound: DataFrame | None = None,
-    fraction: int = DELTA_FRACTION,
-) -> DataFrame:
+def absent_from(incoming: DataFrame, existing: DataFrame, keys: list[str]) -> DataFrame:
     """Incoming rows whose ``keys`` do not occur in ``existing``.
 
-    A daily delta or a micro-batch is far smaller than the table it is checked
-    against. When the incoming key set is small (counted: at most ``limit`` keys and at
-    most a ``fraction``-th of the existing rows), it is broadcast to filter ``existing`` where it is stored, so the large table is
-    scanned but never shuffled, and only the few matching keys meet the incoming rows.
-    A larger key set falls back to a shuffled anti-join. ``bound`` is a cheaper frame
-    with at least as many rows as ``incoming`` has keys (for example the stored rows
-    ``incoming`` was derived from); counting it avoids evaluating ``incoming`` twice.
+    The existing table is first reduced to the incoming keys, so of a large table only the
+    matching keys meet the incoming rows. Adaptive execution decides from the real sizes
+    whether the keys are broadcast or shuffled.
     """
-    candidates = incoming.select(*keys).distinct()
-    sized = bound if bound is not None else candidates
-    n = sized.limit(limit + 1).count()
-    # Broadcasting pays off for a delta that is small in itself and next to the table;
-    # a full rescan of the extracts is about as large as the table and is shuffled.
-    if n <= limit and n * fraction <= existing.count():
-        hits = existing.select(*keys).join(F.broadcast(candidates), keys, "left_semi")
-        return incoming.join(hits, keys, "left_anti")
-    return incoming.join(existing.select(*keys), keys, "left_anti")
+    hits = existing.select(*keys).join(incoming.select(*keys), keys, "left_semi")
+    return incoming.join(hits, keys, "left_anti")
 
 
 def new_branches(registry: BranchRegistry, spark: SparkSession, dim_branch: DataFrame) -> DataFrame:
     """Registered branches absent from the branch dimension, keyed by their registration order."""
-    return registry.dim_branch(spark).join(F.broadcast(dim_branch.select("branch_code")), "branch_code", "left_anti").select(
+    return registry.dim_branch(spark).join(dim_branch.select("branch_code"), "branch_code", "left_anti").select(
         *schemas.WAREHOUSE["dim_branch"].fieldNames()
     )
 
@@ -74,7 +50,7 @@ def new_dates(bounds: DataFrame, dim_date: DataFrame) -> DataFrame:
         F.least(F.col("min_date"), dim_date.agg(F.min("full_date")).scalar()).alias("min_date"),
         F.greatest(F.col("max_date"), dim_date.agg(F.max("full_date")).scalar()).alias("max_date"),
     )
-    days = W.calendar_rows(spanned).join(F.broadcast(dim_date.select("full_date")), "full_date", "left_anti")
+    days = W.calendar_rows(spanned).join(dim_date.select("full_date"), "full_date", "left_anti")
     after = dim_date.agg(F.max("date_key")).scalar()
     keyed = assign_surrogate_keys(days, ["full_date"], "date_key", after=after, buckets=[F.year("full_date")])
     return keyed.select(*schemas.WAREHOUSE["dim_date"].fieldNames())
@@ -127,7 +103,12 @@ def new_facts(
     keys = MATCH_KEYS[match]
     lines = W.sale_lines(items, sales, registry)
     resolved = W.resolve_fact_keys(lines, dims["dim_customer"], dims["dim_product"], dims["dim_date"])
-    # Each resolved line comes from one clean line, so the lines bound the key count.
-    fresh = absent_from(resolved, fact, keys, bound=items)
+    fresh = absent_from(resolved, fact, keys)
+    if match != "line":
+        # A loaded line that now names another product would get a second fact.
+        line = MATCH_KEYS["line"]
+        clash = F.when(F.col("_held"), F.raise_error(F.lit("a loaded sale line names another product")).cast("bigint")).otherwise(F.col("sale_item_id"))
+        held = fact.join(fresh.select(*line), line, "left_semi").select(*line, F.lit(True).alias("_held"))
+        fresh = fresh.join(held, line, "left").withColumn("sale_item_id", clash).drop("_held")
     return W.key_facts(fresh, after=fact.agg(F.max("fact_key")).scalar())
 

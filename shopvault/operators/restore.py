@@ -41,7 +41,7 @@ def scope_facts(fact: DataFrame, dim_date: DataFrame, start, end, branch_keys: l
     """Facts dated in ``[start, end]`` (on the calendar date, never on ``date_key`` order)."""
     days = dim_date.where(F.col("full_date").between(F.lit(start), F.lit(end))).select("date_key", F.col("full_date").alias("sale_date"))
     scoped = fact if branch_keys is None else fact.where(F.col("branch_key").isin(branch_keys))
-    return scoped.join(F.broadcast(days), "date_key")
+    return scoped.join(days, "date_key")
 
 
 def restore_customers(scope: DataFrame, dim_customer: DataFrame) -> DataFrame:

@@ -9,8 +9,7 @@ Fact rows join each line to its header (date and customer), then to the customer
 product dimensions. Joins against the customer and product dimensions are ordinary
 equi-joins: those dimensions grow with the data, so adaptive execution decides at
 run time whether to broadcast them and splits hot product keys (a carrier bag sold
-with most sales) across tasks. Only the calendar, whose size is bounded by the
-date span, is broadcast explicitly.
+with most sales) across tasks.
 """
 
 from __future__ import annotations
@@ -23,9 +22,6 @@ from shopvault.functions.calendar import days_between, with_calendar_parts
 from shopvault.functions.keys import assign_surrogate_keys
 from shopvault.sources.extracts import BranchRegistry
 
-# Upper bound on calendar rows broadcast to every task (over 250 years of days).
-MAX_CALENDAR_DAYS = 100_000
-
 DIMENSIONS = {
     # dimension: (branch table, id column, attribute columns, key column)
     "dim_customer": ("customer", "customer_id", ["customer_name"], "customer_key"),
@@ -113,7 +109,7 @@ def resolve_fact_keys(
     out = (
         lines.join(dim_customer.select("branch_key", "customer_id", "customer_key"), ["branch_key", "customer_id"], how)
         .join(dim_product.select("branch_key", "product_id", "product_key", "list_price"), ["branch_key", "product_id"], how)
-        .join(F.broadcast(dim_date_df.select(F.col("full_date").alias("sale_date"), "date_key")), ["sale_date"], how)
+        .join(dim_date_df.select(F.col("full_date").alias("sale_date"), "date_key"), ["sale_date"], how)
     )
     if strict:
         missing = F.col("customer_key").isNull() | F.col("product_key").isNull() | F.col("date_key").isNull()
@@ -157,7 +153,7 @@ def fact_table_rows(facts: DataFrame) -> DataFrame:
 def fact_view(fact: DataFrame, dims: dict[str, DataFrame], registry: BranchRegistry) -> DataFrame:
     """Stored facts with their natural columns: branch code, date, customer and product ids."""
     return (
-        fact.join(F.broadcast(dims["dim_date"].select("date_key", F.col("full_date").alias("sale_date"))), "date_key")
+        fact.join(dims["dim_date"].select("date_key", F.col("full_date").alias("sale_date")), "date_key")
         .join(dims["dim_customer"].select("customer_key", "customer_id"), "customer_key")
         .join(dims["dim_product"].select("product_key", "product_id"), "product_key")
         .withColumn("branch_code", registry.code_of("branch_key"))

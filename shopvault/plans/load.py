@@ -39,11 +39,9 @@ def clean_rows(spark: SparkSession, extracts_dir: str, registry: BranchRegistry,
 
 
 def fixed_bounds(spark: SparkSession, sales: DataFrame) -> DataFrame:
-    """Sale date bounds computed once and held as a one-row literal, with the span checked."""
+    """Sale date bounds computed once and held as a one-row literal."""
     row = W.sale_date_bounds(sales).first()
     lo, hi = row["min_date"], row["max_date"]
-    if lo is not None and (hi - lo).days + 1 > W.MAX_CALENDAR_DAYS:
-        raise ValueError(f"sale dates span more than {W.MAX_CALENDAR_DAYS} days: {lo}..{hi}")
     return spark.createDataFrame([(lo, hi)], BOUNDS)
 
 

@@ -72,6 +72,11 @@ def _scope(wh: TableStore, registry: BranchRegistry, branch_codes: list[str], st
     return scope, keys
 
 
+SCOPE_COLUMNS = [
+    "fact_key", "branch_code", "sale_id", "sale_item_id", "sale_date", "customer_id", "product_id", "quantity", "unit_price", "list_price", "line_amount",
+]
+
+
 def restore_scope_frame(wh: TableStore, registry: BranchRegistry, branch: str, start, end) -> DataFrame:
     """The scope's facts with their natural columns; raises on a bad range, branch or empty scope."""
     scope, _ = _scope(wh, registry, [branch], start, end, require_facts=True)
@@ -80,7 +85,7 @@ def restore_scope_frame(wh: TableStore, registry: BranchRegistry, branch: str, s
         scope.join(dims["dim_customer"].select("customer_key", "customer_id"), "customer_key")
         .join(dims["dim_product"].select("product_key", "product_id"), "product_key")
         .withColumn("branch_code", registry.code_of("branch_key"))
-        .select(*[c for c in W.FACT_VIEW_COLUMNS])
+        .select(*SCOPE_COLUMNS)
     )
 
 
@@ -358,12 +363,19 @@ def _merge_entities(wh: TableStore, registry, scope, keys, target: dict[str, Dat
     return dims, incoming, {t: R.match_by_natural_key(incoming[t], target[t], NATURAL_KEYS[t], ids[t]) for t in incoming}
 
 
-def _resolved_links(dims, keys, matches, target_links: DataFrame) -> DataFrame:
+def _ids_after_merge(matched: DataFrame, held: DataFrame, natural: list[str], id_col: str, alias: str) -> DataFrame:
+    """The id of every natural key in the target once the matched rows are merged into it."""
+    both = matched.select(*natural, F.col("target_id").alias(alias)).union(held.select(*natural, F.col(id_col).alias(alias)))
+    return both.groupBy(*natural).agg(F.min(alias).alias(alias))
+
+
+def _resolved_links(dims, keys, matches, target: dict[str, DataFrame]) -> DataFrame:
     """All bridge links of the branches with both ends resolved by natural key (or null)."""
+    target_links = target["product_category"]
     prod = dims["dim_product"].where(F.col("branch_key").isin(keys)).select("product_key", "product_id", "product_name", "list_price")
     cat = dims["dim_category"].where(F.col("branch_key").isin(keys)).select("category_key", "category_id", "category_name")
-    pm = matches["product"].select("product_name", "list_price", F.col("target_id").alias("target_product_id"))
-    cm = matches["category"].select("category_name", F.col("target_id").alias("target_category_id"))
+    pm = _ids_after_merge(matches["product"], target["product"], NATURAL_KEYS["product"], "product_id", "target_product_id")
+    cm = _ids_after_merge(matches["category"], target["category"], NATURAL_KEYS["category"], "category_id", "target_category_id")
     links = dims["bridge_product_category"].join(prod, "product_key").join(cat, "category_key")
     resolved = links.join(pm, [links["product_name"].eqNullSafe(pm["product_name"]), links["list_price"].eqNullSafe(pm["list_price"])], "left").drop(pm["product_name"]).drop(pm["list_price"])
     resolved = resolved.join(cm, resolved["category_name"].eqNullSafe(cm["category_name"]), "left").drop(cm["category_name"])
@@ -412,9 +424,9 @@ def restore_by_name(
         m = matches[t]
         out.append(m.select(F.lit(t).alias("table_name"), "source_id", F.lit(None).cast("bigint").alias("source_ref"), "target_id",
                             F.when(F.col("matched"), "existing").otherwise("inserted").alias("outcome")))
-    links = _resolved_links(dims, keys, matches, target["product_category"])
+    links = _resolved_links(dims, keys, matches, target)
     unresolved = F.col("target_product_id").isNull() | F.col("target_category_id").isNull()
-    first_of_pair = F.row_number().over(Window.partitionBy("target_product_id", "target_category_id").orderBy("product_id", "category_id"))
+    first_of_pair = F.row_number().over(Window.partitionBy("target_product_id", "target_category_id", F.when(unresolved, F.struct("product_id", "category_id"))).orderBy("product_id", "category_id"))
     link_rows = links.withColumn("_n", first_of_pair).select(
         F.lit("product_category").alias("table_name"),
         F.col("product_id").alias("source_id"),
@@ -500,7 +512,8 @@ def _match_sales(heads: DataFrame, lines: DataFrame, target: dict[str, DataFrame
     heads = inc.join(tgt, [*hk, "_occ"], "left").withColumnRenamed("_tsale", "_matched").drop("_occ")
     lk = ["_tsale", "target_product_id", "quantity", "unit_price", "line_amount"]
     inc_lines = lines.join(heads.select("sale_id", F.col("_matched").alias("_tsale")), "sale_id", "left")
-    inc_lines = R.occurrence(inc_lines, lk, ["sale_item_id"])
+    # Lines of new sales match nothing; numbering them within their own sale keeps them from meeting under one null key.
+    inc_lines = R.occurrence(inc_lines.withColumn("_new_sale", F.when(F.col("_tsale").isNull(), F.col("sale_id"))), ["_new_sale", *lk], ["sale_item_id"]).drop("_new_sale")
     tl = target["sale_item"].select(F.col("sale_id").alias("_tsale"), F.col("product_id").alias("target_product_id"), "quantity", "unit_price", "line_amount", F.col("sale_item_id").alias("_titem"))
     tl = R.occurrence(tl, lk, ["_titem"])
     lines = inc_lines.join(tl, [*lk, "_occ"], "left").withColumnRenamed("_titem", "_matched").drop("_occ", "_tsale")
@@ -611,7 +624,7 @@ def merge_product_links_by_name(spark: SparkSession, extracts_dir: str, branch=R
     Products match on exact name and price and categories on exact name, after every
     product and category of the branch has been merged into the target (matched or
     given a new id). One row per distinct resolved pair, ``existing`` or ``inserted``,
-    plus one ``skipped`` row counting links with an unresolved end.
+    plus one ``skipped`` row counting links with an unresolved end, if there are any.
     """
     wh, registry, target = _scope_maps(spark, extracts_dir, branch, target_branch, None, None)
     key = registry.keys[branch]
@@ -622,7 +635,7 @@ def merge_product_links_by_name(spark: SparkSession, extracts_dir: str, branch=R
         "product": R.match_by_natural_key(prods, target["product"], ["product_name", "list_price"], "product_id"),
         "category": R.match_by_natural_key(cats, target["category"], ["category_name"], "category_id"),
     }
-    links = _resolved_links(dims, [key], matches, target["product_category"])
+    links = _resolved_links(dims, [key], matches, target)
     resolved = links.where(F.col("target_product_id").isNotNull() & F.col("target_category_id").isNotNull())
     pairs = resolved.groupBy("target_product_id", "target_category_id").agg(F.max("_have").alias("_have")).select(
         "target_product_id",
@@ -636,7 +649,7 @@ def merge_product_links_by_name(spark: SparkSession, extracts_dir: str, branch=R
         F.lit("skipped").alias("outcome"),
         F.col("skipped_count").cast("bigint"),
     )
-    return pairs.unionByName(skipped)
+    return pairs.unionByName(skipped.where("skipped_count > 0"))
 
 
 DIFF_SCHEMA = "table_name string, source_rows bigint, restored_rows bigint, missing_rows bigint, changed_rows bigint"
@@ -698,7 +711,7 @@ scope AS (SELECT * FROM facts WHERE branch_code = 'west' AND sale_date BETWEEN D
 """ + select
 
 
-RESTORE_SCOPE_SQL = _restore_sql("SELECT * FROM scope")
+RESTORE_SCOPE_SQL = _restore_sql(f"SELECT {', '.join(SCOPE_COLUMNS)} FROM scope")
 RESTORE_CUSTOMERS_SQL = _restore_sql(
     "SELECT c.customer_id, c.customer_name FROM c_customer c WHERE c.branch_code = 'west' AND c.customer_id IN (SELECT customer_id FROM scope)"
 )

@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 
 from shopvault import schemas
 
-# A registry larger than this is not a branch list; refuse to inline it into plans.
-MAX_BRANCHES = 10_000
-
 
 def extract_path(extracts_dir: str, table: str) -> str:
     return f"{extracts_dir.rstrip('/')}/{schemas.EXTRACT_NAMES[table]}.parquet"
@@ -42,19 +39,16 @@ def read_branch_site(spark: SparkSession, extracts_dir: str) -> DataFrame:
 class BranchRegistry:
     """Registered branches and their warehouse keys (``branch_key`` = registration order).
 
-    The registry is one row per branch, so it is read once to the driver (its size is
-    checked) and used as literal expressions: a pushed-down ``IN`` filter on
+    The registry is one row per branch, so it is read once to the driver and used as literal expressions: a pushed-down ``IN`` filter on
     ``branch_code`` and a map from code to key, with no join at all.
     """
 
     def __init__(self, keys: dict[str, int]):
-        if len(keys) > MAX_BRANCHES:
-            raise ValueError(f"branch registry has {len(keys)} rows, more than {MAX_BRANCHES}")
         self.keys = dict(keys)
 
     @classmethod
     def from_site(cls, site: DataFrame, max_load_order: int | None = None) -> BranchRegistry:
-        rows = site.where(F.col("branch_code").isNotNull()).select("branch_code", "load_order").limit(MAX_BRANCHES + 1).collect()
+        rows = site.where(F.col("branch_code").isNotNull()).select("branch_code", "load_order").collect()
         keys = {r["branch_code"]: int(r["load_order"]) for r in rows}
         if len(set(keys.values())) != len(keys):
             raise ValueError("branch registry repeats a load_order")

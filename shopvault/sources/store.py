@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from itertools import count
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -135,7 +136,7 @@ class TableStore:
 
     def _write_version(self, name: str, df: DataFrame, version: int, partition_by) -> int:
         # A folder left by a run that stopped before committing is skipped, never reused.
-        for attempt in range(version, version + 1000):
+        for attempt in count(version):
             obs = Observation()
             writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
             if partition_by:
@@ -152,7 +153,6 @@ class TableStore:
             else:
                 self._commit([(name, attempt, df.schema)])
             return rows
-        raise RuntimeError(f"no free version folder for table {name!r}")
 
     def append(self, name: str, df: DataFrame) -> int:
         """Append to an existing table (created on first use). Returns rows written."""

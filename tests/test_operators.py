@@ -165,13 +165,25 @@ def test_surrogate_keys_brute_force_over_many_layouts(spark):
         assert got == brute
 
 
-def test_absent_from_gives_the_same_rows_on_both_paths(spark):
+def test_absent_from_keeps_rows_with_new_keys(spark):
     from shopvault.operators.incremental import absent_from
 
     existing = spark.range(0, 5000).select((F.col("id") % 7).alias("b"), F.col("id").alias("k"))
     incoming = spark.createDataFrame([(i % 7, i, f"x{i}") for i in list(range(4990, 5030)) + [4995, 4995]], "b long, k long, v string")
     brute = sorted((i % 7, i, f"x{i}") for i in list(range(5000, 5030)))
-    small = absent_from(incoming, existing, ["b", "k"])
-    assert sorted(tuple(r) for r in small.collect()) == brute
-    shuffled = absent_from(incoming, existing, ["b", "k"], limit=0)
-    assert sorted(tuple(r) for r in shuffled.collect()) == brute
+    assert sorted(tuple(r) for r in absent_from(incoming, existing, ["b", "k"]).collect()) == brute
+
+
+def test_averages_are_rounded_half_up_once(spark):
+    rows = [(D("0.500"), 1001), (D("0.501"), 1001), (D("2.010"), 2), (D("-2.010"), 2), (D("1.000"), 3), (D("1.000"), 0), (D("99999999.999"), 7)]
+    df = spark.createDataFrame(rows, "a decimal(20,3), b long")
+    got = [r[0] for r in df.select(ratio_half_up(F.col("a"), F.col("b"), 16, 3)).collect()]
+    with decimal.localcontext(prec=60):
+        assert got == [(a / n).quantize(D("0.001"), decimal.ROUND_HALF_UP) if n else 0 for a, n in rows]
+
+
+def test_a_span_of_four_centuries_makes_a_calendar(spark):
+    from shopvault.operators.warehouse import dim_date
+
+    bounds = spark.sql("select date'1700-01-01' as min_date, date_add(date'1700-01-01', 149999) as max_date")
+    assert dim_date(bounds).agg(F.count("*"), F.max("date_key")).first() == (150_000, 150_000)
