@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +31,7 @@ HELD_OUT_FOLDS = 5
 UNKNOWN = "und"
 #: Texts and letter runs that are held as one dense table.
 SLICE_TEXTS = 128
-_STEP_RUNS = 1 << 14
+_STEP_RUNS = 1 << 12
 
 
 class Profiles:
@@ -137,12 +136,13 @@ def language_of(text: Column, prototypes: dict[str, np.ndarray]) -> Column:
     ``und`` with score 0 if the text is null or has no letter, or if no language was learned.
     """
 
-    @F.pandas_udf("lang string, score double")
-    def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("lang string, score double")
+    def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         profiles = Profiles()
         for batch in batches:
-            parts = [predict(batch[i : i + SLICE_TEXTS].tolist(), prototypes, profiles) for i in range(0, len(batch), SLICE_TEXTS)]
-            yield pd.DataFrame({"lang": [x for names, _ in parts for x in names], "score": np.concatenate([s for _, s in parts] or [np.empty(0)])})
+            parts = [predict(batch.slice(i, SLICE_TEXTS).to_pylist(), prototypes, profiles) for i in range(0, len(batch), SLICE_TEXTS)]
+            names, scores = [x for found, _ in parts for x in found], np.concatenate([s for _, s in parts] or [np.empty(0)])
+            yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang", "score"])
 
     return identify(F.coalesce(text, F.lit("")))
 
