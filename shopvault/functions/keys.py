@@ -17,8 +17,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopvault.session import new_work_dir
+
 # Ids per bucket, as a power of two: a bucket is ``id >> BUCKET_BITS`` (65,536 ids).
 BUCKET_BITS = 16
+# ``monotonically_increasing_id`` holds the partition above these bits and the place in it below.
+PLACE_BITS = 33
 
 
 def default_buckets(order_by: list[str], bits: int = BUCKET_BITS) -> list[Column]:
@@ -69,3 +73,37 @@ def assign_surrogate_keys(
             F.when(repeated, F.raise_error(F.lit(f"duplicate key {order_by} while assigning {key}")).cast("bigint")).otherwise(F.col(key)),
         )
     return keyed.drop(*names, "_koff")
+
+
+def write_with_keys(df: DataFrame, order_by: list[str], key: str, after: int | Column = 0, unique: bool = True) -> DataFrame:
+    """The same keys as :func:`assign_surrogate_keys`, for large or costly inputs.
+
+    The rows are computed and written once to the shared folder, range-partitioned and
+    sorted in key order, each with its partition and place. The partition sizes then give
+    every partition its first key, so the only single-task step reads one row per partition.
+
+    ``after`` is the largest key already issued (an int, or a scalar Column such as
+    ``existing.agg(F.max(key)).scalar()``). With ``unique`` the job fails on the
+    first repeated ``order_by`` value, before a key is issued, instead of issuing
+    two keys for one natural key.
+    """
+    spark = df.sparkSession
+    place = F.monotonically_increasing_id()
+    # Range partitioning keeps equal values together, so this window needs no further shuffle.
+    same = Window.partitionBy(*order_by).orderBy(*order_by)
+    ordered = df.repartitionByRange(*order_by).withColumn("_key_repeat", F.row_number().over(same))
+    if unique:
+        error = F.raise_error(F.lit(f"duplicate key {order_by} while assigning {key}")).cast("bigint")
+        place = F.when(F.col("_key_repeat") > 1, error).otherwise(place)
+    placed = ordered.withColumn("_key_place", place).drop("_key_repeat")
+    path = new_work_dir(spark, "keyed-rows")
+    placed.write.parquet(path)
+
+    part = F.shiftright("_key_place", PLACE_BITS)
+    rows = spark.read.schema(placed.schema).parquet(path).withColumn("_key_part", part)
+    sizes = rows.groupBy("_key_part").agg(F.count(F.lit(1)).alias("_key_rows"))
+    earlier = Window.orderBy("_key_part").rowsBetween(Window.unboundedPreceding, -1)
+    first = sizes.select("_key_part", F.coalesce(F.sum("_key_rows").over(earlier), F.lit(0)).alias("_key_before"))
+    issued = F.coalesce(after, F.lit(0)) if isinstance(after, Column) else F.lit(after)
+    number = issued.cast("bigint") + F.col("_key_before") + F.col("_key_place").bitwiseAND(F.lit((1 << PLACE_BITS) - 1)) + 1
+    return rows.join(first, "_key_part").withColumn(key, number).drop("_key_part", "_key_place", "_key_before")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shopvault import schemas
 from shopvault.functions.calendar import days_between, with_calendar_parts
-from shopvault.functions.keys import assign_surrogate_keys
+from shopvault.functions.keys import assign_surrogate_keys, write_with_keys
 from shopvault.sources.extracts import BranchRegistry
 
 DIMENSIONS = {
@@ -143,7 +143,7 @@ FACT_VIEW_COLUMNS = [
 
 def key_facts(resolved: DataFrame, after: int | Column = 0) -> DataFrame:
     """Issue ``fact_key`` in ``(branch_key, sale_id, sale_item_id)`` order; a repeated line fails the job."""
-    return assign_surrogate_keys(resolved, FACT_ORDER, "fact_key", after=after)
+    return write_with_keys(resolved, FACT_ORDER, "fact_key", after=after)
 
 
 def fact_table_rows(facts: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopvault import schemas
-from shopvault.functions.keys import assign_surrogate_keys
+from shopvault.functions.keys import assign_surrogate_keys, write_with_keys
 from shopvault.operators import restore as R
 from shopvault.plans.incremental import load_incremental
 from shopvault.plans.load import clean_rows, load_initial
@@ -142,6 +142,15 @@ def test_surrogate_keys_do_not_depend_on_partitioning(spark):
     assert {(r.b, r.x): r.k for r in many.collect()} == brute
 
 
+def test_written_keys_of_sparse_ids_repeats_and_no_rows(spark):
+    ids = [i * 10**12 - 5 * 10**14 for i in range(1000)]
+    df = spark.createDataFrame([(i,) for i in ids], "x long").repartition(5)
+    assert {r.x: r.k for r in write_with_keys(df, ["x"], "k", after=7).collect()} == {x: n for n, x in enumerate(ids, 8)}
+    assert write_with_keys(df.where("x is null"), ["x"], "k").collect() == []
+    with pytest.raises(Exception, match="duplicate key"):
+        write_with_keys(df.unionByName(df.limit(1)), ["x"], "k")
+
+
 def test_duplicate_natural_key_fails_the_job(spark):
     df = spark.createDataFrame([(1, 1), (1, 1), (1, 2)], "b long, x long")
     with pytest.raises(Exception):
