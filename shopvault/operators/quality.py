@@ -119,3 +119,22 @@ def delete_with_cascade(
     remaining_dim = dim.join(deleted, key, "left_anti")
     remaining_cascade = cascading.join(deleted, key, "left_anti")
     return outcome, remaining_dim, remaining_cascade
+
+
+def audit_restores(log: DataFrame, written: DataFrame, counters: dict[str, str]) -> DataFrame:
+    """Each run's logged counters beside the rows that it wrote, per table of ``counters`` (table to counter column).
+
+    ``written`` has one row per written row: ``restore_id, table_name`` and the row's id; equal
+    rows are repeats and count once. Runs that wrote rows but are not in ``log`` are 'unlogged'.
+    """
+    rows = written.where(F.col("table_name").isin(list(counters))).distinct().groupBy("restore_id", "table_name").agg(F.count("*").alias("n"))
+    tables = F.explode(F.array(*(F.lit(t) for t in counters))).alias("table_name")
+    runs = log.select(F.col("id").alias("restore_id")).union(rows.select("restore_id")).distinct().select("restore_id", tables)
+    logged = log.select(
+        F.col("id").alias("restore_id"),
+        "branch_code",
+        F.inline(F.array(*(F.struct(F.lit(t).alias("table_name"), F.col(c).cast("bigint").alias("logged_rows")) for t, c in counters.items()))),
+    )
+    key, count = ["restore_id", "table_name"], F.coalesce("n", F.lit(0))
+    outcome = F.when(F.col("logged_rows").isNull(), "unlogged").when(F.col("logged_rows") == count, "match").otherwise("mismatch")
+    return runs.join(logged, key, "left").join(rows, key, "left").select(*key, "branch_code", "logged_rows", count.alias("written_rows"), outcome.alias("outcome"))

@@ -76,6 +76,24 @@ def latest_restores(spark: SparkSession, extracts_dir: str, n: int = 5) -> DataF
     return Q.latest_restores(log, n)
 
 
+#: The restore log's counter for each table that it counts.
+LOGGED_TABLES = {
+    "customer": "customers_inserted",
+    "product": "products_inserted",
+    "category": "categories_inserted",
+    "sale": "sales_inserted",
+    "sale_item": "sale_items_inserted",
+}
+
+
+def restore_log_audit(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """What each restore run logged against what it wrote, per table; runs that were never logged included."""
+    folder = extracts_dir.rstrip("/")
+    log = spark.read.schema(schemas.RESTORE_LOG).parquet(f"{folder}/restore_log.parquet")
+    written = spark.read.schema("restore_id bigint, table_name string, row_id bigint").parquet(f"{folder}/restore_row.parquet")
+    return Q.audit_restores(log, written, LOGGED_TABLES)
+
+
 RESET_SCHEMA = T.StructType(
     [T.StructField("table_name", T.StringType()), T.StructField("rows_before", T.LongType()), T.StructField("rows_after", T.LongType())]
 )

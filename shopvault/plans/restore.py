@@ -20,6 +20,7 @@ inserted. Only counts and flags reach the driver.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ from shopvault.functions.calendar import as_date
 from shopvault.operators import restore as R
 from shopvault.operators import warehouse as W
 from shopvault.operators.quality import table_row_counts
+from shopvault.plans.checks import LOGGED_TABLES
 from shopvault.plans.ingest import CLEAN_ROWS_SQL
 from shopvault.plans.load import build_warehouse, clean_rows, load_initial
 from shopvault.session import new_work_dir
@@ -43,7 +45,6 @@ TARGET_BRANCH = "north"
 RUN_AT = "2026-01-15T00:00:00Z"
 
 TABLES = schemas.BRANCH_TABLE_ORDER
-COUNTED = {"customer": "customers_inserted", "product": "products_inserted", "category": "categories_inserted", "sale": "sales_inserted", "sale_item": "sale_items_inserted"}
 
 
 def branch_db_schema(table: str) -> T.StructType:
@@ -99,13 +100,19 @@ def restore_keep_ids(
     force: bool = False,
     run_at=None,
     require_facts: bool = True,
+    after_write: Callable[[str], None] | None = None,
 ) -> dict[str, dict[str, int]]:
     """Restore branches' facts in ``[start, end]`` into ``db``, keeping free ids.
 
     Fails, in this order, on a null or inverted range, an unknown branch, or (with
     ``require_facts``) no facts. Without ``force`` a target already holding customers
     of a branch is refused. Returns per branch the rows inserted per table.
+
+    The six tables and the log row become visible together, so a run that stops anywhere
+    leaves ``db`` as it was and can be repeated. ``after_write`` is called with each table
+    name once its rows are written.
     """
+    done = after_write or (lambda _name: None)
     run_at = run_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     scope, keys = _scope(wh, registry, branch_codes, start, end, require_facts)
     init_branch_db(db)
@@ -171,14 +178,16 @@ def restore_keep_ids(
         "sale_item": items_out,
     }
     per_branch: dict[str, dict[str, int]] = {b: {t: 0 for t in TABLES} for b in branch_codes}
-    for t in TABLES:
-        written = db.append(t, _stamp(frames[t], t, run_at))
-        if len(branch_codes) == 1:
-            per_branch[branch_codes[0]][t] = written
-        else:
-            for r in frames[t].groupBy("branch_code").count().collect():
-                per_branch[r["branch_code"]][t] = int(r["count"])
-    append_log(db, start, end, per_branch, run_at)
+    with db.transaction():
+        for t in TABLES:
+            written = db.append(t, _stamp(frames[t], t, run_at))
+            if len(branch_codes) == 1:
+                per_branch[branch_codes[0]][t] = written
+            else:
+                for r in db.read_last_written(t).groupBy("branch_code").count().collect():
+                    per_branch[r["branch_code"]][t] = int(r["count"])
+            done(t)
+        append_log(db, start, end, per_branch, run_at)
     return per_branch
 
 
@@ -196,7 +205,7 @@ def append_log(db: TableStore, start, end, per_branch: dict[str, dict[str, int]]
     rows = []
     for i, (branch, counts) in enumerate(sorted(per_branch.items())):
         rows.append(
-            (top + i + 1, branch, as_date(start), as_date(end), *[int(counts[t]) for t in COUNTED], _ts(run_at))
+            (top + i + 1, branch, as_date(start), as_date(end), *[int(counts[t]) for t in LOGGED_TABLES], _ts(run_at))
         )
     return db.append("restore_log", spark.createDataFrame(rows, schemas.RESTORE_LOG))
 
@@ -499,8 +508,9 @@ def restore_by_name(
             tag, F.col("new_sale_item_id").alias("sale_item_id"), F.col("new_sale_id").alias("sale_id"), F.col("target_product_id").alias("product_id"), "quantity", "unit_price", "line_amount"
         ),
     }
-    for t in TABLES:
-        db.append(t, _stamp(frames[t], t, run_at))
+    with db.transaction():
+        for t in TABLES:
+            db.append(t, _stamp(frames[t], t, run_at))
     return outcomes
 
 

@@ -1,7 +1,8 @@
 """A folder of named Parquet tables: the warehouse, the mart or a branch database.
 
 Parquet files are never changed in place. Appends add files to the table's current
-folder; a rewrite (removing rows, replacing attributes) writes the table's next
+folder, or, inside a transaction, a folder of their own that becomes visible with the
+rest of it; a rewrite (removing rows, replacing attributes) writes the table's next
 version into a new folder. A small append-only Parquet log under ``_versions``
 records each committed version with its schema, so readers always see the latest
 committed version and a run that stopped part way leaves no half-visible table.
@@ -24,6 +25,8 @@ _LOG_SCHEMA = T.StructType(
         T.StructField("version", T.IntegerType()),
         T.StructField("schema_json", T.StringType()),
         T.StructField("written_at", T.TimestampType()),
+        # The folder continues the table's earlier ones instead of replacing them.
+        T.StructField("continues", T.BooleanType()),
     ]
 )
 
@@ -46,28 +49,35 @@ class TableStore:
         """``new`` declares ``root`` a folder this run just named, so there is no log to read."""
         self.spark = spark
         self.root = root.rstrip("/")
-        self._current: dict[str, tuple[int, T.StructType]] | None = {} if new else None
-        self._pending: list[tuple[str, int, T.StructType]] | None = None
+        # The folders that make up each table, in version order, and its schema.
+        self._current: dict[str, tuple[list[int], T.StructType]] | None = {} if new else None
+        self._pending: list[tuple[str, int, T.StructType, bool]] | None = None
 
     # -- catalog ---------------------------------------------------------------
     def _log_path(self) -> str:
         return f"{self.root}/_versions"
 
-    def _catalog(self) -> dict[str, tuple[int, T.StructType]]:
+    def _catalog(self) -> dict[str, tuple[list[int], T.StructType]]:
         if self._current is None:
             try:
-                rows = self.spark.read.schema(_LOG_SCHEMA).parquet(self._log_path()).collect()
+                log = self.spark.read.schema(_LOG_SCHEMA).parquet(self._log_path())
+                # Only folders since a table's last rewrite count, so the rows read here don't grow with history.
+                start = log.where("not continues").groupBy("table_name").agg(F.max("version").alias("start"))
+                rows = log.join(start, "table_name").where("version >= start").orderBy("table_name", "version").collect()
             except Exception as exc:  # no log yet: an empty store
                 if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                     raise
                 rows = []
-            current: dict[str, tuple[int, T.StructType]] = {}
+            self._current = {}
             for r in rows:
-                if r["table_name"] not in current or r["version"] > current[r["table_name"]][0]:
-                    current[r["table_name"]] = (r["version"], T.StructType.fromJson(json.loads(r["schema_json"])))
-            self._current = current
+                self._add(self._current, r["table_name"], r["version"], T.StructType.fromJson(json.loads(r["schema_json"])), r["continues"])
         return self._current
 
+    @staticmethod
+    def _add(catalog: dict, name: str, version: int, schema: T.StructType, continues: bool) -> None:
+        earlier, old_schema = catalog.get(name, ([], schema))
+        catalog[name] = ([*earlier, version], old_schema) if continues else ([version], schema)
+
     def tables(self) -> list[str]:
         return sorted(self._catalog())
 
@@ -77,15 +87,12 @@ class TableStore:
     def is_empty(self) -> bool:
         return not self._catalog()
 
-    def _entry(self, name: str) -> tuple[int, T.StructType]:
-        for pname, version, schema in reversed(self._pending or []):
-            if pname == name:
-                return version, schema
-        return self._catalog()[name]
-
-    def path(self, name: str) -> str:
-        version, _ = self._entry(name)
-        return self._version_path(name, version)
+    def _entry(self, name: str) -> tuple[list[int], T.StructType]:
+        seen = {name: self._catalog()[name]} if name in self._catalog() else {}
+        for entry in self._pending or []:
+            if entry[0] == name:
+                self._add(seen, *entry)
+        return seen[name]
 
     def _version_path(self, name: str, version: int) -> str:
         return f"{self.root}/{name}/v{version:06d}"
@@ -97,25 +104,33 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         if not self.exists(name):
             raise KeyError(f"table {name!r} does not exist in {self.root}")
-        return self.spark.read.schema(self.schema(name)).parquet(self.path(name))
+        versions, schema = self._entry(name)
+        return self.spark.read.schema(schema).parquet(*(self._version_path(name, v) for v in versions))
+
+    def read_last_written(self, name: str) -> DataFrame:
+        """The newest folder of a table: inside a transaction, exactly what its last write added."""
+        versions, schema = self._entry(name)
+        return self.spark.read.schema(schema).parquet(self._version_path(name, versions[-1]))
 
     def read_all(self, names) -> dict[str, DataFrame]:
         return {n: self.read(n) for n in names}
 
     # -- writing ---------------------------------------------------------------
-    def _commit(self, entries: list[tuple[str, int, T.StructType]]) -> None:
+    def _commit(self, entries: list[tuple[str, int, T.StructType, bool]]) -> None:
+        catalog = self._catalog()
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        rows = [(name, version, schema.json(), now) for name, version, schema in entries]
+        rows = [(name, version, schema.json(), now, continues) for name, version, schema, continues in entries]
         self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log_path())
-        for name, version, schema in entries:
-            self._catalog()[name] = (version, schema)
+        for entry in entries:
+            self._add(catalog, *entry)
 
     def transaction(self) -> _Batch:
-        """Group several creates and replaces so they become visible together.
+        """Group several writes so they become visible together.
 
         Inside ``with store.transaction():`` writes land in new version folders and are
         published by one log entry when the block ends without error; a run that stops
-        inside the block leaves the store as it was.
+        inside the block leaves the store as it was. A transaction inside another one is
+        part of it.
         """
         return _Batch(self)
 
@@ -131,10 +146,12 @@ class TableStore:
         The new version is written to its own folder, so ``df`` may read the
         current version of the same table.
         """
-        version = self._entry(name)[0] + 1 if self.exists(name) else 1
-        return self._write_version(name, df, version, partition_by)
+        return self._write_version(name, df, self._next_version(name), partition_by)
+
+    def _next_version(self, name: str) -> int:
+        return self._entry(name)[0][-1] + 1 if self.exists(name) else 1
 
-    def _write_version(self, name: str, df: DataFrame, version: int, partition_by) -> int:
+    def _write_version(self, name: str, df: DataFrame, version: int, partition_by, continues: bool = False) -> int:
         # A folder left by a run that stopped before committing is skipped, never reused.
         for attempt in count(version):
             obs = Observation()
@@ -149,17 +166,20 @@ class TableStore:
                 raise
             rows = int(obs.get["rows"])
             if self._pending is not None:
-                self._pending.append((name, attempt, df.schema))
+                self._pending.append((name, attempt, df.schema, continues))
             else:
-                self._commit([(name, attempt, df.schema)])
+                self._commit([(name, attempt, df.schema, continues)])
             return rows
 
     def append(self, name: str, df: DataFrame) -> int:
         """Append to an existing table (created on first use). Returns rows written."""
         if not self.exists(name):
             return self.create(name, df)
-        expected = [f.name for f in self.schema(name).fields]
-        return append_rows(df.select(*expected), self.path(name))
+        versions, schema = self._entry(name)
+        rows = df.select(*schema.fieldNames())
+        if self._pending is not None:
+            return self._write_version(name, rows, self._next_version(name), None, continues=True)
+        return append_rows(rows, self._version_path(name, versions[-1]))
 
     def init_tables(self, tables: dict[str, T.StructType]) -> None:
         """Create the given empty typed tables where they are absent."""
@@ -175,18 +195,19 @@ class TableStore:
                 self.create(name, self.spark.createDataFrame([], schema))
 
 
-
 class _Batch:
     def __init__(self, store: TableStore):
         self.store = store
+        self.inner = store._pending is not None
 
     def __enter__(self) -> TableStore:
-        if self.store._pending is not None:
-            raise RuntimeError("transactions do not nest")
-        self.store._pending = []
+        if not self.inner:
+            self.store._pending = []
         return self.store
 
     def __exit__(self, exc_type, exc, tb) -> None:
+        if self.inner:
+            return
         pending, self.store._pending = self.store._pending, None
         if exc_type is None and pending:
             self.store._commit(pending)
