@@ -71,9 +71,9 @@ def registered_latest(extract: DataFrame, table: str, registry: BranchRegistry)
     return latest_versions(extract.where(registry.is_registered("branch_code")), keys)
 
 
-def clean_tables(extracts: dict[str, DataFrame], registry: BranchRegistry) -> dict[str, DataFrame]:
-    """Lazily cleaned versions of the six extracts (no reject column)."""
-    clean: dict[str, DataFrame] = {}
+def clean_tables(extracts: dict[str, DataFrame], registry: BranchRegistry, parents: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """Lazily cleaned versions of the given extracts (no reject column). ``parents`` are tables that are clean already."""
+    clean = dict(parents or {})
     for table in schemas.BRANCH_TABLE_ORDER:
         if table not in extracts:
             continue

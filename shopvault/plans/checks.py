@@ -174,3 +174,17 @@ UNION ALL SELECT 'dim_category', (SELECT count(*) FROM c_category)
 UNION ALL SELECT 'bridge_product_category', (SELECT count(*) FROM c_product_category)
 UNION ALL SELECT 'fact_sale_item', (SELECT count(*) FROM c_sale_item)
 """
+
+RESTORE_LOG_AUDIT_SQL = """
+WITH written AS (SELECT restore_id, table_name, count(*) AS n FROM (SELECT DISTINCT * FROM restore_row)
+    WHERE table_name IN ('customer', 'product', 'category', 'sale', 'sale_item') GROUP BY ALL),
+keys AS (SELECT id, t AS table_name FROM (SELECT id FROM restore_log UNION SELECT restore_id FROM written),
+    (VALUES ('customer'), ('product'), ('category'), ('sale'), ('sale_item')) AS names(t)),
+found AS (SELECT k.id, k.table_name, l.branch_code, coalesce(w.n, 0) AS written, CAST(CASE k.table_name
+    WHEN 'customer' THEN customers_inserted WHEN 'product' THEN products_inserted WHEN 'category' THEN categories_inserted
+    WHEN 'sale' THEN sales_inserted ELSE sale_items_inserted END AS BIGINT) AS logged
+FROM keys k LEFT JOIN restore_log l ON l.id = k.id
+LEFT JOIN written w ON w.restore_id = k.id AND w.table_name = k.table_name)
+SELECT id, table_name, branch_code, logged, written,
+    CASE WHEN logged IS NULL THEN 'unlogged' WHEN logged = written THEN 'match' ELSE 'mismatch' END FROM found
+"""

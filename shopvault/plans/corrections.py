@@ -18,6 +18,7 @@ from shopvault.operators import incremental as I
 from shopvault.operators import warehouse as W
 from shopvault.operators.changes import upsert_dimension
 from shopvault.plans.incremental import SNAPSHOT_BEFORE, load_incremental
+from shopvault.plans.ingest import CLEAN_ROWS_SQL, clean_rows_ctes
 from shopvault.plans.load import build_warehouse, clean_rows, fixed_bounds, load_initial, read_fact_view
 from shopvault.plans.mart import read_mart, refresh_week_range, refresh_weeks
 from shopvault.session import new_work_dir
@@ -207,3 +208,69 @@ def nightly_warehouse_update(spark: SparkSession, extracts_dir: str, snapshot_be
     report = update_warehouse(wh, clean, current, registry)
     rows = [(t, *map(int, report[t]), wh.read(t).count()) for t in schemas.WAREHOUSE_ORDER]
     return spark.createDataFrame(rows, "table_name string, rows_inserted bigint, rows_updated bigint, rows_after bigint")
+
+
+# Current headers and lines in plain SQL (DuckDB): of both deliveries, the newest valid version of each row.
+CURRENT_SALES_SQL = CLEAN_ROWS_SQL + """,
+hv AS (SELECT *, 0 AS later FROM shop_sale UNION ALL BY NAME SELECT *, 1 AS later FROM shop_sale_change),
+h AS (SELECT * FROM hv v WHERE branch_code IN (SELECT branch_code FROM reg) AND sale_date IS NOT NULL AND total_amount >= 0
+    AND EXISTS (SELECT 1 FROM c_customer c WHERE c.branch_code = v.branch_code AND c.customer_id = v.customer_id)
+    QUALIFY row_number() OVER (PARTITION BY branch_code, sale_id ORDER BY modifieddate DESC, later DESC) = 1),
+iv AS (SELECT *, 0 AS later FROM shop_sale_item UNION ALL BY NAME SELECT *, 1 AS later FROM shop_sale_item_change),
+i AS (SELECT * FROM iv v WHERE quantity > 0 AND unit_price >= 0 AND line_amount >= 0
+    AND EXISTS (SELECT 1 FROM h WHERE h.branch_code = v.branch_code AND h.sale_id = v.sale_id)
+    AND EXISTS (SELECT 1 FROM c_product p WHERE p.branch_code = v.branch_code AND p.product_id = v.product_id)
+    QUALIFY row_number() OVER (PARTITION BY branch_code, sale_item_id ORDER BY modifieddate DESC, later DESC) = 1),
+loaded AS (SELECT row_number() OVER (ORDER BY r.branch_key, l.sale_id, l.sale_item_id) AS fact_key, l.*, s.sale_date, s.customer_id
+    FROM c_sale_item l JOIN c_sale s USING (branch_code, sale_id) JOIN reg r USING (branch_code)),
+corrected AS (SELECT l.fact_key, l.branch_code, i.sale_id, l.sale_item_id, h.sale_date, h.customer_id, i.product_id,
+    i.quantity, i.unit_price, p.list_price, i.line_amount, l.sale_date AS old_date,
+    (l.sale_id, l.sale_date, l.customer_id, l.product_id, l.quantity, l.unit_price, l.line_amount)
+        <> (i.sale_id, h.sale_date, h.customer_id, i.product_id, i.quantity, i.unit_price, i.line_amount) AS corrected
+    FROM loaded l JOIN i ON i.branch_code = l.branch_code AND i.sale_item_id = l.sale_item_id
+    JOIN h ON h.branch_code = i.branch_code AND h.sale_id = i.sale_id
+    JOIN c_product p ON p.branch_code = i.branch_code AND p.product_id = i.product_id)
+"""
+
+FACT_CORRECTIONS_SQL = CURRENT_SALES_SQL + "SELECT * EXCLUDE (old_date) FROM corrected"
+
+INCREMENTAL_LINE_CONFLICTS_SQL = CURRENT_SALES_SQL + """
+SELECT i.branch_code, i.sale_item_id, l.sale_id, l.product_id, i.sale_id, i.product_id
+FROM i JOIN loaded l ON l.branch_code = i.branch_code AND l.sale_item_id = i.sale_item_id
+WHERE NOT EXISTS (SELECT 1 FROM loaded k WHERE k.branch_code = i.branch_code AND k.sale_id = i.sale_id AND k.product_id = i.product_id)
+"""
+
+MART_REFRESH_AFTER_CORRECTIONS_SQL = CURRENT_SALES_SQL + """,
+days AS (SELECT sale_date AS d FROM corrected WHERE corrected UNION SELECT old_date FROM corrected WHERE corrected),
+w AS (SELECT branch_code, CAST(date_trunc('week', sale_date) AS DATE) AS monday, sum(line_amount) AS rev, sum(quantity) AS qty,
+    count(DISTINCT sale_id) AS orders, count(DISTINCT customer_id) AS customers FROM corrected GROUP BY ALL)
+SELECT branch_code, CAST(isoyear(monday) AS INTEGER), CAST(week(monday) AS INTEGER), monday, monday + 6, rev, qty, orders, customers,
+    CAST((2 * CAST(rev * 100 AS HUGEINT) + orders) // (2 * orders) / 100.0 AS DECIMAL(16, 2)) AS avg_check,
+    CAST((2 * CAST(qty * 1000 AS HUGEINT) + orders) // (2 * orders) / 1000.0 AS DECIMAL(16, 3)) AS avg_items,
+    monday IN (SELECT CAST(date_trunc('week', d) AS DATE) FROM days) AS refreshed
+FROM w
+"""
+
+# Without refreshing the mart: rows inserted, updated and held per table.
+NIGHTLY_WAREHOUSE_UPDATE_SQL = CURRENT_SALES_SQL + "," + clean_rows_ctes("s_", as_of=SNAPSHOT_BEFORE) + """,
+old_facts AS (SELECT l.*, s.sale_date, s.customer_id FROM s_c_sale_item l JOIN s_c_sale s USING (branch_code, sale_id)),
+new_facts AS (SELECT i.*, h.sale_date, h.customer_id FROM i JOIN h ON h.branch_code = i.branch_code AND h.sale_id = i.sale_id),
+span AS (SELECT max(sale_date) - min(sale_date) + 1 AS n FROM s_c_sale),
+whole AS (SELECT greatest(max(h.sale_date), (SELECT max(sale_date) FROM s_c_sale)) - least(min(h.sale_date), (SELECT min(sale_date) FROM s_c_sale)) + 1 AS n FROM h),
+found AS (
+SELECT 'dim_branch' AS table_name, 0 AS inserted, 0 AS updated, (SELECT count(*) FROM reg) AS before
+UNION ALL SELECT 'dim_date', whole.n - span.n, 0, span.n FROM whole, span
+UNION ALL SELECT 'dim_customer', count(*) FILTER (o.customer_id IS NULL), count(*) FILTER (o.customer_name <> n.customer_name), (SELECT count(*) FROM s_c_customer)
+    FROM c_customer n LEFT JOIN s_c_customer o ON o.branch_code = n.branch_code AND o.customer_id = n.customer_id
+UNION ALL SELECT 'dim_product', count(*) FILTER (o.product_id IS NULL), count(*) FILTER ((o.product_name, o.list_price) <> (n.product_name, n.list_price)), (SELECT count(*) FROM s_c_product)
+    FROM c_product n LEFT JOIN s_c_product o ON o.branch_code = n.branch_code AND o.product_id = n.product_id AND o.product_id IS NOT NULL
+UNION ALL SELECT 'dim_category', count(*) FILTER (o.category_id IS NULL), count(*) FILTER (o.category_name <> n.category_name), (SELECT count(*) FROM s_c_category)
+    FROM c_category n LEFT JOIN s_c_category o ON o.branch_code = n.branch_code AND o.category_id = n.category_id
+UNION ALL SELECT 'bridge_product_category', count(*) FILTER (o.product_id IS NULL), 0, (SELECT count(*) FROM s_c_product_category)
+    FROM c_product_category n LEFT JOIN s_c_product_category o ON o.branch_code = n.branch_code AND o.product_id = n.product_id AND o.category_id = n.category_id
+UNION ALL SELECT 'fact_sale_item', count(*) FILTER (o.sale_item_id IS NULL), count(*) FILTER (o.sale_item_id IS NOT NULL AND
+        (o.sale_id, o.sale_date, o.customer_id, o.product_id, o.quantity, o.unit_price, o.line_amount) <> (n.sale_id, n.sale_date, n.customer_id, n.product_id, n.quantity, n.unit_price, n.line_amount)),
+        (SELECT count(*) FROM old_facts)
+    FROM new_facts n LEFT JOIN old_facts o ON o.branch_code = n.branch_code AND o.sale_item_id = n.sale_item_id)
+SELECT table_name, CAST(inserted AS BIGINT), CAST(updated AS BIGINT), CAST(before + inserted AS BIGINT) FROM found
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shopvault import schemas
 from shopvault.functions.calendar import iso_week, iso_year
 from shopvault.operators.cleaning import latest_versions
+from shopvault.plans.ingest import CLEAN_ROWS_SQL
 from shopvault.plans.load import build_warehouse, read_fact_view
 from shopvault.sources.extracts import BranchRegistry, read_extract
 
@@ -65,3 +66,34 @@ def customer_retention(spark: SparkSession, extracts_dir: str) -> DataFrame:
     active = joined.groupBy("branch_code", "cohort_month", since).agg(F.count("*").alias("active_customers"), F.sum("spent").cast(schemas.MART_MONEY).alias("revenue_total"))
     size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("branch_code", "cohort_month"))
     return active.select("branch_code", "cohort_month", "months_since", size.alias("cohort_customers"), "active_customers", "revenue_total")
+
+
+_FACTS_SQL = CLEAN_ROWS_SQL + """,
+facts AS (SELECT i.*, s.sale_date, s.customer_id FROM c_sale_item i JOIN c_sale s USING (branch_code, sale_id))"""
+
+_PERIODS_SQL = """,
+versions AS (SELECT DISTINCT branch_code, product_id, product_name, list_price, modifieddate FROM shop_product
+    WHERE list_price >= 0 AND branch_code IN (SELECT branch_code FROM reg)),
+starts AS (SELECT * FROM versions QUALIFY lag((product_name, list_price)) OVER (PARTITION BY branch_code, product_id ORDER BY modifieddate)
+    IS DISTINCT FROM (product_name, list_price)),
+periods AS (SELECT branch_code, product_id, product_name, list_price, modifieddate AS valid_from,
+    lead(modifieddate) OVER (PARTITION BY branch_code, product_id ORDER BY modifieddate) AS valid_to FROM starts)"""
+
+PRODUCT_PRICE_HISTORY_SQL = CLEAN_ROWS_SQL + _PERIODS_SQL + " SELECT *, valid_to IS NULL FROM periods"
+
+WEEKLY_DISCOUNTS_SQL = _FACTS_SQL + _PERIODS_SQL + """,
+priced AS (SELECT f.*, coalesce(
+    (SELECT arg_max(p.list_price, p.valid_from) FROM periods p
+        WHERE p.branch_code = f.branch_code AND p.product_id = f.product_id AND p.valid_from < f.sale_date + INTERVAL 1 DAY),
+    (SELECT arg_min(p.list_price, p.valid_from) FROM periods p WHERE p.branch_code = f.branch_code AND p.product_id = f.product_id)) AS price FROM facts f)
+SELECT branch_code, CAST(isoyear(sale_date) AS INTEGER) AS y, CAST(week(sale_date) AS INTEGER) AS w, count(*), count(*) FILTER (unit_price < price),
+    sum(line_amount), sum(round(quantity * price, 2)), sum(round(quantity * price, 2)) - sum(line_amount)
+FROM priced GROUP BY branch_code, y, w
+"""
+
+CUSTOMER_RETENTION_SQL = _FACTS_SQL + """,
+firsts AS (SELECT branch_code, customer_id, CAST(date_trunc('month', min(sale_date)) AS DATE) AS cohort FROM facts GROUP BY ALL),
+sizes AS (SELECT branch_code, cohort, count(*) AS n FROM firsts GROUP BY ALL)
+SELECT branch_code, cohort, CAST(date_diff('month', cohort, sale_date) AS INTEGER) AS since, any_value(n), count(DISTINCT customer_id), sum(line_amount)
+FROM facts JOIN firsts USING (branch_code, customer_id) JOIN sizes USING (branch_code, cohort) GROUP BY branch_code, cohort, since
+"""

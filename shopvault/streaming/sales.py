@@ -3,16 +3,16 @@
 Headers and lines arrive as file streams. One streaming query reads both (as a union
 of two typed sources) and, per micro-batch (``foreachBatch``):
 
-1. lands the batch's raw rows in append-only landing tables, tagged with the batch
-   id; a batch re-run after a failure finds its tag already landed and lands nothing,
-   so re-deliveries never double;
-2. applies the same clean-row rules as a batch ingest to everything landed so far
-   (latest version per key, value and reference checks) and appends, by anti-join,
-   only what is new.
-
-Progress lives in the query's checkpoint folder, so a stopped query resumes where it
-stopped. Lines wait for their header naturally: a line without a clean header is
-not a clean row yet and is picked up by the batch in which its header lands.
+1. lands the batch's raw rows in append-only landing tables;
+2. applies the clean-row rules of a batch ingest to every row that the batch can affect,
+   whichever batch it came in: its lines, and all lines of its headers;
+3. appends what changed. A fact whose line was corrected gets a newer version, and one
+   whose line was rejected or withdrawn an empty version; the newest version counts.
+   The difference that this makes to each week goes to a table of changes per week.
+
+So facts and weeks end equal to a batch load of everything delivered, in any order of
+arrival, and the work of a batch follows the size of the batch. Progress lives in the
+query's checkpoint folder. A batch that is repeated after a failure changes nothing twice.
 """
 
 from __future__ import annotations
@@ -23,8 +23,7 @@ from pyspark.sql import functions as F
 from shopvault import schemas
 from shopvault.operators import mart as M
 from shopvault.operators.cleaning import clean_tables
-from shopvault.plans.incremental import load_incremental
-from shopvault.plans.load import load_initial
+from shopvault.operators.corrections import touched_rows
 from shopvault.sources.extracts import BranchRegistry, extract_path, read_extract
 from shopvault.session import new_work_dir
 from shopvault.sources.store import TableStore
@@ -60,134 +59,104 @@ def sale_stream(spark: SparkSession, extracts_dir: str, max_files_per_trigger: i
     return parts[0].unionByName(parts[1])
 
 
-def land_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
-    """Append a micro-batch to the landing tables once, whatever the number of deliveries."""
-    landed = store.read("landing_batches") if store.exists("landing_batches") else None
-    if landed is not None and not landed.where(F.col("batch_id") == batch_id).isEmpty():
-        return
-    for t in STREAMED:
-        rows = batch.where(F.col("kind") == t).select(*schemas.extract_schema(t).fieldNames())
-        store.append(f"landing_{t}", rows)
-    store.append("landing_batches", store.spark.createDataFrame([(int(batch_id),)], "batch_id bigint"))
+LINE = ["branch_code", "sale_item_id"]
+FACT = ["sale_id", "sale_date", "customer_id", "product_id", "quantity", "unit_price", "line_amount"]
+WEEK = ["branch_code", "iso_year", "iso_week"]
 
 
-def landed(store: TableStore, t: str) -> DataFrame:
-    if store.exists(f"landing_{t}"):
-        return store.read(f"landing_{t}")
-    return store.spark.createDataFrame([], schemas.extract_schema(t))
+def newest_facts(versions: DataFrame) -> DataFrame:
+    """``branch_code, sale_item_id, fact``: the newest version of each line; ``fact`` is null once it is withdrawn."""
+    newest = versions.groupBy(*LINE).agg(F.max(F.struct("batch_id", "fact")).alias("newest"))
+    return newest.select(*LINE, "newest.fact")
 
 
-class FactStreamLoader:
-    """``foreachBatch`` handler that appends new clean lines as facts of a warehouse."""
+def weekly_changes(changes: DataFrame) -> DataFrame:
+    """What changed facts (``old``, ``new``: null if there is none) add to each branch and ISO week."""
 
-    def __init__(self, wh: TableStore, landing: TableStore, static: dict[str, DataFrame], registry: BranchRegistry):
-        self.wh, self.landing, self.static, self.registry = wh, landing, static, registry
+    def signed(side: str, sign: int) -> DataFrame:
+        day = F.col(f"{side}.sale_date")
+        return changes.where(F.col(side).isNotNull()).select(
+            "branch_code",
+            M.iso_year(day).alias("iso_year"),
+            M.iso_week(day).alias("iso_week"),
+            F.lit(sign).alias("lines"),
+            (F.col(f"{side}.line_amount") * sign).alias("revenue"),
+            (F.col(f"{side}.quantity") * sign).alias("quantity"),
+        )
 
-    def clean(self, batch: DataFrame | None = None) -> dict[str, DataFrame]:
-        """Clean rows of the landed tables; with ``batch`` only the sales and lines it can affect.
+    both = signed("old", -1).union(signed("new", 1))
+    return both.groupBy(*WEEK).agg(*(F.sum(c).alias(c) for c in ("lines", "revenue", "quantity")))
 
-        A line can only become clean when its own row or its header arrives, so a
-        batch restricts the work to every version of the sales it touches and of
-        the lines of those sales (and of the lines it delivers).
-        """
-        sales, lines = landed(self.landing, "sale"), landed(self.landing, "sale_item")
-        if batch is not None:
-            touched = batch.select("branch_code", "sale_id").distinct()
-            sales = sales.join(touched, ["branch_code", "sale_id"], "left_semi")
-            line_keys = lines.join(touched, ["branch_code", "sale_id"], "left_semi").select("branch_code", "sale_item_id").unionByName(
-                batch.where(F.col("kind") == "sale_item").select("branch_code", "sale_item_id")
-            ).distinct()
-            lines = lines.join(line_keys, ["branch_code", "sale_item_id"], "left_semi")
-        return clean_tables({**self.static, "sale": sales, "sale_item": lines}, self.registry)
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        land_batch(self.landing, batch, batch_id)
-        scratch = TableStore(self.wh.spark, new_work_dir(self.wh.spark, f"stream-batch-{batch_id}"), new=True)
-        scratch.create("batch", batch)
-        load_incremental(self.wh, self.clean(scratch.read("batch")), self.registry, match="line", steps=["dim_date", "fact_sale_item"])
+class SaleStreamLoader:
+    """``foreachBatch`` handler that keeps facts and weekly changes in ``store``.
+
+    ``parents`` holds the clean customers and products that headers and lines refer to.
+    """
 
+    def __init__(self, store: TableStore, parents: dict[str, DataFrame], registry: BranchRegistry):
+        self.store, self.parents, self.registry = store, parents, registry
 
-def prepare_warehouse(spark: SparkSession, extracts_dir: str, wh: TableStore) -> tuple[dict[str, DataFrame], BranchRegistry]:
-    """Dimensions from the static extracts, an empty calendar and an empty fact."""
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = self.store.spark
+        scratch = TableStore(spark, new_work_dir(spark, f"stream-batch-{batch_id}"), new=True)
+        scratch.create("batch", batch)
+        new = {t: scratch.read("batch").where(F.col("kind") == t).select(*schemas.extract_schema(t).fieldNames()) for t in STREAMED}
+        for t in STREAMED:
+            self.store.append(f"landing_{t}", new[t])
+        sales, lines = touched_rows(self.store.read("landing_sale"), self.store.read("landing_sale_item"), new["sale"], new["sale_item"])
+        scratch.create("lines", lines)
+        lines = scratch.read("lines")
+        clean = clean_tables({"sale": sales, "sale_item": lines}, self.registry, self.parents)
+        heads = clean["sale"].select("branch_code", "sale_id", "sale_date", "customer_id")
+        facts = clean["sale_item"].join(heads, ["branch_code", "sale_id"]).select(*LINE, F.struct(*FACT).alias("new"))
+
+        keys = lines.where(self.registry.is_registered()).select(*LINE).distinct()
+        stored = newest_facts(self.store.read("fact_sale_item").join(keys, LINE, "left_semi")).withColumnRenamed("fact", "old")
+        compared = keys.join(facts, LINE, "left").join(stored, LINE, "left")
+        scratch.create("changes", compared.where(~F.col("old").eqNullSafe(F.col("new"))))
+        changes, number = scratch.read("changes"), F.lit(int(batch_id)).cast("bigint").alias("batch_id")
+        # Facts come last: until they are written, a repeated batch finds the same changes and adds equal rows.
+        self.store.append("week_changes", weekly_changes(changes).select("*", number))
+        self.store.append("fact_sale_item", changes.select(*LINE, number, F.col("new").alias("fact")))
+
+
+FACT_VERSIONS = (
+    "branch_code string, sale_item_id bigint, batch_id bigint, fact struct<sale_id: bigint, sale_date: date, customer_id: bigint, "
+    "product_id: bigint, quantity: decimal(12,3), unit_price: decimal(12,2), line_amount: decimal(14,2)>"
+)
+
+
+def run_sale_stream(spark: SparkSession, extracts_dir: str, store: TableStore, checkpoint: str, table_dirs: dict[str, str] | None = None) -> None:
+    """Consume all available header and line files into ``store`` and stop (resumable from ``checkpoint``)."""
     registry = BranchRegistry.read(spark, extracts_dir)
-    static = {t: read_extract(spark, extracts_dir, t) for t in ["category", "customer", "product", "product_category"]}
-    empty = {t: spark.createDataFrame([], schemas.extract_schema(t)) for t in STREAMED}
-    load_initial(wh, clean_tables({**static, **empty}, registry), registry)
-    return static, registry
-
-
-def run_fact_stream(spark: SparkSession, extracts_dir: str, wh: TableStore, landing: TableStore, checkpoint: str, table_dirs: dict[str, str] | None = None) -> None:
-    """Consume all available header and line files into ``wh`` and stop (resumable from ``checkpoint``)."""
-    if not wh.exists("fact_sale_item"):
-        static, registry = prepare_warehouse(spark, extracts_dir, wh)
-    else:
-        registry = BranchRegistry.read(spark, extracts_dir)
-        static = {t: read_extract(spark, extracts_dir, t) for t in ["category", "customer", "product", "product_category"]}
-    loader = FactStreamLoader(wh, landing, static, registry)
+    if not store.exists("fact_sale_item"):
+        store.create("fact_sale_item", spark.createDataFrame([], FACT_VERSIONS))
+    parents = TableStore(spark, new_work_dir(spark, "stream-parents"), new=True)
+    for t, rows in clean_tables({t: read_extract(spark, extracts_dir, t) for t in ("customer", "product")}, registry).items():
+        parents.create(t, rows)
+    loader = SaleStreamLoader(store, parents.read_all(["customer", "product"]), registry)
     query = sale_stream(spark, extracts_dir, table_dirs=table_dirs).writeStream.foreachBatch(loader).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 
 
-class WeeklyStreamLoader:
-    """``foreachBatch`` handler keeping weekly revenue and quantity per branch current.
-
-    Each batch recomputes only the branch-weeks it touched (lines of the batch, and the
-    lines of any header it delivered), from all landed clean rows, and commits the
-    weekly table as a new version with those weeks replaced. Late and back-filled
-    sales simply touch old weeks. With ``approx`` the distinct orders and customers are
-    HyperLogLog++ estimates.
-    """
-
-    def __init__(self, weekly: TableStore, landing: TableStore, static: dict[str, DataFrame], registry: BranchRegistry, approx: bool = False):
-        self.weekly, self.landing, self.static, self.registry, self.approx = weekly, landing, static, registry, approx
+def streamed_facts(store: TableStore) -> DataFrame:
+    """One row per line that is clean by now, with its header's date and customer."""
+    return newest_facts(store.read("fact_sale_item")).where("fact is not null").select(*LINE, "fact.*")
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        land_batch(self.landing, batch, batch_id)
-        clean = clean_tables({**self.static, **{t: landed(self.landing, t) for t in STREAMED}}, self.registry)
-        lines = clean["sale_item"].join(clean["sale"].select("branch_code", "sale_id", "sale_date", "customer_id"), ["branch_code", "sale_id"])
-        touched_sales = batch.select("branch_code", "sale_id").distinct()
-        touched = lines.join(touched_sales, ["branch_code", "sale_id"], "left_semi").select(
-            "branch_code", M.iso_year("sale_date").alias("iso_year"), M.iso_week("sale_date").alias("iso_week")
-        ).distinct()
-        # A corrected header may move a sale to another week: its old week is touched too.
-        if self.weekly.exists("weekly"):
-            touched = touched.unionByName(self.weekly.read("weekly").select("branch_code", "iso_year", "iso_week").join(
-                self._weeks_of_sales(touched_sales), ["branch_code", "iso_year", "iso_week"], "left_semi"
-            )).distinct()
-        keyed = lines.withColumns({"iso_year": M.iso_year("sale_date"), "iso_week": M.iso_week("sale_date")})
-        affected = keyed.join(touched, ["branch_code", "iso_year", "iso_week"], "left_semi")
-        fresh = weekly_stream_measures(affected, self.approx)
-        if self.weekly.exists("weekly"):
-            kept = self.weekly.read("weekly").join(touched, ["branch_code", "iso_year", "iso_week"], "left_anti")
-            self.weekly.replace("weekly", kept.unionByName(fresh))
-        else:
-            self.weekly.replace("weekly", fresh)
-        self.weekly.replace("sale_weeks", keyed.select("branch_code", "sale_id", "iso_year", "iso_week").distinct())
 
-    def _weeks_of_sales(self, sales: DataFrame) -> DataFrame:
-        if not self.weekly.exists("sale_weeks"):
-            return sales.select("branch_code", F.lit(None).cast("int").alias("iso_year"), F.lit(None).cast("int").alias("iso_week")).limit(0)
-        return self.weekly.read("sale_weeks").join(sales, ["branch_code", "sale_id"], "left_semi").select("branch_code", "iso_year", "iso_week")
+def streamed_weeks(store: TableStore) -> DataFrame:
+    """Revenue and quantity per branch and ISO week: the sum of all changes."""
+    changes = store.read("week_changes").distinct()
+    weeks = changes.groupBy(*WEEK).agg(
+        F.sum("lines").alias("lines"), F.sum("revenue").cast(schemas.MART_MONEY).alias("revenue_total"), F.sum("quantity").cast(schemas.MART_QUANTITY).alias("items_qty_total")
+    )
+    return weeks.where("lines > 0").drop("lines")
 
 
-def weekly_stream_measures(lines: DataFrame, approx: bool) -> DataFrame:
-    per_sale = lines.groupBy("branch_code", "iso_year", "iso_week", "sale_id", "customer_id").agg(
-        F.sum("line_amount").alias("_rev"), F.sum("quantity").alias("_qty")
+def approximate_visitors(facts: DataFrame) -> DataFrame:
+    """HyperLogLog++ estimates of distinct orders and customers per branch and ISO week."""
+    return facts.groupBy("branch_code", M.iso_year("sale_date").alias("iso_year"), M.iso_week("sale_date").alias("iso_week")).agg(
+        F.approx_count_distinct("sale_id", 0.01).cast("double").alias("orders_approx"),
+        F.approx_count_distinct("customer_id", 0.01).cast("double").alias("customers_approx"),
     )
-    aggs = [F.sum("_rev").cast(schemas.MART_MONEY).alias("revenue_total"), F.sum("_qty").cast(schemas.MART_QUANTITY).alias("items_qty_total")]
-    if approx:
-        aggs += [
-            F.approx_count_distinct("sale_id", 0.01).cast("double").alias("orders_approx"),
-            F.approx_count_distinct("customer_id", 0.01).cast("double").alias("customers_approx"),
-        ]
-    return per_sale.groupBy("branch_code", "iso_year", "iso_week").agg(*aggs)
-
-
-def run_weekly_stream(
-    spark: SparkSession, extracts_dir: str, weekly: TableStore, landing: TableStore, checkpoint: str, approx: bool = False, table_dirs: dict[str, str] | None = None
-) -> None:
-    registry = BranchRegistry.read(spark, extracts_dir)
-    static = {t: read_extract(spark, extracts_dir, t) for t in ["category", "customer", "product", "product_category"]}
-    loader = WeeklyStreamLoader(weekly, landing, static, registry, approx)
-    query = sale_stream(spark, extracts_dir, table_dirs=table_dirs).writeStream.foreachBatch(loader).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()

@@ -1,5 +1,8 @@
 """Streaming loads end equal to their batch counterparts, in one batch or many, and resume after a stop."""
 
+import datetime as dt
+from decimal import Decimal as D
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,29 +37,64 @@ def test_fact_stream_in_one_batch_equals_batch_load(spark, data_dir, batch_facts
     assert sorted(tuple(r) for r in got.collect()) == batch_facts
 
 
-def test_fact_stream_in_many_batches_resumes_without_duplicates(spark, data_dir, workdir, batch_facts):
+def _facts(store):
+    return sorted(tuple(r) for r in S.streamed_facts(store).select(*FACT_COLUMNS).collect())
+
+
+def test_stream_in_many_batches_equals_batch_load_and_resumes(spark, data_dir, workdir, batch_facts):
     folder = f"{data_dir}/sf0.001"
     dirs = _split(spark, folder, workdir)
-    wh = TableStore(spark, f"{workdir}/wh", new=True)
-    landing = TableStore(spark, f"{workdir}/landing", new=True)
+    store = TableStore(spark, f"{workdir}/tables", new=True)
     checkpoint = f"{workdir}/checkpoint"
-    S.run_fact_stream(spark, folder, wh, landing, checkpoint, table_dirs=dirs)
+    S.run_sale_stream(spark, folder, store, checkpoint, table_dirs=dirs)
     # A second start finds nothing new in the checkpoint and appends nothing.
-    S.run_fact_stream(spark, folder, TableStore(spark, wh.root), TableStore(spark, landing.root), checkpoint, table_dirs=dirs)
-    view = load.read_fact_view(TableStore(spark, wh.root), BranchRegistry.read(spark, folder)).select(*FACT_COLUMNS)
-    assert sorted(tuple(r) for r in view.collect()) == batch_facts
+    store = TableStore(spark, store.root)
+    S.run_sale_stream(spark, folder, store, checkpoint, table_dirs=dirs)
+    assert _facts(store) == batch_facts
 
-
-def test_weekly_stream_equals_batch_measures(spark, data_dir, workdir):
-    folder = f"{data_dir}/sf0.001"
-    dirs = _split(spark, folder, workdir)
-    weekly = TableStore(spark, f"{workdir}/weekly", new=True)
-    S.run_weekly_stream(spark, folder, weekly, TableStore(spark, f"{workdir}/landing", new=True), f"{workdir}/ck", approx=True, table_dirs=dirs)
     expected = {(r.branch_code, r.iso_year, r.iso_week): r for r in mart.weekly_branch_sales(spark, folder).collect()}
-    got = {(r.branch_code, r.iso_year, r.iso_week): r for r in weekly.read("weekly").collect()}
+    got = {(r.branch_code, r.iso_year, r.iso_week): r for r in S.streamed_weeks(store).join(S.approximate_visitors(S.streamed_facts(store)), S.WEEK).collect()}
     assert set(got) == set(expected)
     for k, r in got.items():
         e = expected[k]
         assert (r.revenue_total, r.items_qty_total) == (e.revenue_total, e.items_qty_total)
         for est, exact in [(r.orders_approx, e.orders_count), (r.customers_approx, e.customers_count)]:
             assert abs(est - exact) <= (2 if exact < 40 else 0.05 * exact)
+
+
+def test_later_batches_correct_earlier_ones(spark, workdir):
+    """Made-up deliveries: a line is rejected, one moves to another sale, one sale moves to another week."""
+    at, day = (lambda n: dt.datetime(2025, 1, n)), (lambda n: dt.date(2025, 1, n))
+
+    def sale(sale_id, date, version):
+        return ("sale", "a", None, sale_id, 1, date, D(9), None, None, None, None, f"s{sale_id}", at(version))
+
+    def line(item_id, sale_id, quantity, version):
+        return ("sale_item", "a", item_id, sale_id, None, None, None, 1, D(quantity), D(2), D(2), f"i{item_id}", at(version))
+
+    schema = (
+        "kind string, branch_code string, sale_item_id bigint, sale_id bigint, customer_id bigint, sale_date date, total_amount decimal(14,2), product_id bigint, "
+        "quantity decimal(12,3), unit_price decimal(12,2), line_amount decimal(14,2), rowguid string, modifieddate timestamp"
+    )
+    parents = {
+        "customer": spark.createDataFrame([("a", 1)], "branch_code string, customer_id bigint"),
+        "product": spark.createDataFrame([("a", 1)], "branch_code string, product_id bigint"),
+    }
+    store = TableStore(spark, f"{workdir}/tables", new=True)
+    store.create("fact_sale_item", spark.createDataFrame([], S.FACT_VERSIONS))
+    load = S.SaleStreamLoader(store, parents, BranchRegistry({"a": 1}))
+    batches = [
+        [sale(1, day(1), 1), sale(2, day(8), 1), line(1, 1, 1, 1), line(2, 1, 1, 1), line(3, 2, 1, 1), line(4, 3, 1, 1)],
+        [line(1, 1, 0, 2), line(2, 2, 1, 2)],
+        [sale(1, day(20), 3), sale(2, day(15), 3), sale(3, day(1), 3)],
+    ]
+    seen = []
+    for number, rows in enumerate([*batches, batches[-1]]):
+        load(spark.createDataFrame(rows, schema), min(number, 2))
+        facts = {r.sale_item_id: (r.sale_id, r.sale_date) for r in S.streamed_facts(store).collect()}
+        weeks = {r.iso_week: int(r.items_qty_total) for r in S.streamed_weeks(store).collect()}
+        seen.append((facts, weeks))
+    assert seen[0] == ({1: (1, day(1)), 2: (1, day(1)), 3: (2, day(8))}, {1: 2, 2: 1})
+    assert seen[1] == ({2: (2, day(8)), 3: (2, day(8))}, {2: 2})
+    assert seen[2] == ({2: (2, day(15)), 3: (2, day(15)), 4: (3, day(1))}, {3: 2, 1: 1})
+    assert seen[3] == seen[2]
