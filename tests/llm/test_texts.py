@@ -92,6 +92,21 @@ def test_benchmark_items_are_found_also_reworded(spark):
     assert docs.select(F.size(benchmark_matches(docs, benchmark.where("item_id < 0"))).alias("n")).agg(F.sum("n")).first()[0] == 0
 
 
+def _found_items(spark, texts, items):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    return {(r["doc_id"], r["item_id"]) for r in docs.select("doc_id", F.explode(benchmark_matches(docs, benchmark)).alias("m")).select("doc_id", "m.item_id").collect()}
+
+
+def test_short_benchmark_items_are_found_among_any_words(spark):
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(3000)]
+    items = [rng.choices(words, k=n) for n in [*range(1, 20)] * 2]
+    clean = [["".join(rng.choices("klmnop", k=6)) for _ in range(200)] for _ in range(400)]
+    texts = [" ".join(c[:93] + x + c[93:]) for c, x in zip(clean, items, strict=False)] + [" ".join(c) for c in clean[len(items) :]]
+    assert {(i, i) for i in range(len(items))} <= _found_items(spark, texts, items)
+
+
 def test_model_beats_word_counts_on_held_out_texts(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "text")
     docs = docs.union(spark.createDataFrame([(-1, None), (-2, "")], "doc_id long, text string"))
