@@ -107,6 +107,16 @@ def test_short_benchmark_items_are_found_among_any_words(spark):
     assert {(i, i) for i in range(len(items))} <= _found_items(spark, texts, items)
 
 
+def test_long_benchmark_items_are_found_also_reworded(spark):
+    rng = random.Random(7)
+    words = ["".join(rng.choices("abcdefghij", k=rng.randint(2, 7))) for _ in range(3000)]
+    items = [rng.choices(words, k=n) for n in (100, 200, 300, 400, 800) * 4]
+    reworded = [[w if rng.random() > 0.12 else "other" for w in x] for x in items]
+    clean = [rng.choices(words, k=200) for _ in range(60)]
+    texts = [" ".join(c[:90] + x + c[90:]) for c, x in zip(clean, items + reworded, strict=False)] + [" ".join(c) for c in clean[40:]]
+    assert _found_items(spark, texts, items) == {(i, i % 20) for i in range(40)}
+
+
 def test_model_beats_word_counts_on_held_out_texts(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "text")
     docs = docs.union(spark.createDataFrame([(-1, None), (-2, "")], "doc_id long, text string"))
