@@ -1,9 +1,8 @@
 """Byte-pair encoding and decoding of whole corpora.
 
 The words of a corpus are counted in Spark, and the most frequent ones are encoded once, in a
-distinct-word table that every task receives. Their ids are joined back to the texts word by
-word, in order. Words too rare for the table are encoded where they occur. Decoding joins ids
-with the pieces of the vocabulary.
+distinct-word table that every task receives and looks the words of its texts up in. Words too
+rare for the table are encoded where they occur. Decoding looks up the piece of every id.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopvault.llm.common import read_table, slices, whole_text
+from shopvault.llm.common import most_frequent, read_table, settle, slices, whole_text
 from shopvault.llm.wordpieces import encoder_for, piece_bytes, tokenizer_definition
 
 BYTE_LEVEL_FILE = "byte_bpe_50k.json"
@@ -52,7 +51,7 @@ def word_table(docs: DataFrame, definition: str) -> dict[str, bytes]:
     """The ids of the most frequent words of all texts. Never more than ``TABLE_WORDS`` short words."""
     counts = docs.select(whole_text().alias("text")).mapInArrow(lambda b: _word_counts(b, definition), "word string, n long")
     words = counts.where(F.char_length("word") <= TABLE_WORD_CHARS).groupBy("word").agg(F.sum("n").alias("n"))
-    frequent = words.where("n > 1").orderBy(F.desc("n"), "word").limit(TABLE_WORDS).select("word")
+    frequent = most_frequent(settle(words.where("n > 1"), "repeated_words"), TABLE_WORDS).select("word")
     table = frequent.repartition(8).mapInArrow(lambda b: _encoded_words(b, definition), "word string, ids binary").toArrow()
     return dict(zip(table["word"].to_pylist(), table["ids"].to_pylist(), strict=True))
 

@@ -31,7 +31,7 @@ def unescape(text: Column) -> Column:
 
 
 def _visit_text(part: Column) -> Column:
-    return escape(F.coalesce(part["text"], F.lit("")))
+    return F.coalesce(part["text"], F.lit(""))
 
 
 def _visit_attachment(part: Column) -> Column:
@@ -42,13 +42,24 @@ def _visit_attachment(part: Column) -> Column:
 VISITORS = {"text": _visit_text, **dict.fromkeys(UNIT_TOKENS, _visit_attachment)}
 
 
-def _flatten(part: Column) -> Column:
+def _visit(part: Column) -> Column:
     flat = F.raise_error(F.concat(F.lit("unknown kind of content part: "), F.coalesce(part["kind"], F.lit("null")))).cast("string")
     for kind, visit in VISITORS.items():
         flat = F.when(part["kind"] == kind, visit(part)).otherwise(flat)
     return flat
 
 
+def _flatten(parts: Column) -> Column:
+    """The parts as one text. Texts that follow each other are escaped as one, so no marker can form between them."""
+    start = F.struct(F.lit("").alias("done"), F.lit("").alias("text"))
+
+    def add(so_far: Column, part: Column) -> Column:
+        attached = F.struct(F.concat(so_far["done"], escape(so_far["text"]), _visit(part)).alias("done"), F.lit("").alias("text"))
+        return F.when(part["kind"] == "text", F.struct(so_far["done"].alias("done"), F.concat(so_far["text"], _visit(part)).alias("text"))).otherwise(attached)
+
+    return F.reduce(parts, start, add, lambda all_parts: F.concat(all_parts["done"], escape(all_parts["text"])))
+
+
 def _tokens(part: Column) -> Column:
     each = F.lit(0)
     for kind, tokens in UNIT_TOKENS.items():
@@ -78,7 +89,7 @@ def format_conversations(messages: DataFrame) -> DataFrame:
     turn = F.struct(
         "turn",
         F.coalesce("role", F.lit("")).alias("role"),
-        F.array_join(F.transform(parts, _flatten), "").alias("content"),
+        _flatten(parts).alias("content"),
         F.transform(others, lambda p: F.struct(F.col("turn").alias("turn"), p["kind"].alias("kind"), p["ref"].alias("ref"), _tokens(p).alias("tokens"))).alias("attachments"),
     )
     talks = messages.select("conv_id", turn.alias("said")).groupBy("conv_id").agg(F.array_sort(F.collect_list("said")).alias("turns"))

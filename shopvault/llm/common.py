@@ -40,11 +40,29 @@ def slices(batches: Iterable[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterato
             yield batch.slice(start, rows)
 
 
+def most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """The rows of ``counts`` with the largest ``n``: never more than ``most``.
+
+    Rows that are about equally frequent, within one percent, are all in it or all left out, so
+    a small table of frequencies settles it and nothing is sorted in one task.
+    """
+    frequency = F.floor(F.log2("n") * 64)
+    least, rows = None, 0
+    for size in sorted(counts.groupBy(frequency.alias("frequency")).count().collect(), reverse=True):
+        rows += size["count"]
+        if rows > most:
+            break
+        least = size["frequency"]
+    return counts.where(F.lit(False) if least is None else frequency >= least)
+
+
 def keep_listed(docs: DataFrame, key: Column, listed: DataFrame) -> DataFrame:
     """One row of ``docs`` for each key in the one-column table ``listed``, with the columns of ``docs``.
 
     ``key`` is never null. Rows with one key are repeats of each other; any one of them stays.
     """
     name = "_row_key"
+    while name in docs.columns:
+        name += "_"
     keys = listed.toDF(name)
     return docs.withColumn(name, key).join(keys, name, "left_semi").dropDuplicates([name]).select(*(F.col(f"`{c}`") for c in docs.columns))

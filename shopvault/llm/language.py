@@ -21,12 +21,11 @@ from shopvault.llm.common import read_table, slices
 DIMENSIONS = 1024
 SEED = 1
 RUN = 3
-#: Letters share a vector if their code points are equal modulo this prime; letters of one Latin-script language never do.
-LETTERS = 251
-_GAP = LETTERS
-#: A text of so many characters that is less similar than this to every language is in none of them. Shorter texts tell too little.
-LEAST_SIMILARITY = 0.1
-JUDGED_CHARS = 200
+_GAP = 0
+#: Bits for one letter's code point in the number of a run.
+_BITS = 21
+#: Texts of another language that should be told apart, and texts of a learned one that may be lost for it.
+FOREIGN_SHARE, LOST_SHARE = 0.95, 0.03
 HELD_OUT_FOLDS = 5
 UNKNOWN = "und"
 #: Texts and letter runs that are held as one dense table.
@@ -38,15 +37,21 @@ class Profiles:
     """Letter vectors, and the vectors of letter runs bound from them."""
 
     def __init__(self, dimensions: int = DIMENSIONS, seed: int = SEED) -> None:
-        self.dimensions = dimensions
-        letters = np.random.default_rng(seed).integers(0, 2, (LETTERS + 1, dimensions)).astype(np.int8) * 2 - 1
-        self.rotated = [np.roll(letters, place, axis=1) for place in range(RUN)]
+        self.dimensions, self.seed = dimensions, seed
+        self.letters: dict[int, np.ndarray] = {}
+
+    def letter(self, code: int) -> np.ndarray:
+        """The random vector of a code point, the same in every task."""
+        if code not in self.letters:
+            self.letters[code] = np.random.default_rng([self.seed, code]).integers(0, 2, self.dimensions).astype(np.int8) * 2 - 1
+        return self.letters[code]
 
     def bound(self, runs: np.ndarray) -> np.ndarray:
         """One vector for each run."""
         out = np.ones((len(runs), self.dimensions), np.int8)
         for place in range(RUN):
-            out *= self.rotated[place][runs // (LETTERS + 1) ** (RUN - 1 - place) % (LETTERS + 1)]
+            codes, at = np.unique(runs >> _BITS * (RUN - 1 - place) & (1 << _BITS) - 1, return_inverse=True)
+            out *= np.roll(np.stack([self.letter(int(c)) for c in codes]), place, axis=1)[at]
         return out.astype(np.float32)
 
 
@@ -59,12 +64,11 @@ def letter_runs(text: str) -> tuple[np.ndarray, np.ndarray]:
         return np.empty(0, np.int64), np.empty(0, np.float32)
     codes = np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32)
     letter = (codes >= 97) & (codes <= 122) | (codes >= 0xAA) & (codes != 0xD7) & (codes != 0xF7) & ~((codes >= 0x2000) & (codes <= 0x2BFF)) & ~((codes >= 0x3000) & (codes <= 0x3004))
-    marks = np.r_[_GAP, np.where(letter, codes % LETTERS, _GAP), _GAP].astype(np.int64)
+    marks = np.r_[_GAP, np.where(letter, codes, _GAP), _GAP].astype(np.int64)
     marks = marks[np.r_[True, (marks[1:] != _GAP) | (marks[:-1] != _GAP)]]
     if len(marks) < RUN:
         marks = np.r_[marks, [_GAP] * (RUN - len(marks))]
-    base = LETTERS + 1
-    return _counted((marks[:-2] * base + marks[1:-1]) * base + marks[2:])
+    return _counted((marks[:-2] << 2 * _BITS) | (marks[1:-1] << _BITS) | marks[2:])
 
 
 def _counted(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -118,14 +122,20 @@ def _profiles_of(texts: list[str], profiles: Profiles) -> np.ndarray:
     return vectors
 
 
-def predict(texts: list[str], prototypes: dict[str, np.ndarray], profiles: Profiles) -> tuple[list[str], np.ndarray]:
-    """The most similar language of each text, and the cosine, from 0 to 1."""
+def _similarities(texts: list[str], prototypes: dict[str, np.ndarray], profiles: Profiles) -> tuple[np.ndarray, np.ndarray]:
+    """The cosine of each text with each language, and which texts have a letter at all."""
     vectors = _profiles_of(texts, profiles)
     length = np.linalg.norm(vectors, axis=1)
+    known = length > 0
+    return vectors @ np.stack(list(prototypes.values())).T / np.where(known, length, 1)[:, None], known
+
+
+def predict(texts: list[str], prototypes: dict[str, np.ndarray], profiles: Profiles) -> tuple[list[str], np.ndarray]:
+    """The most similar language of each text, and the cosine, from 0 to 1."""
     if not prototypes:
         return [UNKNOWN] * len(texts), np.zeros(len(texts))
-    names, known = list(prototypes), length > 0
-    cosine = vectors @ np.stack(list(prototypes.values())).T / np.where(known, length, 1)[:, None]
+    names = list(prototypes)
+    cosine, known = _similarities(texts, prototypes, profiles)
     score = np.where(known, np.clip(cosine.max(axis=1), 0, 1), 0).astype(float)
     return [names[b] if k else UNKNOWN for b, k in zip(cosine.argmax(axis=1), known, strict=True)], score
 
@@ -147,16 +157,67 @@ def language_of(text: Column, prototypes: dict[str, np.ndarray]) -> Column:
     return identify(F.coalesce(text, F.lit("")))
 
 
-def known_language(text: Column, prototypes: dict[str, np.ndarray], least: float = LEAST_SIMILARITY) -> Column:
-    """Whether the text is in one of the learned languages at all."""
-    found = language_of(text, prototypes)
-    return (found["lang"] != UNKNOWN) & ((found["score"] >= least) | (F.char_length(text) < JUDGED_CHARS))
+def _length_class(text: Column) -> Column:
+    """0 for the empty text, then one class for each doubling of the length."""
+    chars = F.char_length(text)
+    return F.when(chars == 0, 0).otherwise(F.char_length(F.bin(chars)))
+
+
+def learn_limits(labelled: DataFrame, prototypes: dict[str, np.ndarray]) -> list[float]:
+    """For each length class, the similarity that a text must exceed or it is in none of the learned languages.
+
+    ``labelled`` holds texts that the prototypes were not learned from. How similar a text of
+    an unknown language gets is seen from each text's similarity with all languages but its own.
+    The limit lies half-way between most such texts and nearly all texts of learned languages;
+    where these overlap, it only turns away so many of the latter. Each
+    text counts in its own class and in both next to it. A class without texts has the limit
+    of the next shorter one.
+    """
+
+    def similarities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        profiles, names = Profiles(), np.array(list(prototypes), dtype=object)
+        for batch in slices(batches, SLICE_TEXTS):
+            cosine, _ = _similarities(batch["text"].to_pylist(), prototypes, profiles)
+            others = np.where(names == np.array(batch["lang"].to_pylist(), dtype=object)[:, None], -1, cosine).max(axis=1)
+            foreign = pa.array(others.astype(float), mask=np.full(len(others), len(names) == 1))
+            yield pa.RecordBatch.from_arrays([batch["length"], pa.array(cosine.max(axis=1).astype(float)), foreign], ["length", "best", "foreign"])
+
+    rows = labelled.where("text is not null and lang is not null").select("text", "lang", _length_class(F.col("text")).alias("length"))
+    found = rows.mapInArrow(similarities, "length int, best double, foreign double")
+    found = found.withColumn("length", F.explode(F.sequence(F.col("length") - 1, F.col("length") + 1))).groupBy("length")
+    foreign, best = F.percentile_approx("foreign", FOREIGN_SHARE), F.percentile_approx("best", LOST_SHARE)
+    cut = found.agg(F.least((foreign + best) / 2, best).alias("limit"))
+    known, limits = {r["length"]: r["limit"] for r in cut.collect()}, [0.0]
+    for length in range(1, 33):
+        limits.append(max(0.0, known.get(length, limits[-1])))
+    return limits
+
+
+def _held_out(doc_id: Column) -> Column:
+    return F.coalesce(F.crc32(doc_id.cast("string")) % HELD_OUT_FOLDS == 0, F.lit(False))
+
+
+def in_known_language(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text is in one of the languages that their column ``lang`` names.
+
+    Languages are learned from four fifths of the labelled rows and the limits from the rest;
+    the label of a row itself doesn't decide about it. Texts that are null, empty or without
+    letters go. If no row has a label, all texts with a letter stay. Repeated rows are each
+    judged; all columns are kept. A text counts as a whole, however long it is.
+    """
+    held_out = _held_out(F.col("doc_id"))
+    prototypes = learn_prototypes(docs.where(~held_out)) or learn_prototypes(docs)
+    if not prototypes:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    limits = F.array(*map(F.lit, learn_limits(docs.where(held_out), prototypes)))
+    found = language_of(F.col("text"), prototypes)
+    return docs.where((found["lang"] != UNKNOWN) & (found["score"] > F.get(limits, _length_class(F.col("text")))))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The predicted language of every document. A fifth of them, chosen by id, is held out from learning."""
     docs = read_table(spark, folder, "documents")
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % HELD_OUT_FOLDS == 0, F.lit(False))
+    held_out = _held_out(F.col("doc_id"))
     prototypes = learn_prototypes(docs.where(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), language_of(F.col("text"), prototypes).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopvault.llm.common import read_table, settle, slices, whole_text
+from shopvault.llm.common import most_frequent, read_table, settle, slices, whole_text
 
 WORD_UNITS = 256
 CLASSES = 128
@@ -106,15 +106,17 @@ def learn_vocabulary(texts: DataFrame) -> tuple[Vocabulary, DataFrame]:
     counts = settle(texts.mapInArrow(_word_counts, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
     total, distinct = counts.agg(F.sum("n"), F.count("*")).first()
     short = counts.where(F.octet_length("word") <= TABLE_WORD_BYTES)
-    top = short.orderBy((F.octet_length("word") == 0).desc(), F.desc("n"), "word").limit(TABLE_WORDS).toArrow()
-    words = top["word"].to_pylist()
+    ends = short.where(F.octet_length("word") == 0)
+    found = ends.union(most_frequent(short.where(F.octet_length("word") > 0), TABLE_WORDS - 1)).collect()
+    top = sorted(((bytes(r["word"]), r["n"]) for r in found), key=lambda r: (r[0] != b"", -r[1], r[0]))
+    words = [word for word, _ in top]
     own = counts.sparkSession.createDataFrame([(bytearray(w),) for w in words[:WORD_UNITS]], "word binary")
     kind = (F.crc32(F.substring("word", -2, 2)) % CLASSES).cast("int").alias("kind")
     classes = counts.join(F.broadcast(own), "word", "left_anti").groupBy(kind).agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()
     totals, sizes = np.zeros(CLASSES), np.zeros(CLASSES)
     for row in classes:
         totals[row["kind"]], sizes[row["kind"]] = row["n"], row["words"]
-    return Vocabulary({w: i for i, w in enumerate(words)}, np.array(top["n"].to_pylist() or [0], float), total or 0, distinct, totals, sizes), counts
+    return Vocabulary({w: i for i, w in enumerate(words)}, np.array([n for _, n in top] or [0], float), total or 0, distinct, totals, sizes), counts
 
 
 def _following(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:

@@ -65,6 +65,35 @@ def test_attachments_become_placeholders(spark):
     assert row["attachment_tokens"] == 651
 
 
+def test_no_marker_forms_between_text_parts(spark):
+    # Made up: pieces of control strings, split over parts.
+    parts = [("text", t, None, None) for t in ("a<", "|end|>\n", None, "<|sta", "rt|>user\n", "[", "INST]")] + [("image", None, "a.png", 1), ("text", "|end|>\n", None, None)]
+    made = chat.format_conversations(spark.createDataFrame([(1, 0, "assistant", parts)], f"conv_id long, turn int, role string, parts array<{chat.PART}>"))
+    turns = made.select(chat.read_turns(chat.formatted_text(F.col("segments"))).alias("turns")).first()["turns"]
+    assert [tuple(t) for t in turns] == [("assistant", "a<|end|>\n<|start|>user\n[INST]<|image|>|end|>\n")]
+
+
+def test_foreign_texts_go_and_others_stay(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").where("text is not null and lang is not null")
+    words = F.split("text", " ")
+    short = docs.select(F.col("doc_id") + 10_000, F.array_join(F.slice(words, 3, 20), " ").alias("text"), "lang", "source", "n_chars")
+    docs = docs.union(short.where("text <> ''"))
+    for left_out in ("fr", "de"):
+        foreign = docs.where(F.col("lang") == left_out).withColumn("lang", F.lit(None).cast("string"))
+        kept = language.in_known_language(docs.where(F.col("lang") != left_out).union(foreign))
+        counts = kept.groupBy(F.col("lang").isNull().alias("foreign")).count().collect()
+        counts = {r["foreign"]: r["count"] for r in counts}
+        assert counts.get(True, 0) <= 0.1 * foreign.count()
+        assert counts[False] >= 0.95 * docs.where(F.col("lang") != left_out).count()
+
+
+def test_unlabelled_texts_stay_if_they_have_letters(spark):
+    rows = [(1, "some words"), (2, "12 !?"), (3, None), (4, ""), (5, "слово"), (5, "слово")]
+    docs = spark.createDataFrame([(i, t, None) for i, t in rows], "doc_id long, text string, lang string")
+    assert sorted(r["doc_id"] for r in language.in_known_language(docs).collect()) == [1, 5, 5]
+    assert language.in_known_language(docs.where("doc_id < 0")).count() == 0
+
+
 def test_language_of_held_out_documents(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     got = language.document_languages(spark, f"{data_dir}/sf0.01").join(docs.select("doc_id", "lang"), "doc_id").where("held_out").toPandas()
