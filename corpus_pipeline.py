@@ -17,7 +17,7 @@ from shopvault.llm.common import keep_listed, read_table, settle, whole_text
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters and those in none of the labelled languages."""
-    return docs.where(language.known_language(F.col("text"), language.learn_prototypes(docs)))
+    return language.in_known_language(docs)
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
