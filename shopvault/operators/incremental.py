@@ -104,11 +104,10 @@ def new_facts(
     lines = W.sale_lines(items, sales, registry)
     resolved = W.resolve_fact_keys(lines, dims["dim_customer"], dims["dim_product"], dims["dim_date"])
     fresh = absent_from(resolved, fact, keys)
-    if match != "line":
-        # A loaded line that now names another product would get a second fact.
-        line = MATCH_KEYS["line"]
-        clash = F.when(F.col("_held"), F.raise_error(F.lit("a loaded sale line names another product")).cast("bigint")).otherwise(F.col("sale_item_id"))
-        held = fact.join(fresh.select(*line), line, "left_semi").select(*line, F.lit(True).alias("_held"))
-        fresh = fresh.join(held, line, "left").withColumn("sale_item_id", clash).drop("_held")
+    # A loaded line that now names another sale or product would get a second fact.
+    line = ["branch_key", "sale_item_id"]
+    clash = F.when(F.col("_held"), F.raise_error(F.lit("a loaded sale line names another sale or product")).cast("bigint")).otherwise(F.col("sale_item_id"))
+    held = fact.join(fresh.select(*line), line, "left_semi").select(*line, F.lit(True).alias("_held"))
+    fresh = fresh.join(held, line, "left").withColumn("sale_item_id", clash).drop("_held")
     return W.key_facts(fresh, after=fact.agg(F.max("fact_key")).scalar())
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopvault import schemas
-from shopvault.functions.calendar import days_between, with_calendar_parts
+from shopvault.functions.calendar import as_date, days_between, with_calendar_parts
 from shopvault.functions.keys import assign_surrogate_keys, write_with_keys
 from shopvault.sources.extracts import BranchRegistry
 
@@ -150,6 +150,25 @@ def fact_table_rows(facts: DataFrame) -> DataFrame:
     return facts.select(*schemas.WAREHOUSE["fact_sale_item"].fieldNames())
 
 
+#: The fact table is divided by the month of sale, so a date range reads and a correction rewrites only its months.
+FACT_MONTH = "sale_month"
+
+
+def sale_month(day: Column | str) -> Column:
+    return F.date_format(day, "yyyy-MM").alias(FACT_MONTH)
+
+
+def monthly_fact_rows(facts: DataFrame) -> DataFrame:
+    """Rows for the fact table with their month, from facts that have a ``sale_date``."""
+    return facts.select(*schemas.WAREHOUSE["fact_sale_item"].fieldNames(), sale_month("sale_date"))
+
+
+def months_between(start, end) -> list[str]:
+    """The months of an inclusive date range, as the fact table names them."""
+    first, last = (d.year * 12 + d.month - 1 for d in (as_date(start), as_date(end)))
+    return [f"{m // 12:04d}-{m % 12 + 1:02d}" for m in range(first, last + 1)]
+
+
 def fact_view(fact: DataFrame, dims: dict[str, DataFrame], registry: BranchRegistry) -> DataFrame:
     """Stored facts with their natural columns: branch code, date, customer and product ids."""
     return (

@@ -69,8 +69,13 @@ def _resolved(wh: TableStore, current: TableStore, registry: BranchRegistry) ->
 
 
 def _replace_facts(wh: TableStore, changed: DataFrame) -> None:
-    kept = wh.read("fact_sale_item").join(changed.select("fact_key"), "fact_key", "left_anti")
-    wh.replace("fact_sale_item", W.fact_table_rows(kept).unionByName(W.fact_table_rows(changed)))
+    """Write the changed facts. Only the months in which they lay or lie are rewritten."""
+    days = wh.read("dim_date").select("date_key", F.col("full_date").alias("sale_date"))
+    keys = changed.select("date_key").union(changed.select("old_date_key")).distinct()
+    months = sorted(r[0] for r in days.join(keys, "date_key").select(W.sale_month("sale_date")).distinct().collect())
+    kept = wh.read("fact_sale_item", months).join(changed.select("fact_key"), "fact_key", "left_anti")
+    rows = W.fact_table_rows(kept).unionByName(W.fact_table_rows(changed))
+    wh.replace_parts("fact_sale_item", W.monthly_fact_rows(rows.join(days, "date_key")), months)
 
 
 def correct_facts(wh: TableStore, current: TableStore, registry: BranchRegistry) -> DataFrame:
@@ -191,7 +196,7 @@ def update_warehouse(wh: TableStore, clean: dict[str, DataFrame], current: Table
         new = W.key_facts(I.absent_from(resolved, fact, C.LINE), after=fact.agg(F.max("fact_key")).scalar())
         if updated:
             _replace_facts(wh, changed)
-        inserted = wh.append("fact_sale_item", W.fact_table_rows(new))
+        inserted = wh.append("fact_sale_item", W.monthly_fact_rows(new))
         report["fact_sale_item"] = inserted, updated
         dates = changed.select("date_key").union(changed.select("old_date_key")).union(wh.read_last_written("fact_sale_item").select("date_key"))
         current.create("weeks", weeks_of(wh.read("dim_date"), dates))

@@ -9,8 +9,9 @@ it is now and appends the rest with keys above those already issued, so
   steps now find nothing new, the others do their work, and the warehouse ends as
   if the first run had not stopped.
 
-Appends add files to the table folder in one job commit, so a step that fails
-leaves its table unchanged.
+All tables of a load are published together: a load that fails or is refused leaves the
+warehouse as it was. A regular load starts from the rows that changed since the last one
+(:func:`load_changes`) and only cleans these and what depends on them.
 """
 
 from __future__ import annotations
@@ -26,8 +27,9 @@ from shopvault import schemas
 from shopvault.operators import incremental as I
 from shopvault.operators import replay
 from shopvault.operators import warehouse as W
+from shopvault.operators.changes import affected_ids, row_ids, with_referred_rows
 from shopvault.operators.cleaning import clean_tables
-from shopvault.plans.ingest import clean_rows_ctes
+from shopvault.plans.ingest import clean_rows_ctes, clean_tables_from, ingest
 from shopvault.plans.load import build_warehouse, clean_rows, fixed_bounds
 from shopvault.sources.extracts import BranchRegistry, read_extracts
 from shopvault.session import new_work_dir
@@ -52,13 +54,15 @@ def load_incremental(
     """Append new rows of every warehouse table; returns rows appended per count name.
 
     ``steps`` limits the run to some tables (by warehouse table name); ``after_write``
-    is called with each table name once its append has committed.
+    is called with each table name once its rows are written. The tables are published together.
     """
+    with store.transaction():
+        return _append_new_rows(store, clean, registry, match, set(steps or schemas.WAREHOUSE_ORDER), after_write or (lambda _name: None))
+
+
+def _append_new_rows(store: TableStore, clean: dict[str, DataFrame], registry: BranchRegistry, match: str, wanted: set[str], done: Callable[[str], None]) -> dict[str, int]:
     spark = store.spark
-    wanted = set(steps or schemas.WAREHOUSE_ORDER)
-    done = after_write or (lambda _name: None)
     counts = {"new_branches": 0, **{n: 0 for n in COUNT_NAMES}}
-
     if "dim_branch" in wanted:
         counts["new_branches"] = store.append("dim_branch", I.new_branches(registry, spark, store.read("dim_branch")))
         done("dim_branch")
@@ -76,24 +80,50 @@ def load_incremental(
         done("bridge_product_category")
     if "fact_sale_item" in wanted:
         facts = I.new_facts(clean["sale_item"], clean["sale"], registry, dims, store.read("fact_sale_item"), match)
-        counts["new_facts"] = store.append("fact_sale_item", W.fact_table_rows(facts))
+        counts["new_facts"] = store.append("fact_sale_item", W.monthly_fact_rows(facts))
         done("fact_sale_item")
     return counts
 
 
+def changed_clean_rows(store: TableStore, extracts: dict[str, DataFrame], registry: BranchRegistry, since) -> dict[str, DataFrame]:
+    """Clean rows that versions from ``since`` on can add to the warehouse, with the rows that they refer to.
+
+    Of a branch that the warehouse doesn't know yet, all rows count as changed.
+    """
+    spark = store.spark
+    known = [r["branch_code"] for r in store.read("dim_branch").select("branch_code").collect()]
+    recent = (F.col("modifieddate") >= F.lit(since).cast("timestamp")) | ~F.col("branch_code").isin(known)
+    changed = {t: row_ids(df.where(registry.is_registered() & recent), t) for t, df in extracts.items()}
+    held = {
+        table: store.read(name).select(registry.code_of("branch_key").alias("branch_code"), id_col)
+        for name, (table, id_col, *_rest) in W.DIMENSIONS.items()
+    }
+    scratch = TableStore(spark, new_work_dir(spark, "changed-rows"), new=True)
+    with scratch.transaction():
+        for table, ids in affected_ids(extracts, changed, held).items():
+            scratch.create(f"ids_{table}", ids)
+        ids = {t: scratch.read(f"ids_{t}") for t in extracts}
+        ingest(with_referred_rows(extracts, ids), registry, scratch, verify_keys=False)
+    return clean_tables_from(scratch)
+
+
+def load_changes(store: TableStore, extracts: dict[str, DataFrame], registry: BranchRegistry, since, match: str = "sale_product") -> dict[str, int]:
+    """Incremental load of what changed from ``since`` on: the same result as a load of all rows."""
+    return load_incremental(store, changed_clean_rows(store, extracts, registry, since), registry, match)
+
+
 def counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     return spark.createDataFrame([tuple(int(counts[n]) for n in COUNT_NAMES)], COUNTS_SCHEMA)
 
 
 def snapshot_then_incremental(spark: SparkSession, extracts_dir: str, snapshot_before=SNAPSHOT_BEFORE, match: str = "sale_product"):
-    """Load the extracts as they stood before ``snapshot_before``, then load all rows incrementally.
+    """Load the extracts as they stood before ``snapshot_before``, then what changed since.
 
-    Returns ``(store, registry, clean, counts)``.
+    Returns ``(store, registry, counts)``.
     """
     store, registry = build_warehouse(spark, extracts_dir, as_of=snapshot_before)
-    clean = clean_rows(spark, extracts_dir, registry)
-    counts = load_incremental(store, clean, registry, match)
-    return store, registry, clean, counts
+    counts = load_changes(store, read_extracts(spark, extracts_dir), registry, snapshot_before, match)
+    return store, registry, counts
 
 
 # ---- jobs over the extracts -----------------------------------------------------
@@ -101,7 +131,7 @@ def snapshot_then_incremental(spark: SparkSession, extracts_dir: str, snapshot_b
 
 def incremental_warehouse_load(spark: SparkSession, extracts_dir: str, snapshot_before=SNAPSHOT_BEFORE) -> DataFrame:
     """Six counts of rows an incremental load appends after a snapshot load."""
-    _store, _registry, _clean, counts = snapshot_then_incremental(spark, extracts_dir, snapshot_before)
+    _store, _registry, counts = snapshot_then_incremental(spark, extracts_dir, snapshot_before)
     return counts_frame(spark, counts)
 
 

@@ -61,7 +61,7 @@ def load_initial(store: TableStore, clean: dict[str, DataFrame], registry: Branc
         written["bridge_product_category"] = store.create("bridge_product_category", bridge.select("product_key", "category_key"))
         lines = W.sale_lines(clean["sale_item"], clean["sale"], registry)
         resolved = W.resolve_fact_keys(lines, dims["dim_customer"], dims["dim_product"], dims["dim_date"], strict=True)
-        written["fact_sale_item"] = store.create("fact_sale_item", W.fact_table_rows(W.key_facts(resolved)))
+        written["fact_sale_item"] = store.create("fact_sale_item", W.monthly_fact_rows(W.key_facts(resolved)), divide_by=W.FACT_MONTH)
     return written
 
 

@@ -67,7 +67,7 @@ def _scope(wh: TableStore, registry: BranchRegistry, branch_codes: list[str], st
     if unknown:
         raise R.RestoreError(f"unknown branch {unknown[0]!r}")
     keys = [int(known[b]) for b in branch_codes]
-    scope = R.scope_facts(wh.read("fact_sale_item"), wh.read("dim_date"), start, end, keys)
+    scope = R.scope_facts(wh.read("fact_sale_item", W.months_between(start, end)), wh.read("dim_date"), start, end, keys)
     if require_facts and scope.isEmpty():
         raise R.RestoreError(f"no facts for {branch_codes} between {start} and {end}")
     return scope, keys
@@ -210,10 +210,10 @@ def append_log(db: TableStore, start, end, per_branch: dict[str, dict[str, int]]
     return db.append("restore_log", spark.createDataFrame(rows, schemas.RESTORE_LOG))
 
 
-def _ts(value):
-    if isinstance(value, dt.datetime):
-        return value.replace(tzinfo=None) if value.tzinfo else value
-    return dt.datetime.fromisoformat(str(value).replace("Z", "+00:00")).astimezone(dt.timezone.utc).replace(tzinfo=None)
+def _ts(value) -> dt.datetime:
+    """A moment with its time zone, UTC unless it names another: without one, Spark would take it in the driver's zone."""
+    moment = value if isinstance(value, dt.datetime) else dt.datetime.fromisoformat(str(value).replace("Z", "+00:00"))
+    return moment if moment.tzinfo else moment.replace(tzinfo=dt.timezone.utc)
 
 
 LONG_SCHEMA = [
@@ -336,7 +336,7 @@ def restore_all_branches(spark: SparkSession, extracts_dir: str, start="2025-01-
     """Disaster recovery: restore every registered branch with facts in range in one run."""
     wh, registry, db = _fresh(spark, extracts_dir)
     start_d, end_d = R.validate_range(start, end)
-    scope = R.scope_facts(wh.read("fact_sale_item"), wh.read("dim_date"), start_d, end_d)
+    scope = R.scope_facts(wh.read("fact_sale_item", W.months_between(start_d, end_d)), wh.read("dim_date"), start_d, end_d)
     present = {r["branch_key"] for r in scope.select("branch_key").distinct().collect()}
     codes = [c for c in registry.codes if registry.keys[c] in present]
     per_branch = restore_keep_ids(wh, registry, db, codes, start_d, end_d, run_at=RUN_AT) if codes else {}
