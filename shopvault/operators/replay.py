@@ -42,11 +42,15 @@ def _valid(table: str, df: DataFrame) -> Column:
     return cond
 
 
-def clean_intervals(table: str, extract: DataFrame, registry: BranchRegistry) -> DataFrame:
-    """Spans ``[from_day, to_day)`` (``to_day`` null = still current) in which a key's row passes the value rules."""
+def clean_intervals(table: str, extract: DataFrame, registry: BranchRegistry, monthly: bool = False) -> DataFrame:
+    """Spans ``[from_day, to_day)`` (``to_day`` null = still current) in which a key's row passes the value rules.
+
+    ``monthly`` looks at the rows at the end of each month instead of each day; a month is named by its first day.
+    """
     keys = ["branch_code", *schemas.BRANCH_KEYS[table]]
     zone = extract.sparkSession.conf.get("spark.sql.session.timeZone")
-    rows = extract.where(registry.is_registered()).withColumn("_day", utc_date("modifieddate", zone))
+    day = utc_date("modifieddate", zone)
+    rows = extract.where(registry.is_registered()).withColumn("_day", F.trunc(day, "month") if monthly else day)
     per_day = latest_versions(rows, [*keys, "_day"])
     nxt = Window.partitionBy(*keys).orderBy("_day")
     spans = per_day.withColumns({"_valid": _valid(table, per_day.drop("_day")), "to_day": F.lead("_day").over(nxt)})
@@ -64,16 +68,34 @@ def _overlap(left: DataFrame, right: DataFrame, on: list[str], keep: list[str])
     )
 
 
-def line_clean_spans(extracts: dict[str, DataFrame], registry: BranchRegistry) -> DataFrame:
-    """``(branch_code, sale_item_id, from_day, to_day)`` spans in which a line is a clean row."""
-    lines = clean_intervals("sale_item", extracts["sale_item"], registry).select("branch_code", "sale_item_id", "sale_id", "product_id", "from_day", "to_day")
-    heads = clean_intervals("sale", extracts["sale"], registry).select("branch_code", "sale_id", "customer_id", "from_day", "to_day")
-    customers = clean_intervals("customer", extracts["customer"], registry).select("branch_code", "customer_id", "from_day", "to_day")
-    products = clean_intervals("product", extracts["product"], registry).select("branch_code", "product_id", "from_day", "to_day")
-    with_head = _overlap(lines, heads, ["branch_code", "sale_id"], ["customer_id"])
-    with_customer = _overlap(with_head, customers, ["branch_code", "customer_id"], [])
-    with_product = _overlap(with_customer, products, ["branch_code", "product_id"], [])
-    return with_product.select("branch_code", "sale_item_id", "from_day", "to_day")
+def line_clean_spans(extracts: dict[str, DataFrame], registry: BranchRegistry, monthly: bool = False) -> DataFrame:
+    """Spans in which a line is a clean row, with its values and its header's date and customer at that time."""
+    spans = {t: clean_intervals(t, extracts[t], registry, monthly).drop("modifieddate", "rowguid") for t in ("sale_item", "sale", "customer", "product")}
+    with_head = _overlap(spans["sale_item"], spans["sale"], ["branch_code", "sale_id"], ["customer_id", "sale_date"])
+    with_customer = _overlap(with_head, spans["customer"], ["branch_code", "customer_id"], [])
+    return _overlap(with_customer, spans["product"], ["branch_code", "product_id"], [])
+
+
+def known_revenue(spans: DataFrame) -> DataFrame:
+    """How revenue and number of facts of each branch and month of sale changed from one month end to the next.
+
+    ``spans`` are monthly spans of clean lines. A line adds its amount when a span begins and takes it back when
+    the span ends, so only months in which something changed have rows.
+    """
+    sale_month = F.trunc("sale_date", "month").alias("sale_month")
+    steps = [
+        spans.where(F.col(at).isNotNull()).select("branch_code", sale_month, F.col(at).alias("known_month"), (F.col("line_amount") * sign).alias("amount"), F.lit(sign).alias("lines"))
+        for at, sign in (("from_day", 1), ("to_day", -1))
+    ]
+    key = ["branch_code", "sale_month", "known_month"]
+    changes = steps[0].union(steps[1]).groupBy(*key).agg(F.sum("amount").alias("amount"), F.sum("lines").alias("lines")).where("amount <> 0 or lines <> 0")
+    so_far = Window.partitionBy("branch_code", "sale_month").orderBy("known_month")
+    return changes.select(
+        *key,
+        F.sum("amount").over(so_far).cast(schemas.MART_MONEY).alias("revenue_total"),
+        F.sum("lines").over(so_far).cast("bigint").alias("lines_count"),
+        F.col("amount").cast(schemas.MART_MONEY).alias("revenue_change"),
+    )
 
 
 def load_days(spans: DataFrame, snapshot_day: dt.date) -> DataFrame:

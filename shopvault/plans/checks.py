@@ -4,14 +4,18 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopvault import schemas
+from shopvault.functions.calendar import iso_week, iso_year
 from shopvault.operators import quality as Q
+from shopvault.operators.references import WAREHOUSE_REFERENCES, dependants, rows_to_delete
+from shopvault.operators.warehouse import FACT_MONTH, monthly_fact_rows
 from shopvault.plans.ingest import CLEAN_ROWS_SQL
 from shopvault.plans.load import build_warehouse
+from shopvault.plans.mart import refresh_weeks
 from shopvault.session import new_work_dir
 from shopvault.sources.extracts import read_extract, read_extracts
 from shopvault.sources.store import TableStore
@@ -130,6 +134,56 @@ def delete_rows_with_cascade(spark: SparkSession, extracts_dir: str, price_at_le
     return snapshot.read("outcome")
 
 
+#: First column of each table, which names a row; links are named by both of their columns.
+ROW_KEYS = {t: [s.fieldNames()[0]] for t, s in (schemas.WAREHOUSE | schemas.MART).items()} | {"bridge_product_category": ["product_key", "category_key"]}
+
+
+def delete_rows(source: TableStore, target: TableStore, start: str, condition: Column, cascade: bool) -> dict[str, int]:
+    """Delete the rows of a warehouse table that meet ``condition``; returns rows lost per dependent table.
+
+    The tables that lose rows are written to ``target`` without them, all together or none; ``target`` may be
+    ``source`` itself. With ``cascade`` everything that refers to a deleted row goes too, otherwise rows in use stay.
+    """
+    names = dependants(start, WAREHOUSE_REFERENCES)
+    tables = source.read_all(names)
+    gone = rows_to_delete(tables, start, tables[start].where(condition), WAREHOUSE_REFERENCES, cascade)
+    scratch = TableStore(source.spark, new_work_dir(source.spark, "deleted-rows"), new=True)
+    with scratch.transaction():
+        lost = {name: scratch.create(name, rows.select(*ROW_KEYS[name])) for name, rows in gone.items()}
+    with target.transaction():
+        for name in (n for n, rows in lost.items() if rows):
+            kept = tables[name].join(scratch.read(name), ROW_KEYS[name], "left_anti").select(*tables[name].columns)
+            if name == "fact_sale_item":
+                days = source.read("dim_date").select("date_key", F.col("full_date").alias("sale_date"))
+                target.replace(name, monthly_fact_rows(kept.join(days, "date_key")), divide_by=FACT_MONTH)
+            else:
+                target.replace(name, kept)
+    return {name: lost.get(name, 0) for name in names}
+
+
+#: Example requests: a closed branch, a year, a branch's customers, cheap products, a branch's categories.
+DELETE_REQUESTS = [
+    ("dim_branch", "branch_code = 'mill'"),
+    ("dim_date", "year = 2022"),
+    ("dim_customer", "branch_key = (hill)"),
+    ("dim_product", "list_price < 5.00"),
+    ("dim_category", "branch_key = (lake)"),
+]
+
+
+def delete_with_dependants(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """Rows that each warehouse table loses by the example requests, with rows in use kept or deleted as well."""
+    wh, registry = build_warehouse(spark, extracts_dir)
+    refresh_weeks(wh, wh, wh.read("dim_date").select(iso_year("full_date").alias("iso_year"), iso_week("full_date").alias("iso_week")))
+    rows = []
+    for start, condition in DELETE_REQUESTS:
+        for code in ("hill", "lake"):
+            condition = condition.replace(f"({code})", str(registry.keys.get(code, "null")))
+        # Each request meets the untouched tables, so its result goes to a store of its own.
+        plain, full = (delete_rows(wh, TableStore(spark, new_work_dir(spark, "after-delete"), new=True), start, F.expr(condition), cascade) for cascade in (False, True))
+        rows += [(start, name, plain[name], full[name]) for name in plain]
+    return spark.createDataFrame(rows, "start_table string, table_name string, plain_deleted bigint, full_deleted bigint")
+
 
 # Checks in plain SQL (DuckDB) over the raw extracts.
 CHECK_DOMAIN_SQL = """
@@ -188,3 +242,31 @@ LEFT JOIN written w ON w.restore_id = k.id AND w.table_name = k.table_name)
 SELECT id, table_name, branch_code, logged, written,
     CASE WHEN logged IS NULL THEN 'unlogged' WHEN logged = written THEN 'match' ELSE 'mismatch' END FROM found
 """
+
+# Counts of the example delete requests. Facts are f; w holds the weeks of each branch.
+DELETE_WITH_DEPENDANTS_SQL = CLEAN_ROWS_SQL + """,
+f AS (SELECT i.branch_code, i.product_id, s.customer_id, s.sale_date FROM c_sale_item i JOIN c_sale s USING (branch_code, sale_id)),
+w AS (SELECT DISTINCT branch_code, isoyear(sale_date), week(sale_date) FROM f),
+days AS (SELECT CAST(unnest(generate_series((SELECT min(sale_date) FROM c_sale), (SELECT max(sale_date) FROM c_sale), INTERVAL 1 DAY)) AS DATE) AS d),
+l AS (SELECT DISTINCT branch_code, product_id, category_id FROM c_product_category),
+mill AS (SELECT (SELECT count(*) FROM c_customer WHERE branch_code = 'mill') AS customers, (SELECT count(*) FROM c_product WHERE branch_code = 'mill') AS products,
+    (SELECT count(*) FROM c_category WHERE branch_code = 'mill') AS categories, (SELECT count(*) FROM reg WHERE branch_code = 'mill') AS branches),
+cheap AS (SELECT branch_code, product_id FROM c_product WHERE list_price < 5),
+free AS (SELECT * FROM cheap WHERE (branch_code, product_id) NOT IN (SELECT (branch_code, product_id) FROM f))
+SELECT 'dim_branch' AS start_table, 'dim_branch' AS table_name, CASE WHEN customers + products + categories = 0 THEN branches ELSE 0 END AS plain_deleted, branches AS full_deleted FROM mill
+UNION ALL SELECT 'dim_branch', 'dim_customer', 0, customers FROM mill
+UNION ALL SELECT 'dim_branch', 'dim_product', 0, products FROM mill
+UNION ALL SELECT 'dim_branch', 'dim_category', 0, categories FROM mill
+UNION ALL SELECT 'dim_branch', 'bridge_product_category', 0, count(*) FROM l WHERE branch_code = 'mill'
+UNION ALL SELECT 'dim_branch', 'fact_sale_item', 0, count(*) FROM f WHERE branch_code = 'mill'
+UNION ALL SELECT 'dim_branch', 'fact_week_sales', 0, count(*) FROM w WHERE branch_code = 'mill'
+UNION ALL SELECT 'dim_date', 'dim_date', count(*) FILTER (WHERE d NOT IN (SELECT sale_date FROM f)), count(*) FROM days WHERE year(d) = 2022
+UNION ALL SELECT 'dim_date', 'fact_sale_item', 0, count(*) FROM f WHERE year(sale_date) = 2022
+UNION ALL SELECT 'dim_customer', 'dim_customer', count(*) FILTER (WHERE customer_id NOT IN (SELECT customer_id FROM f WHERE branch_code = 'hill')), count(*) FROM c_customer WHERE branch_code = 'hill'
+UNION ALL SELECT 'dim_customer', 'fact_sale_item', 0, count(*) FROM f WHERE branch_code = 'hill'
+UNION ALL SELECT 'dim_product', 'dim_product', (SELECT count(*) FROM free), (SELECT count(*) FROM cheap)
+UNION ALL SELECT 'dim_product', 'bridge_product_category', (SELECT count(*) FROM l JOIN free USING (branch_code, product_id)), (SELECT count(*) FROM l JOIN cheap USING (branch_code, product_id))
+UNION ALL SELECT 'dim_product', 'fact_sale_item', 0, (SELECT count(*) FROM f JOIN cheap USING (branch_code, product_id))
+UNION ALL SELECT 'dim_category', 'dim_category', count(*), count(*) FROM c_category WHERE branch_code = 'lake'
+UNION ALL SELECT 'dim_category', 'bridge_product_category', count(*), count(*) FROM l WHERE branch_code = 'lake'
+"""

@@ -185,13 +185,13 @@ class TableStore:
             raise ValueError(f"table {name!r} already exists in {self.root}")
         return self._write_version(name, df, 1, partition_by, divide_by=divide_by)
 
-    def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> int:
+    def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None, divide_by: str | None = None) -> int:
         """Commit ``df`` as the next version of ``name`` (or its first). Returns rows written.
 
         The new version is written to its own folder, so ``df`` may read the
         current version of the same table.
         """
-        return self._write_version(name, df, self._next_version(name), partition_by)
+        return self._write_version(name, df, self._next_version(name), partition_by, divide_by=divide_by)
 
     def replace_parts(self, name: str, df: DataFrame, parts: list[str]) -> int:
         """Replace some parts of a divided table by the rows ``df``, which lie in these parts. Returns rows written."""
