@@ -1,7 +1,6 @@
-"""When does a sale line first become loadable? Version intervals instead of day loops.
+"""Loading sale lines by the day on which they first become loadable.
 
-Replaying arrivals day by day as successive incremental loads would run one load per
-day. Instead, each row version is turned into a validity interval: a key's latest
+To find that day without one load for each, each row version is turned into a validity interval: a key's latest
 version of a UTC day is what a load at the end of that day sees, until the key's next
 version day. A line is clean on a day when its own version, its header's, the
 header's customer's and its product's versions on that day all pass the clean-row
@@ -23,7 +22,9 @@ from pyspark.sql import functions as F
 from shopvault import schemas
 from shopvault.functions.calendar import utc_date
 from shopvault.operators.cleaning import latest_versions
+from shopvault.operators.warehouse import FACT_MONTH, sale_month
 from shopvault.sources.extracts import BranchRegistry
+from shopvault.sources.store import TableStore
 
 
 def _not_null(df: DataFrame) -> Column:
@@ -99,15 +100,38 @@ def known_revenue(spans: DataFrame) -> DataFrame:
 
 
 def load_days(spans: DataFrame, snapshot_day: dt.date) -> DataFrame:
-    """Day each line is first appended: ``snapshot_day`` if clean then, else its first clean day after it."""
-    covers = (F.col("from_day") <= F.lit(snapshot_day)) & (F.col("to_day").isNull() | (F.col("to_day") > F.lit(snapshot_day)))
-    per_line = spans.groupBy("branch_code", "sale_item_id").agg(
-        F.max(covers).alias("_at_snapshot"),
-        F.min(F.when(F.col("from_day") > F.lit(snapshot_day), F.col("from_day"))).alias("_later"),
-    )
-    return per_line.select(
-        "branch_code", "sale_item_id", F.when(F.col("_at_snapshot"), F.lit(snapshot_day)).otherwise(F.col("_later")).alias("load_day")
-    ).where(F.col("load_day").isNotNull())
+    """Day on which each line is first appended, and the line as it is then.
+
+    That is ``snapshot_day`` if the line is clean at its end, else its first clean day after it.
+    """
+    begins = F.greatest(F.col("from_day"), F.lit(snapshot_day))
+    line = ["branch_code", "sale_item_id"]
+    values = [c for c in spans.columns if c not in (*line, "from_day", "to_day")]
+    still = spans.where(F.col("to_day").isNull() | (F.col("to_day") > F.lit(snapshot_day)))
+    first = still.groupBy(*line).agg(F.min(F.struct(begins.alias("load_day"), *values)).alias("first"))
+    return first.select(*line, "first.*")
+
+
+def append_days(store: TableStore, lines: DataFrame, last_day: dt.date) -> None:
+    """Append the lines of all days up to ``last_day`` that aren't finished yet, and record these days as finished.
+
+    ``lines`` comes from :func:`load_days`. Lines go to the table ``day_facts``, divided by month of sale, and the
+    counts of each day to ``finished_days``; both are published together. A finished day is never loaded again, and
+    several days at once give the same tables as one after another.
+    """
+    done = store.read("finished_days").agg(F.max("day")).first()[0] if store.exists("finished_days") else None
+    if done and done >= last_day:
+        return
+    due = lines.where((F.col("load_day") <= F.lit(last_day)) & (F.lit(done is None) | (F.col("load_day") > F.lit(done))))
+    rows = due.withColumn(FACT_MONTH, sale_month("sale_date"))
+    with store.transaction():
+        if done is None:
+            store.create("day_facts", rows, divide_by=FACT_MONTH)
+            counts = store.read("day_facts").agg(F.lit(last_day).alias("day"), F.count("*").alias("new_facts"), F.count("*").alias("total_facts"))
+        else:
+            store.append("day_facts", rows)
+            counts = daily_counts(store.read("day_facts"), done, last_day)
+        store.append("finished_days", counts)
 
 
 def daily_counts(loads: DataFrame, snapshot_day: dt.date, last_day: dt.date) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopvault import schemas
+from shopvault.functions.calendar import utc_date
 from shopvault.operators import incremental as I
 from shopvault.operators import replay
 from shopvault.operators import warehouse as W
@@ -246,21 +247,19 @@ def branch_onboarding_load(spark: SparkSession, extracts_dir: str, loaded_up_to:
 def daily_increment_replay(spark: SparkSession, extracts_dir: str, snapshot_before=SNAPSHOT_BEFORE) -> DataFrame:
     """New and total facts per UTC day when arrivals after a snapshot are loaded day by day (by line).
 
-    Computed in one pass from row-version validity spans instead of one load per day:
-    a line is appended on the first day it is clean and never removed.
+    The snapshot's lines are loaded first, then all later days in one catch-up run.
     """
     registry = BranchRegistry.read(spark, extracts_dir)
     extracts = read_extracts(spark, extracts_dir)
     cut = dt.datetime.fromisoformat(str(snapshot_before).replace("Z", "+00:00"))
     snapshot_day = (cut - dt.timedelta(microseconds=1)).date()
-    last = None
-    for df in extracts.values():
-        top = df.agg(F.max("modifieddate")).first()[0]
-        last = top if last is None or (top is not None and top > last) else last
-    spans = replay.line_clean_spans(extracts, registry)
-    scratch = TableStore(spark, new_work_dir(spark, "replay"), new=True)
-    scratch.create("load_days", replay.load_days(spans, snapshot_day))
-    return replay.daily_counts(scratch.read("load_days"), snapshot_day, last.date() if last else snapshot_day)
+    day = F.max(utc_date("modifieddate", spark.conf.get("spark.sql.session.timeZone")))
+    last_day = max((d for df in extracts.values() if (d := df.agg(day).first()[0])), default=snapshot_day)
+    store = TableStore(spark, new_work_dir(spark, "replay"), new=True)
+    store.create("lines", replay.load_days(replay.line_clean_spans(extracts, registry), snapshot_day))
+    for through in (snapshot_day, last_day):
+        replay.append_days(store, store.read("lines"), through)
+    return store.read("finished_days").where(F.col("day") > F.lit(snapshot_day))
 
 
 # ---- result SQL (DuckDB) ------------------------------------------------------------
