@@ -136,6 +136,19 @@ def test_short_benchmark_items_are_found_among_any_words(spark):
     assert {(i, i) for i in range(len(items))} <= _found_items(spark, texts, items)
 
 
+def test_short_reworded_items_are_found_and_common_words_are_not(spark):
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdefghij", k=rng.randint(3, 7))) for _ in range(4000)]
+    items = [rng.choices(words, k=rng.randint(8, 15)) for _ in range(100)]
+    reworded = [[w if rng.random() > 0.1 else rng.choice(words) for w in x if rng.random() > 0.1] for x in items]
+    clean = [[w for x in rng.choices(words, k=150) for w in (x, "the")] for _ in range(200)]
+    texts = [" ".join(c[:80] + x + c[80:]) for c, x in zip(clean, reworded, strict=False)] + [" ".join(c) for c in clean[100:]]
+    found = _found_items(spark, texts, [*items, ["the"]])
+    assert len(found & {(i, i) for i in range(100)}) >= 90
+    assert not {i for _, i in found} & {100}
+    assert all(doc == item for doc, item in found)
+
+
 def test_long_benchmark_items_are_found_also_reworded(spark):
     rng = random.Random(7)
     words = ["".join(rng.choices("abcdefghij", k=rng.randint(2, 7))) for _ in range(3000)]
