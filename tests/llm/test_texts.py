@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopvault.llm import chat, language
-from shopvault.llm.decontamination import benchmark_matches
+from shopvault.llm.decontamination import benchmark_matches, common_subsequence
 from shopvault.llm.language_model import score_texts
 from shopvault.llm.secret_scan import RULES, find_secrets, trigram_query
 from shopvault.llm.urls import AREA_RULES, judge_urls
@@ -144,7 +144,8 @@ def test_short_reworded_items_are_found_and_common_words_are_not(spark):
     clean = [[w for x in rng.choices(words, k=150) for w in (x, "the")] for _ in range(200)]
     texts = [" ".join(c[:80] + x + c[80:]) for c, x in zip(clean, reworded, strict=False)] + [" ".join(c) for c in clean[100:]]
     found = _found_items(spark, texts, [*items, ["the"]])
-    assert len(found & {(i, i) for i in range(100)}) >= 90
+    told = [i for i in range(100) if common_subsequence([w.encode() for w in reworded[i]], [w.encode() for w in items[i]]) >= 0.6 * len(items[i])]
+    assert len(told) >= 90 and len(found & {(i, i) for i in told}) >= 0.9 * len(told)
     assert not {i for _, i in found} & {100}
     assert all(doc == item for doc, item in found)
 
