@@ -11,8 +11,10 @@ of two typed sources) and, per micro-batch (``foreachBatch``):
    The difference that this makes to each week goes to a table of changes per week.
 
 So facts and weeks end equal to a batch load of everything delivered, in any order of
-arrival, and the work of a batch follows the size of the batch. Progress lives in the
-query's checkpoint folder. A batch that is repeated after a failure changes nothing twice.
+arrival. A batch cleans and writes only what it can affect, though it reads the keys of all
+landed rows to find that. Customers and products are read when a run starts; lines that waited
+for one, or lost it, are then judged again. Progress lives in the query's checkpoint folder. A
+batch that is repeated after a failure changes nothing twice.
 """
 
 from __future__ import annotations
@@ -62,6 +64,8 @@ def sale_stream(spark: SparkSession, extracts_dir: str, max_files_per_trigger: i
 LINE = ["branch_code", "sale_item_id"]
 FACT = ["sale_id", "sale_date", "customer_id", "product_id", "quantity", "unit_price", "line_amount"]
 WEEK = ["branch_code", "iso_year", "iso_week"]
+#: Versions of facts are numbered by batch, with room for runs that start between two batches.
+VERSIONS_PER_BATCH = 1000
 
 
 def newest_facts(versions: DataFrame) -> DataFrame:
@@ -104,7 +108,22 @@ class SaleStreamLoader:
         new = {t: scratch.read("batch").where(F.col("kind") == t).select(*schemas.extract_schema(t).fieldNames()) for t in STREAMED}
         for t in STREAMED:
             self.store.append(f"landing_{t}", new[t])
-        sales, lines = touched_rows(self.store.read("landing_sale"), self.store.read("landing_sale_item"), new["sale"], new["sale_item"])
+        touched = touched_rows(self.store.read("landing_sale"), self.store.read("landing_sale_item"), new["sale"], new["sale_item"])
+        self._update(scratch, *touched, int(batch_id) * VERSIONS_PER_BATCH)
+
+    def reconsider(self) -> None:
+        """Judge landed lines again that have no fact, or one whose customer or product is no longer clean."""
+        facts, landed = self.store.read("fact_sale_item"), self.store.read("landing_sale_item")
+        sound = newest_facts(facts).where("fact is not null").select(*LINE, "fact.customer_id", "fact.product_id")
+        for table in ("customer", "product"):
+            sound = sound.join(self.parents[table], ["branch_code", f"{table}_id"], "left_semi")
+        lines = landed.join(sound.select(*LINE), LINE, "left_anti")
+        sales = self.store.read("landing_sale").join(lines.select("branch_code", "sale_id").distinct(), ["branch_code", "sale_id"], "left_semi")
+        scratch = TableStore(self.store.spark, new_work_dir(self.store.spark, "stream-start"), new=True)
+        self._update(scratch, sales, lines, (facts.agg(F.max("batch_id")).first()[0] or 0) + 1)
+
+    def _update(self, scratch: TableStore, sales: DataFrame, lines: DataFrame, version: int) -> None:
+        """Bring the facts of ``lines`` up to date; ``sales`` holds all versions of their headers."""
         scratch.create("lines", lines)
         lines = scratch.read("lines")
         clean = clean_tables({"sale": sales, "sale_item": lines}, self.registry, self.parents)
@@ -115,7 +134,7 @@ class SaleStreamLoader:
         stored = newest_facts(self.store.read("fact_sale_item").join(keys, LINE, "left_semi")).withColumnRenamed("fact", "old")
         compared = keys.join(facts, LINE, "left").join(stored, LINE, "left")
         scratch.create("changes", compared.where(~F.col("old").eqNullSafe(F.col("new"))))
-        changes, number = scratch.read("changes"), F.lit(int(batch_id)).cast("bigint").alias("batch_id")
+        changes, number = scratch.read("changes"), F.lit(version).cast("bigint").alias("batch_id")
         # Facts come last: until they are written, a repeated batch finds the same changes and adds equal rows.
         self.store.append("week_changes", weekly_changes(changes).select("*", number))
         self.store.append("fact_sale_item", changes.select(*LINE, number, F.col("new").alias("fact")))
@@ -136,6 +155,8 @@ def run_sale_stream(spark: SparkSession, extracts_dir: str, store: TableStore, c
     for t, rows in clean_tables({t: read_extract(spark, extracts_dir, t) for t in ("customer", "product")}, registry).items():
         parents.create(t, rows)
     loader = SaleStreamLoader(store, parents.read_all(["customer", "product"]), registry)
+    if store.exists("landing_sale_item"):
+        loader.reconsider()
     query = sale_stream(spark, extracts_dir, table_dirs=table_dirs).writeStream.foreachBatch(loader).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 

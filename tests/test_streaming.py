@@ -6,6 +6,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
+from shopvault import schemas
 from shopvault.plans import load, mart, streams
 from shopvault.sources.extracts import BranchRegistry, read_extract
 from shopvault.sources.store import TableStore
@@ -98,3 +99,31 @@ def test_later_batches_correct_earlier_ones(spark, workdir):
     assert seen[1] == ({2: (2, day(8)), 3: (2, day(8))}, {2: 2})
     assert seen[2] == ({2: (2, day(15)), 3: (2, day(15)), 4: (3, day(1))}, {3: 2, 1: 1})
     assert seen[3] == seen[2]
+
+
+def test_a_line_is_loaded_once_its_product_arrives_between_two_runs(spark, workdir):
+    """Made-up deliveries: product 2 comes after its line, then product 1 loses its price."""
+    at, folder = (lambda n: dt.datetime(2025, 1, n)), f"{workdir}/extracts"
+
+    def write(table, *rows):
+        made = [("a", *r, "row", at(n)) for n, *r in rows]
+        spark.createDataFrame(made, schemas.extract_schema(table)).coalesce(1).write.mode("append").parquet(f"{folder}/shop_{table}.parquet")
+
+    spark.createDataFrame([("a", "A", dt.date(2020, 1, 1), 1)], schemas.BRANCH_SITE).write.parquet(f"{folder}/branch_site.parquet")
+    write("customer", (1, 1, "Someone"))
+    write("product", (1, 1, "Cup", D(2)))
+    write("sale", (1, 1, 1, dt.date(2025, 1, 1), D(4)))
+    write("sale_item", (1, 1, 1, 1, D(1), D(2), D(2)), (1, 2, 1, 2, D(1), D(2), D(2)))
+    dirs = {t: f"{folder}/shop_{t}.parquet" for t in S.STREAMED}
+    store = TableStore(spark, f"{workdir}/tables", new=True)
+
+    def lines_after_run():
+        S.run_sale_stream(spark, folder, store, f"{workdir}/checkpoint", table_dirs=dirs)
+        return {r.sale_item_id for r in S.streamed_facts(store).collect()}, [int(r.items_qty_total) for r in S.streamed_weeks(store).collect()]
+
+    assert lines_after_run() == ({1}, [1])
+    write("product", (2, 2, "Plate", D(2)))
+    assert lines_after_run() == ({1, 2}, [2])
+    assert lines_after_run() == ({1, 2}, [2])
+    write("product", (3, 1, "Cup", None))
+    assert lines_after_run() == ({2}, [1])
