@@ -30,6 +30,21 @@ DIMENSIONS = {
 }
 
 
+#: Dimensions are divided by ranges of their key, so that changed attributes rewrite only the ranges they lie in.
+KEY_BLOCK = "key_block"
+BLOCK_BITS = 18
+
+
+def key_block(name: str, bits: int = BLOCK_BITS) -> Column:
+    """The part of a stored dimension that holds a row: its key without the last ``bits`` bits."""
+    return F.shiftright(F.col(DIMENSIONS[name][3]), bits).cast("string").alias(KEY_BLOCK)
+
+
+def in_key_blocks(name: str, rows: DataFrame, bits: int = BLOCK_BITS) -> DataFrame:
+    """Rows of a dimension table with their part."""
+    return rows.select(*schemas.WAREHOUSE[name].fieldNames(), key_block(name, bits))
+
+
 def sale_date_bounds(sales: DataFrame) -> DataFrame:
     """Earliest and latest ``sale_date``; a branch without sales adds nothing."""
     return sales.agg(F.min("sale_date").alias("min_date"), F.max("sale_date").alias("max_date"))

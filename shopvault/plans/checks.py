@@ -11,8 +11,9 @@ from pyspark.sql import types as T
 from shopvault import schemas
 from shopvault.functions.calendar import iso_week, iso_year
 from shopvault.operators import quality as Q
+from shopvault.operators.mart import WEEK_PART, in_week_parts
 from shopvault.operators.references import WAREHOUSE_REFERENCES, dependants, rows_to_delete
-from shopvault.operators.warehouse import FACT_MONTH, monthly_fact_rows
+from shopvault.operators.warehouse import DIMENSIONS, FACT_MONTH, KEY_BLOCK, in_key_blocks, monthly_fact_rows
 from shopvault.plans.ingest import CLEAN_ROWS_SQL
 from shopvault.plans.load import build_warehouse
 from shopvault.plans.mart import refresh_weeks
@@ -130,7 +131,7 @@ def delete_rows_with_cascade(spark: SparkSession, extracts_dir: str, price_at_le
     snapshot.create("outcome", outcome)
     with wh.transaction():
         wh.replace("bridge_product_category", bridge)
-        wh.replace("dim_product", dim)
+        wh.replace("dim_product", in_key_blocks("dim_product", dim), divide_by=KEY_BLOCK)
     return snapshot.read("outcome")
 
 
@@ -156,6 +157,10 @@ def delete_rows(source: TableStore, target: TableStore, start: str, condition: C
             if name == "fact_sale_item":
                 days = source.read("dim_date").select("date_key", F.col("full_date").alias("sale_date"))
                 target.replace(name, monthly_fact_rows(kept.join(days, "date_key")), divide_by=FACT_MONTH)
+            elif name == "fact_week_sales":
+                target.replace(name, in_week_parts(kept), divide_by=WEEK_PART)
+            elif name in DIMENSIONS:
+                target.replace(name, in_key_blocks(name, kept), divide_by=KEY_BLOCK)
             else:
                 target.replace(name, kept)
     return {name: lost.get(name, 0) for name in names}

@@ -16,10 +16,9 @@ from shopvault.functions.calendar import iso_week, iso_year
 from shopvault.operators import corrections as C
 from shopvault.operators import incremental as I
 from shopvault.operators import warehouse as W
-from shopvault.operators.changes import upsert_dimension
 from shopvault.plans.incremental import SNAPSHOT_BEFORE, load_incremental
 from shopvault.plans.ingest import CLEAN_ROWS_SQL, clean_rows_ctes
-from shopvault.plans.load import build_warehouse, clean_rows, fixed_bounds, load_initial, read_fact_view
+from shopvault.plans.load import build_warehouse, clean_rows, fixed_bounds, load_initial, read_fact_view, update_dimension
 from shopvault.plans.mart import read_mart, refresh_week_range, refresh_weeks
 from shopvault.session import new_work_dir
 from shopvault.sources.extracts import BranchRegistry, read_extract
@@ -177,14 +176,10 @@ def update_warehouse(wh: TableStore, clean: dict[str, DataFrame], current: Table
     with wh.transaction():
         report["dim_branch"] = wh.append("dim_branch", I.new_branches(registry, spark, wh.read("dim_branch"))), 0
         report["dim_date"] = wh.append("dim_date", I.new_dates(fixed_bounds(spark, current.read("sale")), wh.read("dim_date"))), 0
-        for name, (table, id_col, attrs, key) in W.DIMENSIONS.items():
-            merged = upsert_dimension(wh.read(name), W.dimension_rows(table, clean[table], registry), ["branch_key", id_col], attrs, key)
-            current.create(name, merged)
-            merged = current.read(name)
-            actions = {r["action"]: r["count"] for r in merged.groupBy("action").count().collect()}
+        for name, (table, *_rest) in W.DIMENSIONS.items():
+            changed = update_dimension(wh, name, W.dimension_rows(table, clean[table], registry), current)
+            actions = {r["action"]: r["count"] for r in changed.groupBy("action").count().collect()}
             report[name] = actions.get("inserted", 0), actions.get("updated", 0)
-            if any(report[name]):
-                wh.replace(name, merged.select(*schemas.WAREHOUSE[name].fieldNames()))
         links = I.new_bridge(clean["product_category"], wh.read("dim_product"), wh.read("dim_category"), wh.read("bridge_product_category"), registry)
         report["bridge_product_category"] = wh.append("bridge_product_category", links.select("product_key", "category_key")), 0
 

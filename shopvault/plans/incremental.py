@@ -72,7 +72,8 @@ def _append_new_rows(store: TableStore, clean: dict[str, DataFrame], registry: B
         done("dim_date")
     for name, (table, *_rest) in W.DIMENSIONS.items():
         if name in wanted:
-            counts[_DIM_COUNT[name]] = store.append(name, I.new_dimension_rows(name, clean[table], registry, store.read(name)))
+            new = I.new_dimension_rows(name, clean[table], registry, store.read(name))
+            counts[_DIM_COUNT[name]] = store.append(name, W.in_key_blocks(name, new))
             done(name)
     dims = store.read_all(["dim_date", "dim_customer", "dim_product", "dim_category"])
     if "bridge_product_category" in wanted:

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from shopvault import schemas
 from shopvault.operators import warehouse as W
+from shopvault.operators.changes import upsert_dimension
 from shopvault.operators.cleaning import clean_tables, latest_versions
 from shopvault.plans.ingest import CLEAN_ROWS_SQL, clean_tables_from, ingest
 from shopvault.session import new_work_dir
@@ -55,7 +56,7 @@ def load_initial(store: TableStore, clean: dict[str, DataFrame], registry: Branc
         written["dim_branch"] = store.create("dim_branch", registry.dim_branch(spark))
         written["dim_date"] = store.create("dim_date", W.dim_date(fixed_bounds(spark, clean["sale"])))
         for name, (table, *_rest) in W.DIMENSIONS.items():
-            written[name] = store.create(name, W.build_dimension(name, clean[table], registry))
+            written[name] = store.create(name, W.in_key_blocks(name, W.build_dimension(name, clean[table], registry)), divide_by=W.KEY_BLOCK)
         dims = store.read_all(["dim_date", "dim_customer", "dim_product", "dim_category"])
         bridge = W.bridge_pairs(clean["product_category"], dims["dim_product"], dims["dim_category"], registry)
         written["bridge_product_category"] = store.create("bridge_product_category", bridge.select("product_key", "category_key"))
@@ -65,6 +66,23 @@ def load_initial(store: TableStore, clean: dict[str, DataFrame], registry: Branc
     return written
 
 
+def update_dimension(store: TableStore, name: str, incoming: DataFrame, scratch: TableStore) -> DataFrame:
+    """Bring a stored dimension up to date with ``incoming`` natural rows; returns the changed and new rows with their ``action``.
+
+    Only these rows are written, to ``scratch``, and then the key ranges of the dimension that they
+    lie in. Keys of existing rows stay.
+    """
+    _, id_col, attrs, key = W.DIMENSIONS[name]
+    merged = upsert_dimension(store.read(name), incoming, ["branch_key", id_col], attrs, key)
+    scratch.create(name, merged.where("action <> 'unchanged'"))
+    changed = scratch.read(name)
+    blocks = sorted(r[0] for r in changed.select(W.key_block(name)).distinct().collect())
+    if blocks:
+        kept = store.read(name, blocks).join(changed.select(key), key, "left_anti")
+        store.replace_parts(name, W.in_key_blocks(name, kept.unionByName(changed.drop("action"))), blocks)
+    return changed
+
+
 def build_warehouse(spark: SparkSession, extracts_dir: str, as_of=None, max_load_order: int | None = None, staged: bool = True):
     """Load a new warehouse from the extracts; returns ``(store, registry)``."""
     registry = BranchRegistry.read(spark, extracts_dir, max_load_order)

@@ -11,11 +11,10 @@ from shopvault.functions.calendar import iso_week, iso_year, week_start
 from shopvault.functions.money import round_half_up
 from shopvault.operators import mart as M
 from shopvault.operators import warehouse as W
-from shopvault.operators.changes import upsert_dimension
 from shopvault.operators.cleaning import clean_tables
 from shopvault.plans.incremental import SNAPSHOT_BEFORE
 from shopvault.plans.ingest import CLEAN_ROWS_SQL, clean_rows_ctes
-from shopvault.plans.load import build_warehouse, clean_rows, load_initial, read_fact_view
+from shopvault.plans.load import build_warehouse, clean_rows, load_initial, read_fact_view, update_dimension
 from shopvault.session import new_work_dir
 from shopvault.sources.store import TableStore
 from shopvault.sources.extracts import BranchRegistry, read_extracts
@@ -204,16 +203,11 @@ def upsert_dimension_scd1(spark: SparkSession, extracts_dir: str, snapshot_befor
     registry, old = _clean(spark, extracts_dir, ["product"], snapshot_before)
     _, new = _clean(spark, extracts_dir, ["product"])
     store = TableStore(spark, new_work_dir(spark, "warehouse"), new=True)
-    store.create("dim_product", W.build_dimension("dim_product", old["product"], registry))
-    incoming = W.dimension_rows("product", new["product"], registry)
-    merged = upsert_dimension(store.read("dim_product"), incoming, ["branch_key", "product_id"], ["product_name", "list_price"], "product_key")
-    # The merge result is written once; the dimension's next version is the merge without
-    # its action column, so every existing surrogate key survives unchanged.
-    store.create("dim_product_merge", merged)
-    merged = store.read("dim_product_merge")
-    store.replace("dim_product", merged.drop("action"))
-    return merged
-
+    store.create("dim_product", W.in_key_blocks("dim_product", W.build_dimension("dim_product", old["product"], registry)), divide_by=W.KEY_BLOCK)
+    scratch = TableStore(spark, new_work_dir(spark, "changed-products"), new=True)
+    changed = update_dimension(store, "dim_product", W.dimension_rows("product", new["product"], registry), scratch)
+    marked = store.read("dim_product").join(changed.select("product_key", "action"), "product_key", "left")
+    return marked.withColumn("action", F.coalesce("action", F.lit("unchanged")))
 
 
 # Reconciliations in plain SQL (DuckDB) over clean rows.

@@ -194,7 +194,7 @@ class TableStore:
         return self._write_version(name, df, self._next_version(name), partition_by, divide_by=divide_by)
 
     def replace_parts(self, name: str, df: DataFrame, parts: list[str]) -> int:
-        """Replace some parts of a divided table by the rows ``df``, which lie in these parts. Returns rows written."""
+        """Remove some parts of a divided table and add the rows ``df`` to their own parts. Returns rows written."""
         by = self._entry(name).divided_by
         return self._write_version(name, df, self._next_version(name), None, continues=True, divide_by=by, replaced=parts)
 
