@@ -201,6 +201,8 @@ DIM_CUSTOMER_BUILD_SQL = _dimension_sql("customer", "customer_id", "c.customer_n
 DIM_PRODUCT_BUILD_SQL = _dimension_sql("product", "product_id", "c.product_name, c.list_price", "product_key")
 DIM_CATEGORY_BUILD_SQL = _dimension_sql("category", "category_id", "c.category_name", "category_key")
 
+DIM_BRANCH_BUILD_SQL = "SELECT DISTINCT CAST(load_order AS BIGINT) AS branch_key, branch_code FROM branch_site WHERE branch_code IS NOT NULL"
+
 SALE_DATE_BOUNDS_SQL = CLEAN_ROWS_SQL + "SELECT min(sale_date) AS min_date, max(sale_date) AS max_date FROM c_sale"
 
 DIM_DATE_BUILD_SQL = CLEAN_ROWS_SQL + """,

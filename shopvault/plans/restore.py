@@ -808,3 +808,35 @@ UNION ALL SELECT rb.branch_code, 'product_category', (SELECT count(*) FROM c_pro
 UNION ALL SELECT branch_code, 'sale', count(DISTINCT sale_id) FROM s GROUP BY branch_code
 UNION ALL SELECT branch_code, 'sale_item', count(*) FROM s GROUP BY branch_code
 """)
+
+
+def _merge_ctes(table: str, source: str, names: list[str]) -> str:
+    """``{table}_map``: the north id that each name in ``source`` gets, held already or new."""
+    same = " AND ".join(f"i.{c} IS NOT DISTINCT FROM t.{c}" for c in names)
+    return f""",
+{table}_in AS (SELECT {', '.join(names)}, min({table}_id) AS source_id FROM {source} GROUP BY ALL),
+{table}_held AS (SELECT {', '.join(names)}, min({table}_id) AS held_id FROM c_{table} WHERE branch_code = 'north' GROUP BY ALL),
+{table}_ids AS (SELECT i.*, CAST(coalesce(t.held_id, (SELECT coalesce(max({table}_id), 0) FROM c_{table} WHERE branch_code = 'north')
+        + row_number() OVER (PARTITION BY t.held_id IS NULL ORDER BY i.source_id)) AS BIGINT) AS target_id
+    FROM {table}_in i LEFT JOIN {table}_held t ON {same}),
+{table}_map AS (SELECT i.{table}_id, t.target_id FROM {source} i JOIN {table}_ids t ON {same})"""
+
+
+MERGE_SALES_NEW_IDS_SQL = _restore_sql(
+    _LONG_SQL.format(b="west") + _merge_ctes("customer", "r_customer", ["customer_name"]) + _merge_ctes("product", "r_product", ["product_name", "list_price"]) + """,
+heads AS (SELECT sale_id, (SELECT max(sale_id) FROM c_sale WHERE branch_code = 'north') + row_number() OVER (ORDER BY sale_date, sale_id) AS new_sale_id FROM r_sale)
+SELECT s.sale_id, s.sale_item_id, CAST(h.new_sale_id AS BIGINT) AS new_sale_id,
+    CAST((SELECT max(sale_item_id) FROM c_sale_item WHERE branch_code = 'north') + row_number() OVER (ORDER BY s.sale_id, s.sale_item_id) AS BIGINT) AS new_sale_item_id,
+    c.target_id AS target_customer_id, p.target_id AS target_product_id
+FROM scope s JOIN heads h USING (sale_id) JOIN customer_map c USING (customer_id) JOIN product_map p USING (product_id)
+""")
+
+MERGE_PRODUCT_LINKS_BY_NAME_SQL = _restore_sql(""",
+w_product AS (SELECT * FROM c_product WHERE branch_code = 'west'),
+w_category AS (SELECT * FROM c_category WHERE branch_code = 'west')""" + _merge_ctes("product", "w_product", ["product_name", "list_price"]) + _merge_ctes("category", "w_category", ["category_name"]) + """,
+pairs AS (SELECT DISTINCT p.target_id AS target_product_id, k.target_id AS target_category_id
+    FROM c_product_category l JOIN product_map p USING (product_id) JOIN category_map k USING (category_id) WHERE l.branch_code = 'west')
+SELECT pairs.*, CASE WHEN EXISTS (SELECT 1 FROM c_product_category n WHERE n.branch_code = 'north' AND n.product_id = target_product_id AND n.category_id = target_category_id)
+    THEN 'existing' ELSE 'inserted' END AS outcome, CAST(NULL AS BIGINT) AS skipped_count
+FROM pairs
+""")

@@ -24,5 +24,5 @@ def test_round_trip_loses_only_what_a_restore_cannot_return(spark, data_dir):
     assert diff["sale_item"].missing_rows == 0 and diff["sale_item"].changed_rows == 0
     assert diff["category"].changed_rows == 0 and diff["customer"].changed_rows == 0 and diff["product"].changed_rows == 0
     for r in diff.values():
-        assert r.source_rows - r.missing_rows + (r.restored_rows - (r.source_rows - r.missing_rows)) == r.restored_rows
-        assert r.restored_rows <= r.source_rows
+        # Nothing comes back that the branch didn't have.
+        assert r.restored_rows == r.source_rows - r.missing_rows
