@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from shopvault.operators import warehouse as W
-from shopvault.plans import mart
+from shopvault.plans import checks, mart
 from shopvault.plans.load import build_warehouse, update_dimension
 from shopvault.sources.store import TableStore
 
@@ -46,3 +46,16 @@ def test_updating_a_dimension_writes_only_its_key_ranges(spark, workdir, monkeyp
     assert replaced == {"1", "3"}
     again = update_dimension(store, "dim_category", incoming, TableStore(spark, f"{workdir}/again", new=True))
     assert again.count() == 0 and store.read("dim_category").agg(F.count("*")).first()[0] == 13
+
+
+def test_tables_stay_divided_after_a_delete(spark, data_dir):
+    wh, registry = build_warehouse(spark, f"{data_dir}/sf0.001")
+    weeks = spark.range(1, 27).selectExpr("2024 AS iso_year", "int(id) AS iso_week")
+    mart.refresh_weeks(wh, wh, weeks)
+    before = mart.read_mart(wh, registry).collect()
+    checks.delete_rows(wh, wh, "dim_branch", F.col("branch_code") == "central", cascade=True)
+    left = sorted(r for r in before if r.branch_code != "central")
+    assert sorted(mart.read_mart(wh, registry).collect()) == left and len(left) < len(before)
+    mart.refresh_weeks(wh, wh, weeks)
+    assert sorted(mart.read_mart(wh, registry).collect()) == left
+    assert all("key_block=" in f for f in wh.read("dim_customer").inputFiles())
