@@ -41,21 +41,26 @@ def _wide_columns() -> list[tuple[str, str]]:
     return list(cols.items())
 
 
+#: Bytes of each extract that are loaded in one batch. Every batch reads the keys of all landed rows, so batches are large.
+EXTRACT_BATCH = 16 << 30
+
+
 def sale_stream(spark: SparkSession, extracts_dir: str, max_files_per_trigger: int = 1, table_dirs: dict[str, str] | None = None) -> DataFrame:
     """Headers and lines as one stream of wide rows with a ``kind`` column.
 
-    By default each table streams the ``shop_<table>.parquet`` files of ``extracts_dir``;
-    ``table_dirs`` instead names one folder per table whose new files arrive over time.
+    By default each table streams ``shop_<table>.parquet`` in ``extracts_dir``, a file or a folder
+    of files, in large batches; ``table_dirs`` instead names one folder per table whose new files arrive over time.
     """
     wide = _wide_columns()
     parts = []
     for t in STREAMED:
         schema = schemas.extract_schema(t)
-        reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+        reader = spark.readStream.schema(schema)
         if table_dirs and t in table_dirs:
-            src = reader.parquet(table_dirs[t])
+            src = reader.option("maxFilesPerTrigger", max_files_per_trigger).parquet(table_dirs[t])
         else:
-            src = reader.option("pathGlobFilter", extract_path(extracts_dir, t).rsplit("/", 1)[1]).parquet(extracts_dir)
+            # Only as a pattern may the path of a stream name a single file.
+            src = reader.option("maxBytesPerTrigger", EXTRACT_BATCH).parquet(extract_path(extracts_dir, t).removesuffix(".parquet") + "[.]parquet")
         names = set(schema.fieldNames())
         parts.append(src.select(F.lit(t).alias("kind"), *[(F.col(c) if c in names else F.lit(None).cast(d)).alias(c) for c, d in wide]))
     return parts[0].unionByName(parts[1])

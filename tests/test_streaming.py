@@ -1,6 +1,7 @@
 """Streaming loads end equal to their batch counterparts, in one batch or many, and resume after a stop."""
 
 import datetime as dt
+import tempfile
 from decimal import Decimal as D
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shopvault import schemas
 from shopvault.plans import load, mart, streams
-from shopvault.sources.extracts import BranchRegistry, read_extract
+from shopvault.sources.extracts import BranchRegistry, extract_path, read_branch_site, read_extract
 from shopvault.sources.store import TableStore
 from shopvault.streaming import sales as S
 
@@ -38,6 +39,22 @@ def test_fact_stream_in_one_batch_equals_batch_load(spark, data_dir, batch_facts
     assert sorted(tuple(r) for r in got.collect()) == batch_facts
 
 
+@pytest.fixture(scope="module")
+def folder_extracts(spark, data_dir):
+    """Extracts whose tables are folders of several files."""
+    out = tempfile.mkdtemp(prefix="shopvault-folders-")
+    for t in ("customer", "product", *S.STREAMED):
+        read_extract(spark, f"{data_dir}/sf0.001", t).repartition(3).write.parquet(extract_path(out, t))
+    read_branch_site(spark, f"{data_dir}/sf0.001").write.parquet(f"{out}/branch_site.parquet")
+    return out
+
+
+def test_approximate_weeks_are_streamed_from_folders_of_files(spark, data_dir, folder_extracts):
+    expected = {(r.branch_code, r.iso_year, r.iso_week, r.revenue_total) for r in mart.weekly_branch_sales(spark, f"{data_dir}/sf0.001").collect()}
+    got = streams.streaming_weekly_mart_approx(spark, folder_extracts)
+    assert {(r.branch_code, r.iso_year, r.iso_week, r.revenue_total) for r in got.collect()} == expected
+
+
 def _facts(store):
     return sorted(tuple(r) for r in S.streamed_facts(store).select(*FACT_COLUMNS).collect())
 
