@@ -55,6 +55,15 @@ def test_approximate_weeks_are_streamed_from_folders_of_files(spark, data_dir, f
     assert {(r.branch_code, r.iso_year, r.iso_week, r.revenue_total) for r in got.collect()} == expected
 
 
+def test_weeks_are_streamed_from_folders_in_one_batch(spark, data_dir, folder_extracts, monkeypatch):
+    batches = []
+    load = S.SaleStreamLoader.__call__
+    monkeypatch.setattr(S.SaleStreamLoader, "__call__", lambda self, batch, number: (batches.append(number), load(self, batch, number))[1])
+    expected = {(r.branch_code, r.iso_year, r.iso_week, r.revenue_total, r.items_qty_total) for r in mart.weekly_branch_sales(spark, f"{data_dir}/sf0.001").collect()}
+    assert {tuple(r) for r in streams.streaming_weekly_revenue(spark, folder_extracts).collect()} == expected
+    assert batches == [0]
+
+
 def _facts(store):
     return sorted(tuple(r) for r in S.streamed_facts(store).select(*FACT_COLUMNS).collect())
 
