@@ -1,8 +1,8 @@
 """Benchmark items that occur in documents, also reworded.
 
 Passages of text are weighted by TF-IDF over the words of the benchmark and projected into a
-latent space, which a randomised singular value decomposition of benchmark items and corpus
-passages spans. Every window of every document is compared with the items by cosine there; short
+latent space, which a randomised singular value decomposition of the benchmark items and all
+corpus passages spans. Every window of every document is compared with the items by cosine there; short
 items have shorter windows, so that the words around them count for less, and long ones are searched
 for in overlapping pieces as long as a window. What comes near is then checked word by word: most of
 the whole item has to occur in order (longest common subsequence), and so do the words of its answer.
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -38,10 +38,14 @@ LEAST_WORDS = 8
 CHANCE_SHARE = 0.01
 #: Pairs of window and piece, and windows, that are compared in one step, which bounds its memory.
 STEP_PAIRS, STEP_WINDOWS = 1 << 20, 1 << 10
-#: Items that are searched for at once.
-BLOCK_ITEMS = 5000
-#: Corpus passages that help to span the latent space; statistics and search cover all documents.
-SAMPLE_PASSAGES = 4000
+#: Items that are searched for at once. A task counts all pairs of their words.
+BLOCK_ITEMS = 300
+#: All passages of the corpus together weigh as much in the latent space as so many passages of the items.
+CORPUS_WEIGHT = 4000
+#: Divisible by most numbers of words in a passage, so that whole numbers can be added in any order.
+UNIT = 5040
+#: Texts that are counted in one step.
+SLICE_TEXTS = 500
 _SUM_TASKS = 8
 
 _LETTERS = bytes(c + 32 if 65 <= c <= 90 else 32 if c < 48 or 57 < c < 65 or 90 < c < 97 or 122 < c < 128 else c for c in range(256))
@@ -175,33 +179,71 @@ class Search:
         return len(answer.intersection(region)) >= LEAST_ANSWER * len(answer)
 
 
-def _passage_counts(batches: Iterator[pa.RecordBatch], items: Items) -> Iterator[pa.RecordBatch]:
-    """In how many passages each word of the items occurs; under -1 the number of passages."""
-    size, total = len(items.places) + 1, 0
-    counts = np.zeros(size, np.int64)
-    for batch in slices(batches):
-        for text in batch["text"].to_pylist():
-            places = items.features(words_of(text))
-            passage = np.arange(len(places)) // WINDOW_WORDS
-            counts += np.bincount(np.unique(passage * size + places) % size, minlength=size)
-            total += -(-len(places) // WINDOW_WORDS)
-    yield pa.RecordBatch.from_arrays([pa.array([-1, *range(size - 1)], pa.int32()), pa.array([total, *counts[:-1].tolist()], pa.int64())], ["place", "n"])
+def _pair_starts(size: int) -> np.ndarray:
+    """Where the pairs of each word with itself and later words begin, less its own place, if all pairs of ``size`` words stand in one row."""
+    places = np.arange(size, dtype=np.int64)
+    return places * size - places * (places + 1) // 2
+
+
+def passage_sums(texts: Iterable[str], items: Items) -> tuple[int, np.ndarray, np.ndarray]:
+    """The number of passages, those that each word of the items occurs in, and how often two words come together.
+
+    Words of a passage with k words of the items come together 1/k times, in units of 1/``UNIT``; the last array has one
+    number for each pair of words (see ``_pair_starts``). Passages with one or two such words don't count there.
+    """
+    size = len(items.places) + 1
+    total, counts, pairs = 0, np.zeros(size, np.int64), np.zeros(size * (size + 1) // 2, np.int64)
+    starts, texts = _pair_starts(size), iter(texts)
+    while some := list(islice(texts, SLICE_TEXTS)):
+        places = [items.features(words_of(t)) for t in some]
+        ends = np.cumsum([-(-len(p) // WINDOW_WORDS) * WINDOW_WORDS for p in places])
+        padded = np.full(ends[-1], size - 1)
+        for p, end in zip(places, ends.tolist(), strict=True):
+            start = end + -(-len(p) // WINDOW_WORDS) * -WINDOW_WORDS
+            padded[start : start + len(p)] = p
+        passages = np.sort(padded.reshape(-1, WINDOW_WORDS), axis=1)
+        total += len(passages)
+        first = np.ones(passages.shape, bool)
+        first[:, 1:] = passages[:, 1:] != passages[:, :-1]
+        counts += np.bincount(passages[first], minlength=size)
+
+        # Other words come last in a passage. With the fullest passages first, those with words so far apart are at the top.
+        known = (passages < size - 1).sum(axis=1)
+        order = np.argsort(-known, kind="stable")[: np.count_nonzero(known > 2)]
+        passages, known = passages[order], known[order]
+        begins, part = starts[passages], UNIT // np.maximum(known, 1)
+        for apart in range(int(known[0]) if len(known) else 0):
+            n = np.count_nonzero(known > apart)
+            cells = begins[:n, : WINDOW_WORDS - apart] + passages[:n, apart:]
+            # A word and itself are one pair, two places are two: one for each order.
+            np.add.at(pairs, cells.ravel(), np.repeat(part[:n] * (2 if apart else 1), WINDOW_WORDS - apart))
+    return total, counts[:-1], pairs
+
+
+def _sum_rows(batches: Iterator[pa.RecordBatch], items: Items) -> Iterator[pa.RecordBatch]:
+    """The sums of ``passage_sums`` that aren't zero: under -1 the passages, then the words, then the pairs."""
+    total, counts, pairs = passage_sums((t for batch in slices(batches) for t in batch["text"].to_pylist()), items)
+    sums = np.r_[total, counts, pairs]
+    cells = np.flatnonzero(sums)
+    yield pa.RecordBatch.from_arrays([pa.array(cells - 1), pa.array(sums[cells])], ["cell", "n"])
 
 
 def _product_rows(batches: Iterator[pa.RecordBatch], weights: np.ndarray, basis: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The passages' share of (A' A) basis, where the rows of A are TF-IDF passages of length one."""
-    out = np.zeros_like(basis)
+    """Some pairs' share of (A' A) basis, where the rows of A are passages, with words weighted by TF-IDF."""
+    size = len(weights) + 1
+    starts, matrix = _pair_starts(size), np.zeros((size, size), np.float32)
     for batch in batches:
-        for passage in batch["places"].to_pylist():
-            places, counts = np.unique(np.array(passage, np.int64), return_counts=True)
-            row = weights[places] * counts
-            row /= np.linalg.norm(row) or 1
-            out[places] += np.outer(row, row @ basis[places])
+        cells = batch["pair"].to_numpy()
+        one = np.searchsorted(starts + np.arange(size), cells, side="right") - 1
+        matrix[one, cells - starts[one]] = batch["n"].to_numpy()
+    # Each pair has been counted for both orders.
+    matrix = matrix[:-1, :-1] * weights[:, None].astype(np.float32) * weights.astype(np.float32)
+    out = (matrix @ basis + matrix.T @ basis) / 2
     yield pa.RecordBatch.from_arrays([pa.array([out.astype(np.float32).tobytes()], pa.binary())], ["part"])
 
 
-def latent_space(passages: DataFrame, weights: np.ndarray, rank: int = RANK, seed: int = 0) -> np.ndarray:
-    """The leading right singular vectors of the passages (``places``: word places), one column each.
+def latent_space(pairs: DataFrame, weights: np.ndarray, rank: int = RANK, seed: int = 0) -> np.ndarray:
+    """The leading right singular vectors of the passages whose words come together as ``pairs`` says, one column each.
 
     Randomised: a random basis is multiplied with the matrix and its transpose, in Spark, until it
     spans the leading directions. Only one small product for each of a fixed number of tasks reaches the driver.
@@ -209,7 +251,7 @@ def latent_space(passages: DataFrame, weights: np.ndarray, rank: int = RANK, see
     width = min(rank + OVERSAMPLING, len(weights))
     basis = np.linalg.qr(np.random.default_rng(seed).normal(size=(len(weights), width)))[0]
     for _ in range(ITERATIONS + 1):
-        parts = passages.mapInArrow(lambda b, basis=basis: _product_rows(b, weights, basis), "part binary").toArrow()["part"].to_pylist()
+        parts = pairs.mapInArrow(lambda b, basis=basis: _product_rows(b, weights, basis), "part binary").toArrow()["part"].to_pylist()
         product = sum((np.frombuffer(p, np.float32).reshape(basis.shape).astype(float) for p in parts), np.zeros_like(basis))
         inner, basis = basis, np.linalg.qr(product)[0]
     values, turns = np.linalg.eigh(inner.T @ product)
@@ -217,25 +259,22 @@ def latent_space(passages: DataFrame, weights: np.ndarray, rank: int = RANK, see
 
 
 def prepare_search(docs: DataFrame, items: Items) -> Search:
-    """Weights from all documents, and the latent space of the items and a bounded sample of passages."""
+    """Weights and the latent space from all passages of all documents, and from the items."""
     spark, size = docs.sparkSession, len(items.places)
     texts = docs.select(whole_text().alias("text"))
-    counts = texts.mapInArrow(lambda b: _passage_counts(b, items), "place int, n long").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
-    seen = dict(zip(counts["place"], counts["n"], strict=True))
+    sums = settle(texts.mapInArrow(lambda b: _sum_rows(b, items), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")), "passages")
+    counts = sums.where(F.col("cell") < size).toPandas()
+    seen = dict(zip(counts["cell"], counts["n"], strict=True))
     total = seen.get(-1, 0)
     weights = np.log((total + 2) / (np.array([seen.get(i, 0) for i in range(size)]) + 1.0))
 
-    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            found = [places[i : i + WINDOW_WORDS] for places in (items.features(words_of(t)) for t in batch["text"].to_pylist()) for i in range(0, len(places), WINDOW_WORDS)]
-            kept = [p[p < size].tolist() for p in found]
-            yield pa.RecordBatch.from_arrays([pa.array(kept, pa.list_(pa.int64()))], ["places"])
-
-    share = min(1.0, SAMPLE_PASSAGES / max(total, 1))
-    sampled = texts.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30))).mapInArrow(passages, "places array<long>")
-    own = spark.createDataFrame([(items.features(w).tolist(),) for ws in items.words for w in pieces(ws)], "places array<long>")
-    rows = settle(own.union(sampled.where(F.size("places") > 2)).repartition(_SUM_TASKS), "passages")
-    space = latent_space(rows.coalesce(_SUM_TASKS), weights)
+    # However large the corpus is, the items keep their part in the space.
+    share = min(1.0, CORPUS_WEIGHT / max(total, 1))
+    own = spark.createDataFrame([(b" ".join(piece).decode(),) for ws in items.words for piece in pieces(ws)], "text string")
+    own = own.coalesce(1).mapInArrow(lambda b: _sum_rows(b, items), "cell long, n long")
+    both = sums.select("cell", (F.col("n") * share).alias("n")).union(own.select("cell", F.col("n").cast("double"))).where(F.col("cell") >= size)
+    pairs = both.groupBy((F.col("cell") - size).alias("pair")).agg((F.sum("n") / UNIT).alias("n"))
+    space = latent_space(settle(pairs.repartition(_SUM_TASKS, "pair"), "pairs").coalesce(_SUM_TASKS), weights)
     space = np.r_[space * weights[:, None], np.zeros((1, space.shape[1]))].astype(np.float32)
     latent = {}
     for width, least, most in ((SHORT_WINDOW, LEAST_WORDS, SHORT_ITEM), (WINDOW_WORDS, SHORT_ITEM, np.inf)):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopvault.llm import chat, language
-from shopvault.llm.decontamination import benchmark_matches, common_subsequence
+from shopvault.llm.decontamination import UNIT, WINDOW_WORDS, Items, benchmark_matches, common_subsequence, passage_sums
 from shopvault.llm.language_model import score_texts
 from shopvault.llm.secret_scan import RULES, find_secrets, trigram_query
 from shopvault.llm.urls import AREA_RULES, judge_urls
@@ -121,6 +121,26 @@ def test_benchmark_items_are_found_also_reworded(spark):
     assert docs.select(F.size(benchmark_matches(docs, benchmark.where("item_id < 0"))).alias("n")).agg(F.sum("n")).first()[0] == 0
 
 
+def test_the_latent_space_counts_the_words_of_every_passage():
+    rng = random.Random(9)
+    words = [b"a", b"b", b"c", b"d"]
+    texts = [" ".join(rng.choices("abcdxyz", k=rng.randint(0, 60))) for _ in range(3000)]
+    total, counts, pairs = passage_sums(texts, Items([], [], [], {w: i for i, w in enumerate(words)}))
+    passages = [t.encode().split()[i : i + WINDOW_WORDS] for t in texts for i in range(0, len(t.split()), WINDOW_WORDS)]
+    assert len(passages) > 4000
+    assert total == len(passages)
+    assert counts.tolist() == [sum(w in p for p in passages) for w in words]
+    together = {}
+    for p in passages:
+        if (known := sum(w in words for w in p)) > 2:
+            for i, w in enumerate(words):
+                for j in range(i, len(words)):
+                    together[i, j] = together.get((i, j), 0) + (1 if i == j else 2) * p.count(w) * p.count(words[j]) * (UNIT // known)
+    # The last place of each row belongs to other words.
+    rows = [pairs[0:4], pairs[5:8], pairs[9:11], pairs[12:13]]
+    assert [r.tolist() for r in rows] == [[together[i, j] for j in range(i, 4)] for i in range(4)]
+
+
 def _found_items(spark, texts, items):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
