@@ -33,7 +33,7 @@ def current_rows(table: str, checked: DataFrame) -> DataFrame:
     """The newest valid version of each row; of equally new ones, that of the later delivery."""
     valid = checked.where("reject_reason is null").withColumn("_age", F.struct("modifieddate", "is_later"))
     newest = latest_versions(valid.drop("reject_reason"), ["branch_code", *schemas.BRANCH_KEYS[table]], "_age")
-    return newest.select(*schemas.extract_schema(table).fieldNames())
+    return newest.select(*(c for c in schemas.extract_schema(table).fieldNames() if c in checked.columns))
 
 
 def touched_rows(sales: DataFrame, items: DataFrame, later_sales: DataFrame, later_items: DataFrame) -> tuple[DataFrame, DataFrame]:

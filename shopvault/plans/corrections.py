@@ -54,7 +54,7 @@ def write_current_sales(spark: SparkSession, extracts_dir: str, clean: dict[str,
     for table, rows in (("sale", sales), ("sale_item", items)):
         store.create(f"checked_{table}", C.checked_versions(table, rows, later[table], parents, registry))
         checked = store.read(f"checked_{table}")
-        store.create(table, C.current_rows(table, checked))
+        store.create(table, C.current_rows(table, checked.drop("rowguid")))
         store.create(f"rejected_{table}", checked.where("reject_reason is not null").distinct())
         parents[table] = store.read(table)
     return store

@@ -187,3 +187,12 @@ def test_a_span_of_four_centuries_makes_a_calendar(spark):
 
     bounds = spark.sql("select date'1700-01-01' as min_date, date_add(date'1700-01-01', 149999) as max_date")
     assert dim_date(bounds).agg(F.count("*"), F.max("date_key")).first() == (150_000, 150_000)
+
+
+def test_staged_clean_rows_have_no_row_identifier(spark, data_dir):
+    from shopvault.plans.load import clean_rows
+    from shopvault.sources.extracts import BranchRegistry
+
+    folder = f"{data_dir}/sf0.001"
+    clean = clean_rows(spark, folder, BranchRegistry.read(spark, folder))
+    assert not [t for t, rows in clean.items() if "rowguid" in rows.columns]
