@@ -62,7 +62,8 @@ def rows_to_delete(tables: dict[str, DataFrame], start: str, requested: DataFram
     if not cascade:
         for r in references:
             if r.parent == start and not r.owned:
-                requested = requested.join(tables[r.child].select(r.key), r.key, "left_anti")
+                # Each key once: all facts of a branch in one task would be more than it can hold.
+                requested = requested.join(tables[r.child].select(r.key).distinct(), r.key, "left_anti")
     gone = {start: requested}
     for table in dependants(start, references)[1:]:
         lost = [tables[table].join(gone[r.parent].select(r.key), r.key, "left_semi") for r in references if r.child == table and r.parent in gone and (cascade or r.owned)]
