@@ -20,13 +20,15 @@ LINE = ["branch_key", "sale_item_id"]
 FACT_VALUES = ["sale_id", "date_key", "customer_key", "product_key", "quantity", "unit_price", "line_amount"]
 
 
-def checked_versions(table: str, rows: DataFrame, later: DataFrame, parents: dict[str, DataFrame], registry: BranchRegistry) -> DataFrame:
+def checked_versions(table: str, rows: DataFrame, later: DataFrame, parents: dict[str, DataFrame], registry: BranchRegistry, missing: dict[str, DataFrame] | None = None) -> DataFrame:
     """All versions of a table's rows in two deliveries, with ``is_later`` and ``reject_reason`` (null: valid).
 
-    ``parents`` holds the current rows that the versions may refer to.
+    ``parents`` holds the current rows that the versions may refer to, ``missing`` ids that name none (see ``classify``).
     """
     both = rows.withColumn("is_later", F.lit(False)).unionByName(later.withColumn("is_later", F.lit(True)))
-    return classify(table, both.where(registry.is_registered("branch_code")), parents)
+    checked = classify(table, both.where(registry.is_registered("branch_code")), parents, missing)
+    # Random ids would be half of what is written, and only rejected versions are looked up by them.
+    return checked.withColumn("rowguid", F.when(F.col("reject_reason").isNotNull(), F.col("rowguid")))
 
 
 def current_rows(table: str, checked: DataFrame) -> DataFrame:
@@ -58,6 +60,13 @@ def changed_facts(fact: DataFrame, resolved: DataFrame, compare: list[str]) -> D
     return met.where(F.col("_old") != F.struct(*compare)).select(*schemas.WAREHOUSE["fact_sale_item"].fieldNames(), "old_date_key")
 
 
+def new_or_changed_lines(fact: DataFrame, resolved: DataFrame, compare: list[str]) -> DataFrame:
+    """Current lines without a fact (``fact_key`` is null) and those of :func:`changed_facts`, found in one join; with ``sale_date``."""
+    old = fact.select("fact_key", *LINE, F.col("date_key").alias("old_date_key"), F.struct(*compare).alias("_old"))
+    met = resolved.join(old, LINE, "left").where(F.col("fact_key").isNull() | (F.col("_old") != F.struct(*compare)))
+    return met.select(*schemas.WAREHOUSE["fact_sale_item"].fieldNames(), "old_date_key", "sale_date")
+
+
 def line_conflicts(fact: DataFrame, resolved: DataFrame) -> DataFrame:
     """Current lines that a load by sale and product would store a second time, beside the fact they have.
 

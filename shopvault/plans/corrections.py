@@ -16,9 +16,10 @@ from shopvault.functions.calendar import iso_week, iso_year
 from shopvault.operators import corrections as C
 from shopvault.operators import incremental as I
 from shopvault.operators import warehouse as W
+from shopvault.operators.cleaning import missing_parents
 from shopvault.plans.incremental import SNAPSHOT_BEFORE, load_incremental
-from shopvault.plans.ingest import CLEAN_ROWS_SQL, clean_rows_ctes
-from shopvault.plans.load import build_warehouse, clean_rows, fixed_bounds, load_initial, read_fact_view, update_dimension
+from shopvault.plans.ingest import CLEAN_ROWS_SQL, clean_rows_ctes, clean_tables_from
+from shopvault.plans.load import build_warehouse, clean_rows, fixed_bounds, ingest_for_load, load_initial, read_fact_view, update_dimension
 from shopvault.plans.mart import read_mart, refresh_week_range, refresh_weeks
 from shopvault.session import new_work_dir
 from shopvault.sources.extracts import BranchRegistry, read_extract
@@ -52,7 +53,12 @@ def write_current_sales(spark: SparkSession, extracts_dir: str, clean: dict[str,
         sales, items = C.touched_rows(sales, items, later["sale"], later["sale_item"])
     parents = dict(clean)
     for table, rows in (("sale", sales), ("sale_item", items)):
-        store.create(f"checked_{table}", C.checked_versions(table, rows, later[table], parents, registry))
+        missing = {}
+        if not only_touched:
+            for col, ids in missing_parents(table, rows.unionByName(later[table]).where(registry.is_registered()), parents).items():
+                store.create(f"missing_{col}", ids)
+                missing[col] = store.read(f"missing_{col}")
+        store.create(f"checked_{table}", C.checked_versions(table, rows, later[table], parents, registry, missing))
         checked = store.read(f"checked_{table}")
         store.create(table, C.current_rows(table, checked.drop("rowguid")))
         store.create(f"rejected_{table}", checked.where("reject_reason is not null").distinct())
@@ -61,10 +67,9 @@ def write_current_sales(spark: SparkSession, extracts_dir: str, clean: dict[str,
 
 
 def _resolved(wh: TableStore, current: TableStore, registry: BranchRegistry) -> DataFrame:
-    """Current lines with their warehouse keys, written once."""
-    lines = W.sale_lines(current.read("sale_item"), current.read("sale"), registry)
-    current.create("resolved", W.resolve_fact_keys(lines, wh.read("dim_customer"), wh.read("dim_product"), wh.read("dim_date"), strict=True))
-    return current.read("resolved")
+    """Current lines with their warehouse keys."""
+    dims = wh.read_all(["dim_customer", "dim_product", "dim_date"])
+    return W.resolved_sale_lines(current.read("sale_item"), current.read("sale"), registry, dims, strict=True)
 
 
 def _replace_facts(wh: TableStore, changed: DataFrame) -> None:
@@ -185,10 +190,11 @@ def update_warehouse(wh: TableStore, clean: dict[str, DataFrame], current: Table
 
         resolved, fact = _resolved(wh, current, registry), wh.read("fact_sale_item")
         # A fact keeps the list price it was stored with unless something else about it changed.
-        current.create("changed", C.changed_facts(fact, resolved, C.FACT_VALUES))
-        changed = current.read("changed")
+        current.create("new_or_changed", C.new_or_changed_lines(fact, resolved, C.FACT_VALUES))
+        differing = current.read("new_or_changed")
+        changed = differing.where("fact_key is not null").drop("sale_date")
         updated = changed.count()
-        new = W.key_facts(I.absent_from(resolved, fact, C.LINE), after=fact.agg(F.max("fact_key")).scalar())
+        new = W.key_facts(differing.where("fact_key is null").drop("fact_key", "old_date_key"), after=fact.agg(F.max("fact_key")).scalar())
         if updated:
             _replace_facts(wh, changed)
         inserted = wh.append("fact_sale_item", W.monthly_fact_rows(new))
@@ -203,7 +209,8 @@ def nightly_warehouse_update(spark: SparkSession, extracts_dir: str, snapshot_be
     """Bring a snapshot's warehouse and mart up to date in one run; rows inserted, updated and held per table."""
     wh, registry = build_warehouse(spark, extracts_dir, as_of=snapshot_before)
     _fill_mart(wh)
-    clean = clean_rows(spark, extracts_dir, registry)
+    # Headers and lines are cleaned together with their later versions.
+    clean = clean_tables_from(ingest_for_load(spark, extracts_dir, registry, tables=["category", "customer", "product", "product_category"]))
     current = write_current_sales(spark, extracts_dir, clean, registry, only_touched=False)
     report = update_warehouse(wh, clean, current, registry)
     rows = [(t, *map(int, report[t]), wh.read(t).count()) for t in schemas.WAREHOUSE_ORDER]
