@@ -8,6 +8,8 @@ the facts is a filter by the keys of the delivery.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,16 +40,20 @@ def current_rows(table: str, checked: DataFrame) -> DataFrame:
     return newest.select(*(c for c in schemas.extract_schema(table).fieldNames() if c in checked.columns))
 
 
-def touched_rows(sales: DataFrame, items: DataFrame, later_sales: DataFrame, later_items: DataFrame) -> tuple[DataFrame, DataFrame]:
+def touched_rows(
+    sales: DataFrame, items: DataFrame, later_sales: DataFrame, later_items: DataFrame, written: Callable[[str, DataFrame], DataFrame] = lambda _name, ids: ids
+) -> tuple[DataFrame, DataFrame]:
     """The earlier versions of headers and lines that a later delivery of both can affect.
 
     Affected lines are those delivered again and those that ever belonged to a header delivered again.
+    ``written`` may write a named table of ids and return it read back. Spark then knows how few
+    they are when it plans the joins, and needn't shuffle all headers and lines to meet them.
     """
     sale, line = ["branch_code", "sale_id"], ["branch_code", "sale_item_id"]
     of_headers = items.join(later_sales.select(*sale).distinct(), sale, "left_semi").select(*line)
-    lines = items.join(of_headers.union(later_items.select(*line)).distinct(), line, "left_semi")
+    lines = items.join(written("touched_lines", of_headers.union(later_items.select(*line)).distinct()), line, "left_semi")
     named = lines.select(*sale).union(later_items.select(*sale)).union(later_sales.select(*sale)).distinct()
-    return sales.join(named, sale, "left_semi"), lines
+    return sales.join(written("touched_sales", named), sale, "left_semi"), lines
 
 
 def changed_facts(fact: DataFrame, resolved: DataFrame, compare: list[str]) -> DataFrame:
@@ -55,6 +61,8 @@ def changed_facts(fact: DataFrame, resolved: DataFrame, compare: list[str]) -> D
 
     ``resolved`` holds current lines with their warehouse keys. Keys of facts stay as they were.
     """
+    # Ids alone are small enough to be sent to the facts for longer than whole lines are.
+    fact = fact.join(resolved.select(*LINE), LINE, "left_semi")
     old = fact.select("fact_key", *LINE, F.col("date_key").alias("old_date_key"), F.struct(*compare).alias("_old"))
     met = old.join(resolved, LINE)
     return met.where(F.col("_old") != F.struct(*compare)).select(*schemas.WAREHOUSE["fact_sale_item"].fieldNames(), "old_date_key")

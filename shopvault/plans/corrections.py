@@ -49,8 +49,13 @@ def write_current_sales(spark: SparkSession, extracts_dir: str, clean: dict[str,
     store = TableStore(spark, new_work_dir(spark, "current-sales"), new=True)
     sales, items = read_extract(spark, extracts_dir, "sale"), read_extract(spark, extracts_dir, "sale_item")
     later = {t: read_changes(spark, extracts_dir, t) for t in ("sale", "sale_item")}
+
+    def written(name: str, rows: DataFrame) -> DataFrame:
+        store.create(name, rows)
+        return store.read(name)
+
     if only_touched:
-        sales, items = C.touched_rows(sales, items, later["sale"], later["sale_item"])
+        sales, items = C.touched_rows(sales, items, later["sale"], later["sale_item"], written)
     parents = dict(clean)
     for table, rows in (("sale", sales), ("sale_item", items)):
         missing = {}
@@ -89,8 +94,9 @@ def correct_facts(wh: TableStore, current: TableStore, registry: BranchRegistry)
     """
     with wh.transaction():
         wh.append("dim_date", I.new_dates(fixed_bounds(wh.spark, current.read("sale")), wh.read("dim_date")))
-        resolved = _resolved(wh, current, registry)
-        current.create("changed", C.changed_facts(wh.read("fact_sale_item"), resolved, [*C.FACT_VALUES, "list_price"]))
+        # Written first, so that Spark knows how few lines there are when it plans their join with all facts.
+        current.create("resolved", _resolved(wh, current, registry))
+        current.create("changed", C.changed_facts(wh.read("fact_sale_item"), current.read("resolved"), [*C.FACT_VALUES, "list_price"]))
         changed = current.read("changed")
         _replace_facts(wh, changed)
     return changed

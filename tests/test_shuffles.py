@@ -4,7 +4,9 @@ from pyspark.sql import functions as F
 
 from shopvault.functions.keys import write_with_keys
 from shopvault.operators.cleaning import classify, missing_parents
+from shopvault.operators.corrections import FACT_VALUES, changed_facts, touched_rows
 from shopvault.operators.references import Reference, rows_to_delete
+from shopvault.sources.store import TableStore
 
 
 def _plan(df):
@@ -31,3 +33,28 @@ def test_missing_parents_reject_the_same_rows(spark):
     quick = classify("sale", sales.withColumn("total_amount", F.lit(1)), parents, missing_parents("sale", sales, parents))
     assert sorted(map(str, quick.collect())) == sorted(map(str, slow.collect()))
     assert {r.sale_id for r in quick.where("reject_reason = 'missing customer'").collect()} == {2, 5}
+
+
+def _joins(df):
+    """The join operators of a plan that hasn't run, from the top."""
+    return [line.split("+- ")[-1].split(" ")[0] for line in df._jdf.queryExecution().sparkPlan().toString().splitlines() if "Join" in line]
+
+
+def test_corrections_are_looked_up_without_a_shuffle_of_all_lines(spark, workdir):
+    store = TableStore(spark, workdir, new=True)
+
+    def written(name, ids):
+        store.create(name, ids)
+        return store.read(name)
+
+    sales, items = spark.sql("select 'a' branch_code, id sale_id from range(2000000)"), spark.sql("select 'a' branch_code, id sale_item_id, id div 2 sale_id from range(4000000)")
+    old_sales, lines = touched_rows(sales, items, sales.where("sale_id = 7"), items.where("sale_item_id = 30"), written)
+    assert _joins(old_sales) == _joins(lines) == ["BroadcastHashJoin"]
+    assert {r.sale_item_id for r in lines.collect()} == {14, 15, 30}
+    assert {r.sale_id for r in old_sales.collect()} == {7, 15}
+
+
+def test_facts_are_reduced_to_corrected_lines_before_they_are_shuffled(spark):
+    values = ", ".join(f"id {c}" for c in ["branch_key", "sale_item_id", *FACT_VALUES, "list_price"])
+    facts, lines = spark.sql(f"select id fact_key, {values} from range(50000000)"), spark.sql(f"select {values} from range(200000)")
+    assert _joins(changed_facts(facts, lines, FACT_VALUES))[-1] == "BroadcastHashJoin"
