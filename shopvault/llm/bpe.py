@@ -45,6 +45,7 @@ def _encoded_words(batches: Iterator[pa.RecordBatch], definition: str) -> Iterat
     encoder = encoder_for(definition)
     for batch in batches:
         yield pa.RecordBatch.from_arrays([batch["word"], pa.array([encoder.encode_word(w) for w in batch["word"].to_pylist()], pa.binary())], ["word", "ids"])
+    encoder.forget()
 
 
 def word_table(docs: DataFrame, definition: str) -> dict[str, bytes]:
@@ -72,6 +73,7 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids).view(np.int32)))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], lists], ["doc_id", "ids"])
+        encoder.forget()
 
     return docs.select("doc_id", whole_text().alias("text")).mapInArrow(rows, "doc_id long, ids array<int>")
 

@@ -87,6 +87,10 @@ class WordEncoder:
             self._new, self._old = {}, new
         return np.frombuffer(ids, np.uint32)
 
+    def forget(self) -> None:
+        """Free all remembered words. A Python process outlives its task, and the next one may need the memory for something else."""
+        self._new, self._old, self._merged = {}, {}, {}
+
     def pieces(self) -> list[str]:
         """The piece of every id in the vocabulary, special tokens included."""
         return [self._tokenizer.id_to_token(i) or "" for i in range(self.size)]

@@ -4,12 +4,14 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shopvault.llm.bpe import decode, encode
+from shopvault.llm.bpe import BYTE_LEVEL_FILE, decode, encode
 from shopvault.llm.token_records import frame, read_frames, read_token_records, write_token_records
+from shopvault.llm.wordpieces import encoder_for, tokenizer_definition
 from shopvault.session import new_work_dir
 
 LETTERS = [*"aB 'sΣßİéÉ\n\t\u3000  12٣½$.!<|>日\x00\x0b\x85\u200b\x1c", "<|endoftext|>", "<|ENDOFTEXT|>", "'ll", "'LL", "ΑΣ ", "\U0001f600", "e\u0301", " the", " the"]
@@ -55,3 +57,15 @@ def test_damaged_records_are_noticed():
     for at in (0, 5, 12, 20, 30):
         with pytest.raises(ValueError, match="damaged"):
             list(read_frames(data[:at] + bytes([data[at] ^ 1]) + data[at + 1 :]))
+
+
+def test_encoding_leaves_no_words_in_python_processes(spark):
+    path = f"{os.environ['TOKENIZER_DIR']}/{BYTE_LEVEL_FILE}"
+    docs = spark.range(64).selectExpr("id doc_id", "concat('only', id, ' here', id * 7) text").repartition(8)
+    assert len([r for r in encode(docs, path).collect() if r.ids]) == 64
+
+    def remembered(batches):
+        encoder = encoder_for(tokenizer_definition(path))
+        yield from (pa.RecordBatch.from_arrays([pa.array([len(encoder._new) + len(encoder._old) + len(encoder._merged)])], ["n"]) for _ in batches)
+
+    assert {r.n for r in docs.select("doc_id").mapInArrow(remembered, "n long").collect()} == {0}
