@@ -14,6 +14,8 @@ import re
 import unicodedata
 from array import array
 from functools import cache
+from operator import attrgetter
+from string import punctuation
 
 import numpy as np
 import regex
@@ -22,6 +24,7 @@ import regex
 MEMORY_WORDS = 200_000
 #: How the byte-level tokenizer splits a text.
 BYTE_LEVEL_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_ID = attrgetter("id")
 _WIDE_GAP = re.compile(r" [\s\x1c-\x1f\x85]")
 _WORD_START = re.compile(r"(?= [^\s\x1c-\x1f\x85])")
 
@@ -39,9 +42,9 @@ class WordEncoder:
         told = json.loads(definition)
         split = told["pre_tokenizer"]
         if split["type"] == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"] and not told["normalizer"]:
-            self.words, self._prepare, parts = _spaced_words, str, BYTE_LEVEL_PARTS
+            self.words, self._prepare, parts, self._gap = _spaced_words, str, BYTE_LEVEL_PARTS, " "
         elif split["type"] == "Sequence" and [n["type"] for n in told["normalizer"]["normalizers"]] == ["NFC", "Replace", "Lowercase"] and split["pretokenizers"][0]["behavior"] == "Removed":
-            self.words, self._prepare, parts = _bare_words, _lowered, split["pretokenizers"][0]["pattern"]["Regex"]
+            self.words, self._prepare, parts, self._gap = _bare_words, _lowered, split["pretokenizers"][0]["pattern"]["Regex"], ""
         else:
             raise ValueError("this kind of tokenizer can't be applied word by word")
         self._special = {t["content"]: np.array([t["id"]], np.uint32).tobytes() for t in told["added_tokens"]}
@@ -61,11 +64,19 @@ class WordEncoder:
             if run in self._special:
                 found.append(self._special[run])
                 continue
-            for part in self._parts.findall(self._prepare(run)):
+            run = self._prepare(run)
+            stem = run.rstrip(punctuation)
+            if stem.removeprefix(self._gap).isalpha():
+                # Most words are just letters, with or without signs after them.
+                parts = (stem, run[len(stem) :]) if len(stem) < len(run) else (stem,)
+            else:
+                parts = self._parts.findall(run)
+            for part in parts:
                 ids = merged.get(part)
                 if ids is None:
-                    tokens = self._tokenizer.model.tokenize(part.encode().decode("latin-1").translate(self._letters))
-                    ids = merged[part] = array("I", [t.id for t in tokens]).tobytes()
+                    # ASCII letters stand for themselves in the vocabulary.
+                    letters = part if part.isascii() and part.isalpha() else part.encode().decode("latin-1").translate(self._letters)
+                    ids = merged[part] = array("I", map(_ID, self._tokenizer.model.tokenize(letters))).tobytes()
                 found.append(ids)
         if len(merged) > 2 * MEMORY_WORDS:
             merged.clear()
@@ -74,18 +85,17 @@ class WordEncoder:
     def encode(self, text: str, table: dict[str | bytes, bytes] | None = None) -> np.ndarray:
         """The ids of a text. Words come from ``table`` if it has them; others are encoded once and remembered."""
         words, new, old = self.words(text), self._new, self._old
-        if table:
-            found = [table.get(w) for w in words]
-            rare = [w for w, x in zip(words, found, strict=True) if x is None]
-        else:
-            rare = words
-        for word in set(rare):
-            if word not in new:
-                new[word] = old[word] if word in old else self.encode_word(word)
-        ids = b"".join([x if x is not None else new[w] for w, x in zip(words, found, strict=True)] if table else map(new.__getitem__, words))
+        found = list(map((table or new).get, words))
+        for at in [i for i, ids in enumerate(found) if ids is None]:
+            word = words[at]
+            ids = new.get(word)
+            if ids is None:
+                ids = old.get(word)
+                new[word] = ids = self.encode_word(word) if ids is None else ids
+            found[at] = ids
         if len(new) > MEMORY_WORDS:
             self._new, self._old = {}, new
-        return np.frombuffer(ids, np.uint32)
+        return np.frombuffer(b"".join(found), np.uint32)
 
     def forget(self) -> None:
         """Free all remembered words. A Python process outlives its task, and the next one may need the memory for something else."""

@@ -6,12 +6,13 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shopvault.llm.bpe import BYTE_LEVEL_FILE, decode, encode
 from shopvault.llm.token_records import frame, read_frames, read_token_records, write_token_records
-from shopvault.llm.wordpieces import encoder_for, tokenizer_definition
+from shopvault.llm.wordpieces import WordEncoder, encoder_for, tokenizer_definition
 from shopvault.session import new_work_dir
 
 LETTERS = [*"aB 'sΣßİéÉ\n\t\u3000  12٣½$.!<|>日\x00\x0b\x85\u200b\x1c", "<|endoftext|>", "<|ENDOFTEXT|>", "'ll", "'LL", "ΑΣ ", "\U0001f600", "e\u0301", " the", " the"]
@@ -69,3 +70,12 @@ def test_encoding_leaves_no_words_in_python_processes(spark):
         yield from (pa.RecordBatch.from_arrays([pa.array([len(encoder._new) + len(encoder._old) + len(encoder._merged)])], ["n"]) for _ in batches)
 
     assert {r.n for r in docs.select("doc_id").mapInArrow(remembered, "n long").collect()} == {0}
+
+
+@pytest.mark.parametrize("name", [BYTE_LEVEL_FILE, "word_bpe_49k.json"])
+def test_letters_are_encoded_without_splitting_them(name):
+    path, library = _tokenizer(name)
+    encoder = WordEncoder(tokenizer_definition(path))
+    encoder._parts = regex.compile("no such word")
+    text = "Words of letters, Größe... \u00c9tat?! and signs after'' them"
+    assert encoder.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
