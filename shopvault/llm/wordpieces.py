@@ -22,6 +22,8 @@ import regex
 
 #: Words that a task remembers; when they double, those not seen lately go.
 MEMORY_WORDS = 200_000
+#: The same if a table holds the frequent words: few of the others come again soon.
+RARE_WORDS = 50_000
 #: How the byte-level tokenizer splits a text.
 BYTE_LEVEL_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _ID = attrgetter("id")
@@ -56,6 +58,7 @@ class WordEncoder:
         self._new: dict[str | bytes, bytes] = {}
         self._old: dict[str | bytes, bytes] = {}
         self._merged: dict[str, bytes] = {}
+        self._most = MEMORY_WORDS
 
     def encode_word(self, word: str | bytes) -> bytes:
         """The ids of a word, as little-endian unsigned 32-bit integers."""
@@ -78,13 +81,14 @@ class WordEncoder:
                     letters = part if part.isascii() and part.isalpha() else part.encode().decode("latin-1").translate(self._letters)
                     ids = merged[part] = array("I", map(_ID, self._tokenizer.model.tokenize(letters))).tobytes()
                 found.append(ids)
-        if len(merged) > 2 * MEMORY_WORDS:
+        if len(merged) > 2 * self._most:
             merged.clear()
         return b"".join(found)
 
     def encode(self, text: str, table: dict[str | bytes, bytes] | None = None) -> np.ndarray:
         """The ids of a text. Words come from ``table`` if it has them; others are encoded once and remembered."""
         words, new, old = self.words(text), self._new, self._old
+        self._most = RARE_WORDS if table else MEMORY_WORDS
         found = list(map((table or new).get, words))
         for at in [i for i, ids in enumerate(found) if ids is None]:
             word = words[at]
@@ -93,7 +97,7 @@ class WordEncoder:
                 ids = old.get(word)
                 new[word] = ids = self.encode_word(word) if ids is None else ids
             found[at] = ids
-        if len(new) > MEMORY_WORDS:
+        if len(new) > self._most:
             self._new, self._old = {}, new
         return np.frombuffer(b"".join(found), np.uint32)
 

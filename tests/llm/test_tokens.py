@@ -72,6 +72,17 @@ def test_encoding_leaves_no_words_in_python_processes(spark):
     assert {r.n for r in docs.select("doc_id").mapInArrow(remembered, "n long").collect()} == {0}
 
 
+def test_few_words_are_remembered_beside_a_table():
+    path, library = _tokenizer(BYTE_LEVEL_FILE)
+    encoder = WordEncoder(tokenizer_definition(path))
+    table, most = {" the": encoder.encode_word(" the")}, 0
+    for start in range(0, 240_000, 4000):
+        text = "".join(f" the {''.join(chr(97 + int(c)) for c in str(i))}," for i in range(start, start + 4000))
+        assert encoder.encode(text, table).tolist() == library.encode(text, add_special_tokens=False).ids
+        most = max(most, len(encoder._new) + len(encoder._old), len(encoder._merged))
+    assert most < 120_000
+
+
 @pytest.mark.parametrize("name", [BYTE_LEVEL_FILE, "word_bpe_49k.json"])
 def test_letters_are_encoded_without_splitting_them(name):
     path, library = _tokenizer(name)
